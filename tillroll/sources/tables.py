@@ -83,3 +83,27 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     left in the session catalog.
     """
     return spark.sql(query, **tables)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder of the session, set from its configuration if needed.
+
+    ``DataFrame.checkpoint()`` writes to the SparkContext's checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``; only when neither is set
+    is a folder under the session's warehouse used.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark, "_checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
