@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import ensure_checkpoint_dir
+
 
 def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Total order on the keys (a range-partitioned sort)."""
@@ -96,6 +98,7 @@ def global_rank(
     """
     spark = df.sparkSession
     if materialize:
+        ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

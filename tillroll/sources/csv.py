@@ -24,7 +24,7 @@ _READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -103,7 +103,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     NULL is written as an empty field and empty text as ``""``; quotes are
     doubled and fields holding commas, quotes or newlines are quoted.
     """
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
