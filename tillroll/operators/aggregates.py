@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
+from tillroll.operators.normalize import customers_as_joined
 
 # ---------------------------------------------------------------- shop
 
@@ -156,7 +157,8 @@ def location_counts(customers: DataFrame, group: list[str]) -> DataFrame:
     return customers.groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def customer_summary(lines: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+def customer_summary(lines: DataFrame, customers: DataFrame, k: int = 10,
+                     fan_out: bool = True) -> DataFrame:
     """Top ``k`` (customer, name, segment, region) groups by sales, joined as recorded.
 
     Joining lines to every customers row of the customer makes each line count
@@ -165,6 +167,7 @@ def customer_summary(lines: DataFrame, customers: DataFrame, k: int = 10) -> Dat
     after aggregating, so the join never sees line-level data.
     """
     totals = customer_totals(lines)
+    customers = customers_as_joined(customers, fan_out)
     groups = location_counts(customers, ["customer_id", "customer_name", "segment", "region"])
     joined = groups.join(totals, "customer_id").select(
         "customer_id",

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.constraints import TableRules, check_row_rules
+
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct"]
 VIOLATION_COLUMNS = ["batch_id", "table_name", "rule", "column_name", "row_key"]
@@ -68,6 +70,55 @@ def adjust_stock(products: DataFrame, deltas: DataFrame, key: str = "product_id"
     )
 
 
+def append_rows(
+    table: DataFrame,
+    new: DataFrame,
+    rules: TableRules,
+    parents: Mapping[str, DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Insert ``new`` into ``table`` only if the new rows break no declared rule.
+
+    Omitted columns take their defaults.  Findings cover the new rows: keys
+    already in the table, repeated among the new rows or missing; required
+    values; value rules; unique columns; and references into ``parents``
+    (keyed by table name).  Returns ``(table, findings)``: the combined table
+    when there are no findings, else the input table unchanged.  One
+    distributed ``isEmpty`` decides.
+    """
+    rows = apply_defaults(new, rules.defaults, table.schema).select(*table.columns)
+    key = rules.key
+    found = [
+        _finding(rows.join(_keys(table, key), key, "left_semi"), "primary_key", key, key),
+        _finding(rows.where(F.col(key).isNull()), "primary_key", key, key),
+        _finding(rows.where(F.col(key).isNotNull()).groupBy(key)
+                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1),
+                 "primary_key", key, key),
+        check_row_rules(rows, rules).select("rule", "column_name", "row_key"),
+    ]
+    for col in rules.unique:
+        taken = _keys(table, col).unionByName(
+            rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select(col))
+        found.append(_finding(rows.join(taken, col, "left_semi"), "unique", col, key))
+    for col, (parent_name, parent_key) in rules.references.items():
+        if parents is None or parent_name not in parents:
+            continue
+        known = _keys(parents[parent_name], parent_key, col)
+        found.append(_finding(rows.where(F.col(col).isNotNull()).join(known, col, "left_anti"),
+                              "foreign_key", col, key))
+    findings = found[0]
+    for f in found[1:]:
+        findings = findings.unionByName(f)
+    if findings.isEmpty():
+        return table.unionByName(rows), findings
+    return table, findings
+
+
+def _finding(df: DataFrame, rule: str, column: str, key: str) -> DataFrame:
+    return df.select(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                     F.col(key).cast("bigint").alias("row_key"))
+
+
 def _violation(df: DataFrame, table: str, rule: str, column: str, key: str) -> DataFrame:
     return df.select(
         "batch_id",

@@ -64,3 +64,13 @@ def order_item_details(orders: DataFrame, items: DataFrame, products: DataFrame)
         .join(p, "product_id")
         .select("order_id", "product_name", "quantity", "unit_price", "discount_pct")
     )
+
+
+def with_customer_names(df: DataFrame, names: DataFrame) -> DataFrame:
+    """Attach customer names to per-customer results through distinct (id, name) pairs.
+
+    ``names`` may hold several rows per customer (locations, spellings); only
+    distinct (id, name) pairs are joined, so locations never multiply rows.
+    """
+    pairs = names.select("customer_id", "customer_name").distinct()
+    return df.join(pairs, "customer_id")

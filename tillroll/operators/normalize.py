@@ -69,3 +69,21 @@ def names_for(raw: DataFrame, keys: DataFrame) -> DataFrame:
         .join(wanted, "customer_id", "left_semi")
         .distinct()
     )
+
+
+def one_location_per_customer(customers: DataFrame) -> DataFrame:
+    """Reduce the customers table to one row per customer id.
+
+    The row kept is the least by (region, state, city, name, segment).  The
+    choice is an aggregate (``min`` of a struct), so a customer with many
+    recorded locations collapses map-side.
+    """
+    order = ["region", "state", "city", "customer_name", "segment"]
+    least = customers.groupBy("customer_id").agg(F.min(F.struct(*order)).alias("_least"))
+    return least.select("customer_id", *[F.col(f"_least.{c}").alias(c) for c in order]).select(
+        *CUSTOMER_COLUMNS)
+
+
+def customers_as_joined(customers: DataFrame, fan_out: bool) -> DataFrame:
+    """The customers table as recorded (``fan_out``) or reduced to one row per id."""
+    return customers if fan_out else one_location_per_customer(customers)

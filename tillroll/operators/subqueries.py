@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators.aggregates import sales_totals
+from tillroll.operators.normalize import customers_as_joined
 
 
 def above_average_lines(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -35,7 +36,8 @@ def best_lines(lines: DataFrame) -> DataFrame:
     return lines.join(best.where(F.col("sales").isNotNull()), ["customer_id", "sales"])
 
 
-def best_line_per_customer(lines: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+def best_line_per_customer(lines: DataFrame, customers: DataFrame, k: int = 10,
+                           fan_out: bool = True) -> DataFrame:
     """Top ``k`` (best line, customers row) pairs by the line's rounded sales.
 
     Every best line has at least one customers row, so the ``k`` best pairs
@@ -48,7 +50,7 @@ def best_line_per_customer(lines: DataFrame, customers: DataFrame, k: int = 10)
         .limit(k)
         .select("customer_id", "order_id", "row_id", "sales")
     )
-    fan = customers.select("customer_id", "customer_name").join(
+    fan = customers_as_joined(customers, fan_out).select("customer_id", "customer_name").join(
         F.broadcast(top), "customer_id"
     )
     return (

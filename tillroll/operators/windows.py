@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money, parse_mdy
 from tillroll.operators.aggregates import customer_totals, location_counts, sales_totals
-from tillroll.operators.normalize import names_for
+from tillroll.operators.normalize import customers_as_joined
 from tillroll.operators.ranking import global_rank, rank_top_k
 
 
@@ -58,18 +58,24 @@ def _group_totals(lines: DataFrame, customers: DataFrame, with_profit: bool) ->
     return groups.join(totals, "customer_id").select(*cols)
 
 
-def top_customers_with_profit(lines: DataFrame, customers: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` (customer, name, segment) groups by sales with profit and rank."""
-    grouped = _group_totals(lines, customers, with_profit=True)
+def top_customers_with_profit(lines: DataFrame, customers: DataFrame, k: int = 3,
+                              fan_out: bool = True) -> DataFrame:
+    """Top ``k`` (customer, name, segment) groups by sales with profit and rank.
+
+    With ``fan_out`` the customers table is joined as recorded, so a line counts
+    once per matching customers row; without it, once per customer.
+    """
+    grouped = _group_totals(lines, customers_as_joined(customers, fan_out), with_profit=True)
     return rank_top_k(
         grouped, [F.col("total_sales").desc_nulls_last()], k,
         tiebreak=[F.col("customer_id"), F.col("customer_name"), F.col("segment")],
     ).select("customer_name", "segment", "total_sales", "total_profit", "rank")
 
 
-def bottom_customers(lines: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+def bottom_customers(lines: DataFrame, customers: DataFrame, k: int = 5,
+                     fan_out: bool = True) -> DataFrame:
     """Lowest ``k`` (customer, name, segment) groups by sales, ascending ``low_rank``."""
-    grouped = _group_totals(lines, customers, with_profit=False)
+    grouped = _group_totals(lines, customers_as_joined(customers, fan_out), with_profit=False)
     return rank_top_k(
         grouped, [F.col("total_sales").asc_nulls_first()], k,
         tiebreak=[F.col("customer_id"), F.col("customer_name"), F.col("segment")],
@@ -77,10 +83,11 @@ def bottom_customers(lines: DataFrame, customers: DataFrame, k: int = 5) -> Data
     ).select("customer_name", "segment", "total_sales", "low_rank")
 
 
-def customer_ranking(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_ranking(lines: DataFrame, customers: DataFrame, fan_out: bool = True) -> DataFrame:
     """Every customers row of a customer with lines, ranked by the customer's total."""
     totals = sales_totals(lines)
-    rows = customers.select("customer_id", "customer_name").join(totals, "customer_id")
+    rows = customers_as_joined(customers, fan_out).select("customer_id", "customer_name").join(
+        totals, "customer_id")
     ranked = global_rank(rows, "total_sales", descending=True, nulls_last=True)
     return ranked.select("customer_name", "total_sales", "rank").orderBy(
         "rank", "customer_name"
@@ -97,7 +104,12 @@ def top_customers(lines: DataFrame, raw: DataFrame, k: int = 5) -> DataFrame:
     totals = sales_totals(lines)
     desc = F.col("total_sales").desc_nulls_last()
     best = totals.orderBy(desc, "customer_id").limit(k)
-    named = names_for(raw, best).join(F.broadcast(best), "customer_id")
+    # At most k customers: broadcasting them filters the export where it is read.
+    named = (
+        raw.select("customer_id", "customer_name")
+        .join(F.broadcast(best), "customer_id")
+        .distinct()
+    )
     return rank_top_k(
         named, [desc], k, tiebreak=[F.col("customer_id"), F.col("customer_name")]
     ).select("customer_name", "total_sales", "rank")

@@ -106,11 +106,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+# Marker for unquoted empty fields when reading back: those are NULL, while a
+# quoted empty field ("") is empty text.
+_EMPTY_FIELD = "\u0000"
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a folder written by :func:`write_csv` with its schema."""
+    """Read back a folder written by :func:`write_csv` with its schema.
+
+    An empty unquoted field reads as NULL and ``""`` as empty text, the reverse
+    of how :func:`write_csv` wrote them.
+    """
     return (
         spark.read.schema(schema)
         .options(**_READ_OPTIONS)
         .option("multiLine", "true")
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
         .csv(path)
     )
