@@ -88,7 +88,8 @@ def append_rows(
     rows = apply_defaults(new, rules.defaults, table.schema).select(*table.columns)
     key = rules.key
     found = [
-        _finding(rows.join(_keys(table, key), key, "left_semi"), "primary_key", key, key),
+        _finding(rows.join(_found_in(table, key, rows, key), key, "left_semi"),
+                 "primary_key", key, key),
         _finding(rows.where(F.col(key).isNull()), "primary_key", key, key),
         _finding(rows.where(F.col(key).isNotNull()).groupBy(key)
                  .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1),
@@ -96,14 +97,14 @@ def append_rows(
         check_row_rules(rows, rules).select("rule", "column_name", "row_key"),
     ]
     for col in rules.unique:
-        taken = _keys(table, col).unionByName(
+        taken = _found_in(table, col, rows, col).unionByName(
             rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1).select(col))
         found.append(_finding(rows.join(taken, col, "left_semi"), "unique", col, key))
     for col, (parent_name, parent_key) in rules.references.items():
         if parents is None or parent_name not in parents:
             continue
-        known = _keys(parents[parent_name], parent_key, col)
+        known = _found_in(parents[parent_name], parent_key, rows, col)
         found.append(_finding(rows.where(F.col(col).isNotNull()).join(known, col, "left_anti"),
                               "foreign_key", col, key))
     findings = found[0]
@@ -133,6 +134,21 @@ def _keys(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     return df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias or col)).distinct()
 
 
+def _found_in(base: DataFrame, base_col: str, probe: DataFrame, col: str) -> DataFrame:
+    """Distinct values of ``probe.col`` that occur in ``base.base_col``.
+
+    The base table is only scanned and joined to the distinct probe keys, never
+    aggregated itself; when the incoming keys are few, adaptive execution
+    broadcasts them and the base table is read without a shuffle.
+    """
+    wanted = probe.where(F.col(col).isNotNull()).select(col).distinct()
+    return (
+        base.select(F.col(base_col).alias(col))
+        .join(wanted, col)
+        .distinct()
+    )
+
+
 def local_violations(
     orders: DataFrame,
     items: DataFrame,
@@ -148,13 +164,13 @@ def local_violations(
     another batch is left for the contested stage; otherwise it is a break.
     """
     found: list[DataFrame] = []
-    order_keys = _keys(orders, "order_id")
-    item_keys = _keys(items, "item_id")
+    taken_orders = _found_in(orders, "order_id", new_orders, "order_id")
+    taken_items = _found_in(items, "item_id", new_items, "item_id")
 
     # Keys that already exist, or repeat inside the batch (exact repeats included).
-    found.append(_violation(new_orders.join(order_keys, "order_id", "left_semi"),
+    found.append(_violation(new_orders.join(taken_orders, "order_id", "left_semi"),
                             "new_orders", "primary_key", "order_id", "order_id"))
-    found.append(_violation(new_items.join(item_keys, "item_id", "left_semi"),
+    found.append(_violation(new_items.join(taken_items, "item_id", "left_semi"),
                             "new_order_items", "primary_key", "item_id", "item_id"))
     for df, table, key in ((new_orders, "new_orders", "order_id"),
                            (new_items, "new_order_items", "item_id")):
@@ -187,16 +203,19 @@ def local_violations(
 
     # References to customers and products, which batches never add.
     found.append(_violation(
-        new_orders.where(F.col("customer_id").isNotNull())
-        .join(_keys(customers, "customer_id"), "customer_id", "left_anti"),
+        new_orders.where(F.col("customer_id").isNotNull()).join(
+            _found_in(customers, "customer_id", new_orders, "customer_id"),
+            "customer_id", "left_anti"),
         "new_orders", "foreign_key", "customer_id", "order_id"))
     found.append(_violation(
-        new_items.where(F.col("product_id").isNotNull())
-        .join(_keys(products, "product_id"), "product_id", "left_anti"),
+        new_items.where(F.col("product_id").isNotNull()).join(
+            _found_in(products, "product_id", new_items, "product_id"),
+            "product_id", "left_anti"),
         "new_order_items", "foreign_key", "product_id", "item_id"))
 
     # References to orders: the shop's orders or the batch's own count locally.
-    unresolved = _unresolved_order_refs(order_keys, new_orders, new_items)
+    unresolved = _unresolved_order_refs(
+        _found_in(orders, "order_id", new_items, "order_id"), new_orders, new_items)
     if defer_cross_batch_orders:
         elsewhere = _keys(new_orders, "order_id")
         unresolved = unresolved.join(elsewhere, "order_id", "left_anti")
@@ -324,7 +343,8 @@ def judge_batches(
     c_keys = key_rows.join(shared, ["_kind", "_key"], "left_semi")
 
     # Items whose order lives in another batch, and the batches providing it.
-    c_refs = _unresolved_order_refs(_keys(orders, "order_id"), p_orders, p_items).select(
+    c_refs = _unresolved_order_refs(
+        _found_in(orders, "order_id", p_items, "order_id"), p_orders, p_items).select(
         "batch_id", "order_id").distinct()
     providers = (p_orders.join(c_refs.select("order_id").distinct(), "order_id", "left_semi")
                  .select("order_id", "batch_id").distinct())

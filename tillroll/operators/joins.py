@@ -3,6 +3,12 @@
 Equi-joins on single keys; Catalyst picks broadcast or sort-merge from table
 sizes, and adaptive execution splits a skewed key (one customer may hold a
 large share of orders) across tasks.  Null keys never match.
+
+Adaptive execution can split a hot key only on a side whose rows the join
+does not have to keep when unmatched: both sides of an inner join, the left
+of a left outer or anti join, the right of a right outer join.  Outer joins
+whose kept side is not the skewed one are therefore written as an inner join
+plus the unmatched rows, found with an anti join against distinct keys.
 """
 
 from __future__ import annotations
@@ -24,9 +30,14 @@ def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.select(
         F.col("customer_id").alias("_order_customer"), "order_id", "order_date"
     )
-    return customers.join(o, customers["customer_id"] == o["_order_customer"], "left").select(
-        *customers.columns, "order_id", "order_date"
+    matched = customers.join(o, customers["customer_id"] == o["_order_customer"], "inner")
+    ordering = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    alone = customers.join(ordering, "customer_id", "left_anti").select(
+        *customers.columns,
+        F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("date").alias("order_date"),
     )
+    return matched.select(*customers.columns, "order_id", "order_date").unionByName(alone)
 
 
 def _customer_order_pairs(customers: DataFrame, orders: DataFrame, how: str) -> DataFrame:
@@ -51,7 +62,23 @@ def customers_orders_right(customers: DataFrame, orders: DataFrame) -> DataFrame
 
 def customers_orders_full(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers matched with orders, unmatched rows of both sides kept."""
-    return _customer_order_pairs(customers, orders, "full")
+    matched = _customer_order_pairs(customers, orders, "inner")
+    ordering = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    lonely_customers = customers.join(ordering, "customer_id", "left_anti").select(
+        "customer_id", "first_name", "last_name",
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("order_id", "bigint"), ("order_customer_id", "bigint"), ("order_date", "date"),
+            ("status", "string"), ("total_amount", "double"))],
+    )
+    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    lonely_orders = orders.join(known, "customer_id", "left_anti").select(
+        F.lit(None).cast("bigint").alias("customer_id"),
+        F.lit(None).cast("string").alias("first_name"),
+        F.lit(None).cast("string").alias("last_name"),
+        "order_id", F.col("customer_id").alias("order_customer_id"), "order_date", "status",
+        "total_amount",
+    )
+    return matched.unionByName(lonely_customers).unionByName(lonely_orders)
 
 
 def order_item_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
