@@ -48,3 +48,12 @@ def read_date_range(
     )
     cols = columns or [c for c in df.columns if c != YEAR_COLUMN]
     return out.select(*cols)
+
+
+def date_partitioned_scan(
+    df: DataFrame, path: str, date_col: str, start: dt.date | str, end: dt.date | str
+) -> DataFrame:
+    """Lay ``df`` out by year of ``date_col`` at ``path`` and read ``start..end`` back."""
+    write_by_year(df, path, date_col)
+    as_date = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end)]
+    return read_date_range(df.sparkSession, path, date_col, *as_date, columns=list(df.columns))
