@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.constraints import TableRules, check_row_rules
+from tillroll.sources.tables import ensure_checkpoint_dir
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct"]
@@ -311,6 +312,7 @@ def judge_batches(
     ``accepted``, ``orders_added``, ``items_added`` and ``units_removed``, and
     the local rule breaks that rejected batches outright.
     """
+    ensure_checkpoint_dir(orders.sparkSession)
     violations = local_violations(orders, items, products, customers, new_orders, new_items
                                   ).checkpoint(eager=True)
     universe = batch_ids(new_orders, new_items)
@@ -416,8 +418,10 @@ def place_orders(
     """
     orders, items = tables["shop_orders"], tables["shop_order_items"]
     products, customers = tables["shop_products"], tables["shop_customers"]
+    # Materialized once: the outcome, the decision and the report all read it.
+    ensure_checkpoint_dir(orders.sparkSession)
     violations = local_violations(orders, items, products, customers, new_orders, new_items,
-                                  defer_cross_batch_orders=False)
+                                  defer_cross_batch_orders=False).checkpoint(eager=True)
     bad = violations.select("batch_id").distinct()
     universe = batch_ids(new_orders, new_items)
     order_counts = new_orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_o"))

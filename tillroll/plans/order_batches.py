@@ -50,7 +50,7 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
     b_orders = new_orders.where(F.col("batch_id") == chosen)
     b_items = new_items.where(F.col("batch_id") == chosen)
     changed, outcome, violations = changes.place_orders(tables, b_orders, b_items)
-    violations = violations.checkpoint(eager=True)
+    outcome = outcome.checkpoint(eager=True)
     if violations.isEmpty():
         for name in ("shop_orders", "shop_order_items", "shop_products"):
             changed[name].write.mode("overwrite").parquet(f"{root}/{name}")
