@@ -43,3 +43,29 @@ CASES = [
 def test_store_report_matches_sql(spark, small_dir, odd_dir, which, name, job, sql):
     source = small_dir if which == "small" else odd_dir
     assert_matches_sql(job(spark, source), source, sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_deciles_are_customer_totals_within_rank_tolerance(spark, small_dir, odd_dir, which):
+    from tests.conftest import sql_rows
+
+    source = small_dir if which == "small" else odd_dir
+    _, totals = sql_rows(source, """
+        WITH l AS (SELECT DISTINCT row_id, order_id, order_date, ship_date, ship_mode,
+                          customer_id, product_id, sales, quantity, discount, profit
+                   FROM store_lines)
+        SELECT sum(sales) AS t FROM l GROUP BY customer_id HAVING sum(sales) IS NOT NULL
+        ORDER BY t""")
+    values = [t[0] for t in totals]
+    n = len(values)
+    got = sr.customer_sales_deciles(spark, source).orderBy("decile").collect()
+    assert [r["decile"] for r in got] == list(range(1, 10))
+    previous = None
+    for r in got:
+        v = r["total_sales"]
+        assert previous is None or v >= previous
+        previous = v
+        ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-6 * max(1.0, abs(v))]
+        assert ranks, v
+        target = r["decile"] * n / 10
+        assert min(abs(rank - target) for rank in ranks) <= max(1.0, 0.01 * n)

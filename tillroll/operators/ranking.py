@@ -12,6 +12,7 @@ helpers here avoid that:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -64,7 +65,7 @@ def _cut_points(values: DataFrame, col: str, buckets: int) -> list[float]:
         return []
     probs = [i / buckets for i in range(1, buckets)]
     cuts = values.approxQuantile(col, probs, 1.0 / (4 * buckets))
-    return sorted({float(c) for c in cuts if c == c})
+    return sorted({float(c) for c in cuts if math.isfinite(c)})
 
 
 def global_rank(
@@ -106,10 +107,13 @@ def global_rank(
     hist = df.groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     present = hist.where(F.col("_v").isNotNull())
     cuts = _cut_points(present, "_v", buckets)
-    splits = [float("-inf"), *cuts, float("inf")]
-    bucketed = Bucketizer(
-        splits=splits, inputCol="_vd", outputCol="_b", handleInvalid="keep"
-    ).transform(present.withColumn("_vd", F.col("_v").cast("double")))
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        bucketed = Bucketizer(
+            splits=splits, inputCol="_vd", outputCol="_b", handleInvalid="keep"
+        ).transform(present.withColumn("_vd", F.col("_v").cast("double")))
+    else:
+        bucketed = present.withColumn("_b", F.lit(0.0))
     # Bucket order follows the ranking direction: bucket index grows as rank grows.
     border = F.col("_b").desc() if descending else F.col("_b").asc()
     vorder = F.col("_v").desc() if descending else F.col("_v").asc()
