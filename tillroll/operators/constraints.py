@@ -137,12 +137,29 @@ def check_row_rules(df: DataFrame, rules: TableRules) -> DataFrame:
     return _failed_rules(df, rules.key, failures)
 
 
+def check_key_and_row_rules(df: DataFrame, rules: TableRules) -> DataFrame:
+    """Primary key, required-column and value rules of a table in one scan and one shuffle.
+
+    Every row yields a key tag plus one tag per failed rule; a single grouped
+    count then gives the key multiplicities and the rule findings together,
+    and key groups are kept only when repeated or NULL.
+    """
+    key = rules.key
+    failures = [("primary_key", key, F.lit(True))]
+    failures += [("not_null", c, F.col(c).isNull()) for c in rules.required]
+    failures += [("check", c, ~F.coalesce(F.expr(p), F.lit(True))) for c, p in rules.checks.items()]
+    counted = _failed_rules(df, key, failures)
+    is_key = F.col("rule") == "primary_key"
+    return counted.where(
+        ~is_key | (F.col("offending_rows") > 1) | F.col("row_key").isNull()
+    )
+
+
 def check_foreign_key(child: DataFrame, parent: DataFrame, col: str, parent_key: str,
                       key: str) -> DataFrame:
     """Non-null references in ``child.col`` with no matching ``parent.parent_key``."""
-    parents = parent.where(F.col(parent_key).isNotNull()).select(
-        F.col(parent_key).alias(col)
-    ).distinct()
+    # An anti join needs no distinct parent keys: repeats on the kept-out side change nothing.
+    parents = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias(col))
     rows = child.where(F.col(col).isNotNull()).join(parents, col, "left_anti").select(
         F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"),
         F.col(key).cast("bigint").alias("row_key"),
@@ -156,7 +173,7 @@ def validate_tables(tables: Mapping[str, DataFrame],
     parts = []
     for name, r in rules.items():
         df = tables[name]
-        found = [check_primary_key(df, r.key), check_row_rules(df, r)]
+        found = [check_key_and_row_rules(df, r)]
         found += [check_unique(df, c, r.key) for c in r.unique]
         for col, (parent, parent_key) in r.references.items():
             found.append(check_foreign_key(df, tables[parent], col, parent_key, r.key))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import clean, filters, profiling
 from tillroll.sources.csv import read_written_csv, write_csv
 from tillroll.sources.schemas import CLEAN_LISTINGS, LISTINGS
-from tillroll.sources.tables import job_root, read_table
+from tillroll.sources.tables import job_root, read_table, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -162,10 +162,14 @@ def clean_listings_export(spark: SparkSession, source_dir: str, out_dir: str | N
     file holds.
     """
     raw = _raw(spark, source_dir)
-    repeated = profiling.duplicate_count(raw).first()["duplicates"]
-    log.info("listings export: %d repeated rows before clean-up", repeated)
     path = out_dir or f"{job_root(spark, 'clean_listings_export', source_dir)}/csv"
-    write_csv(clean.clean_listings(raw), path)
+    # Counting the repeats and writing the cleaned rows are independent jobs over the
+    # same input; they run side by side.
+    repeated, _ = run_concurrently([
+        lambda: profiling.duplicate_count(raw).first()["duplicates"],
+        lambda: write_csv(clean.clean_listings(raw), path),
+    ])
+    log.info("listings export: %d repeated rows before clean-up", repeated)
     return read_written_csv(spark, path, CLEAN_LISTINGS)
 
 

@@ -23,7 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes
-from tillroll.sources.tables import ensure_checkpoint_dir, job_root, path_exists, read_table
+from tillroll.sources.tables import (
+    ensure_checkpoint_dir,
+    job_root,
+    path_exists,
+    read_table,
+    run_concurrently,
+)
 
 OUTCOME_COLUMNS = ["batch_id", "accepted", "orders_added", "items_added", "units_removed"]
 
@@ -52,8 +58,10 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
     changed, outcome, violations = changes.place_orders(tables, b_orders, b_items)
     outcome = outcome.checkpoint(eager=True)
     if violations.isEmpty():
-        for name in ("shop_orders", "shop_order_items", "shop_products"):
-            changed[name].write.mode("overwrite").parquet(f"{root}/{name}")
+        run_concurrently([
+            (lambda name=name: changed[name].write.mode("overwrite").parquet(f"{root}/{name}"))
+            for name in ("shop_orders", "shop_order_items", "shop_products")
+        ])
     else:
         violations.write.mode("overwrite").parquet(f"{root}/violations")
     return outcome.select(*OUTCOME_COLUMNS)
@@ -114,11 +122,14 @@ def apply_order_batches(spark: SparkSession, source_dir: str, out_dir: str | Non
     add_items = changes.apply_defaults(
         new_items.join(ok, "batch_id", "left_semi"), changes.ITEM_DEFAULTS, items.schema
     ).select(*changes.ITEM_COLUMNS)
-    add_orders.write.mode("overwrite").parquet(f"{root}/added_orders/run={run}")
-    add_items.write.mode("overwrite").parquet(f"{root}/added_items/run={run}")
-    changes.adjust_stock(products, add_items).write.mode("overwrite").parquet(
-        f"{root}/products/run={run}")
-    violations.write.mode("overwrite").parquet(f"{root}/violations/run={run}")
+    new_products = changes.adjust_stock(products, add_items)
+    parts = [(add_orders, "added_orders"), (add_items, "added_items"),
+             (new_products, "products"), (violations, "violations")]
+    run_concurrently([
+        (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{root}/{name}/run={run}"))
+        for df, name in parts
+    ])
+    # The ledger part is the commit marker of the run, so it is written last.
     outcomes.write.mode("overwrite").parquet(f"{root}/ledger/run={run}")
     return _ledger(spark, root, [*runs, run])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import normalize
-from tillroll.sources.tables import create_table_as, job_root, read_table
+from tillroll.sources.tables import create_table_as, job_root, read_table, run_concurrently
 
 DERIVED = {
     "store_customers": normalize.extract_customers,
@@ -20,16 +20,23 @@ def load_store_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     """Write ``store_raw`` and the three derived tables; report each table's row count.
 
     ``store_raw`` replaces any earlier copy.  A derived table that already
-    exists is left as it is, so running the job twice gives the same tables.
-    Counts are read from the written tables.
+    exists is left as it is (``create_table_as``), so running the
+    job twice gives the same tables.  Counts are read from the written tables.
     """
     root = out_dir or job_root(spark, "load_store_tables", source_dir)
-    raw_path = f"{root}/store_raw"
-    read_table(spark, source_dir, "store_lines").write.mode("overwrite").parquet(raw_path)
-    stored = spark.read.parquet(raw_path)
-    tables = {"store_raw": stored}
-    for name, derive in DERIVED.items():
-        tables[name] = create_table_as(derive(stored), f"{root}/{name}")
+    source = read_table(spark, source_dir, "store_lines")
+    paths = {name: f"{root}/{name}" for name in ["store_raw", *DERIVED]}
+
+    def write_raw() -> None:
+        source.write.mode("overwrite").parquet(paths["store_raw"])
+
+    def derive(name):
+        return lambda: create_table_as(DERIVED[name](source), paths[name])
+
+    # The four writes are independent: the derived tables come from the same input
+    # the raw copy holds, so they run as concurrent jobs.
+    run_concurrently([write_raw, *[derive(name) for name in DERIVED]])
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")

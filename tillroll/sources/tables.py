@@ -140,3 +140,19 @@ def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str
         if best is None or n > best:
             best = n
     return None if best is None else f"{folder.rstrip('/')}/{prefix}{best}"
+
+
+def run_concurrently(actions: list) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Each action is submitted from its own driver thread, so the scheduler can
+    run their stages side by side instead of one job after another.  Results
+    come back in order; the first failure is raised.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
