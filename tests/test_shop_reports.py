@@ -15,7 +15,7 @@ NAMES = [
     "revenue_for_status", "status_summary", "price_range_by_category",
     "customer_order_history", "product_units_sold", "orders_with_customers",
     "customers_with_orders", "order_item_details", "orders_right_customers",
-    "customers_orders_full",
+    "customers_orders_full", "category_item_revenue", "customer_cohorts",
 ]
 
 

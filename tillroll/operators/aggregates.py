@@ -206,3 +206,64 @@ def highest_sale_per_customer(lines: DataFrame, names: DataFrame) -> DataFrame:
         .select("customer_name", "highest_order_value")
         .orderBy(F.col("highest_order_value").desc_nulls_last(), "customer_name")
     )
+
+
+def category_item_revenue(orders: DataFrame, items: DataFrame, products: DataFrame,
+                          status: str = "Delivered") -> DataFrame:
+    """Per product category: item revenue after discount over orders with ``status``.
+
+    Distinct items are joined to the distinct order ids having the status
+    (both sides keyed by order), then to products; the revenue is summed per
+    category.  Products are a dimension table, so Catalyst can broadcast them
+    when they are small enough.
+    """
+    done = orders.where(F.col("status") == status).select("order_id").distinct()
+    distinct_items = items.select(
+        "item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct"
+    ).distinct()
+    revenue = (
+        F.col("quantity") * F.col("unit_price")
+        * (F.lit(1.0) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100.0)
+    )
+    per_product = (
+        distinct_items.join(done, "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_items"), F.sum("quantity").alias("_units"),
+             F.sum(revenue).alias("_revenue"))
+    )
+    return (
+        products.select("product_id", "category").join(per_product, "product_id")
+        .groupBy("category")
+        .agg(
+            F.sum("_items").cast("bigint").alias("items"),
+            F.sum("_units").cast("bigint").alias("units"),
+            F.sum("_revenue").cast("double").alias("revenue"),
+        )
+    )
+
+
+def join_month_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Active customers per (join month, order month) cohort cell.
+
+    A customer is active in a month when at least one distinct order of theirs
+    falls in it.  Orders are reduced to distinct (customer, month) pairs before
+    the join, so a customer with many orders adds one row per month.
+    """
+    joined_month = (
+        customers.where(F.col("customer_id").isNotNull() & F.col("join_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.trunc(F.min("join_date"), "month").alias("cohort_month"))
+    )
+    active = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("order_month"))
+        .distinct()
+    )
+    cells = joined_month.join(active, "customer_id")
+    return (
+        cells.groupBy("cohort_month", "order_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+        .withColumn("months_since_join",
+                    F.months_between("order_month", "cohort_month").cast("int"))
+        .select("cohort_month", "order_month", "months_since_join", "active_customers")
+    )

@@ -115,3 +115,20 @@ def customer_scorecard(lines: DataFrame) -> DataFrame:
         (F.col("orders") == 1).alias("single_order"),
         F.coalesce(F.col("total_sales") > mean, F.lit(False)).alias("above_average"),
     )
+
+
+def shipping_delay_by_mode(lines: DataFrame, late_after_days: int = 4) -> DataFrame:
+    """Per ship mode: lines with readable dates, mean days to ship and share shipped late.
+
+    Order and ship dates are ``M/D/YYYY`` text; lines where either does not read
+    as a date are left out.
+    """
+    from tillroll.functions import parse_mdy
+
+    days = F.datediff(parse_mdy("ship_date"), parse_mdy("order_date"))
+    dated = lines.select("ship_mode", days.alias("_days")).where(F.col("_days").isNotNull())
+    return dated.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("_days").alias("avg_days_to_ship"),
+        (F.count_if(F.col("_days") > late_after_days) / F.count(F.lit(1))).alias("late_share"),
+    )

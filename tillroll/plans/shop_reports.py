@@ -290,3 +290,42 @@ SELECT c.customer_id, c.first_name, c.last_name, o.order_id, o.customer_id AS or
        o.order_date, o.status, o.total_amount
 FROM shop_customers c FULL JOIN shop_orders o ON o.customer_id = c.customer_id
 """
+
+
+def category_item_revenue(spark: SparkSession, source_dir: str,
+                          status: str = "Delivered") -> DataFrame:
+    """Item revenue after discount per product category, over delivered orders."""
+    return aggregates.category_item_revenue(
+        _t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "shop_order_items"),
+        _t(spark, source_dir, "shop_products"), status)
+
+
+CATEGORY_ITEM_REVENUE_SQL = """
+WITH done AS (SELECT DISTINCT order_id FROM shop_orders WHERE status = 'Delivered'),
+i AS (SELECT DISTINCT * FROM shop_order_items)
+SELECT p.category, count(*) AS items, CAST(sum(i.quantity) AS BIGINT) AS units,
+       sum(i.quantity * i.unit_price * (1 - coalesce(i.discount_pct, 0) / 100.0)) AS revenue
+FROM i JOIN shop_products p ON p.product_id = i.product_id
+WHERE i.order_id IN (SELECT order_id FROM done)
+GROUP BY p.category
+"""
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per join-month cohort and order month."""
+    return aggregates.join_month_cohorts(
+        _t(spark, source_dir, "shop_customers"), _t(spark, source_dir, "shop_orders"))
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', min(join_date)) AS DATE) AS cohort_month
+           FROM shop_customers WHERE customer_id IS NOT NULL AND join_date IS NOT NULL
+           GROUP BY customer_id),
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+      FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT c.cohort_month, a.order_month,
+       CAST(date_diff('month', c.cohort_month, a.order_month) AS INTEGER) AS months_since_join,
+       count(*) AS active_customers
+FROM c JOIN a ON a.customer_id = c.customer_id
+GROUP BY c.cohort_month, a.order_month
+"""

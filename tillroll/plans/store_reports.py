@@ -429,3 +429,21 @@ SELECT region, category, sales, profit, lines,
             ELSE sales / sum(sales) OVER (PARTITION BY region) END AS region_share
 FROM g
 """
+
+
+def shipping_delay_by_mode(spark: SparkSession, source_dir: str,
+                           late_after_days: int = 4) -> DataFrame:
+    """Days from order to shipment per ship mode, with the share shipped late."""
+    return insights.shipping_delay_by_mode(_lines(spark, source_dir), late_after_days)
+
+
+SHIPPING_DELAY_BY_MODE_SQL = f"""
+WITH {_LINES},
+d AS (SELECT ship_mode,
+             date_diff('day', CAST(try_strptime(order_date, '%m/%d/%Y') AS DATE),
+                       CAST(try_strptime(ship_date, '%m/%d/%Y') AS DATE)) AS days
+      FROM lines)
+SELECT ship_mode, count(*) AS lines, avg(days) AS avg_days_to_ship,
+       count(*) FILTER (WHERE days > 4) / count(*) AS late_share
+FROM d WHERE days IS NOT NULL GROUP BY ship_mode
+"""
