@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,19 @@ from pyspark.sql import functions as F
 YEAR_COLUMN = "_year"
 
 
-def write_by_year(df: DataFrame, path: str, date_col: str) -> None:
+def write_by_year(df: DataFrame, path: str, date_col: str,
+                  tiebreak: Sequence[str] = ()) -> None:
     """Store ``df`` partitioned by the year of ``date_col``, sorted by date in each file.
 
     Year folders let a range read prune whole years; sorting inside the files
     gives tight Parquet min/max statistics so row groups outside the range are
-    skipped as well.  Rows are clustered by year before writing so each task
-    writes few files.
+    skipped as well.  Rows are range-partitioned by (year, date) before writing
+    so each task writes few files; ``tiebreak`` columns (a row key) let the
+    range partitioner split a single date holding many rows across tasks.
     """
     (
         df.withColumn(YEAR_COLUMN, F.year(date_col))
-        .repartitionByRange(YEAR_COLUMN, date_col)
+        .repartitionByRange(YEAR_COLUMN, date_col, *tiebreak)
         .sortWithinPartitions(YEAR_COLUMN, date_col)
         .write.mode("overwrite")
         .partitionBy(YEAR_COLUMN)
