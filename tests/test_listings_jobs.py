@@ -1,4 +1,4 @@
-"""Listings jobs against their reference SQL, plus CSV fidelity of the export."""
+"""Listings jobs against the SQL stating their results, plus CSV fidelity of the export."""
 
 from __future__ import annotations
 

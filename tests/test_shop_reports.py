@@ -1,4 +1,4 @@
-"""Shop queries against their reference SQL on the small and the odd tables."""
+"""Shop queries against the SQL stating their results on the small and the odd tables."""
 
 from __future__ import annotations
 

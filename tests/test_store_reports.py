@@ -1,4 +1,4 @@
-"""Store reports against their reference SQL on the small and the odd tables."""
+"""Store reports against the SQL stating their results on the small and the odd tables."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ Subpackages:
 * ``operators`` - the DataFrame operators (profiling, cleaning, filters,
   joins, aggregates, rankings, constraints and data changes).
 * ``plans``     - complete jobs that read a folder of tables and return a
-  report, with reference SQL for the ones whose result SQL can state.
+  report, with SQL stating the result of the ones SQL can express.
 * ``streaming`` - Structured Streaming versions of the listings clean-up and
   the daily sales totals.
 """
