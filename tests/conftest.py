@@ -80,9 +80,10 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9e}")
+        # Sums of doubles depend on summation order in their last bits.
+        return float(f"{v:.10g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.10g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
