@@ -60,3 +60,34 @@ def test_dated_layout_prunes_years(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "dated")
     plan = _plan(shop_checks.date_partitioned_orders(spark, small_dir, out_dir=out))
     assert "PartitionFilters: [isnotnull(_year" in plan
+
+
+def test_customer_totals_combine_before_the_customer_shuffle(spark, small_dir):
+    from tillroll.operators import aggregates, normalize
+
+    raw = spark.read.parquet(os.path.join(small_dir, "store_lines.parquet"))
+    plan = aggregates.customer_totals(normalize.extract_order_lines(raw))._jdf \
+        .queryExecution().executedPlan().toString()
+    # The count of distinct orders shuffles on (customer, order), and the final
+    # shuffle on customer alone carries partial sums, never raw lines.
+    assert "hashpartitioning(customer_id#" in plan
+    final_exchange = plan.index("Exchange hashpartitioning(customer_id#")
+    assert "partial_count(distinct" in plan[final_exchange:]
+
+
+def test_full_customer_order_match_has_no_full_outer_join(spark, small_dir):
+    plan = _plan(shop_reports.customers_orders_full(spark, small_dir))
+    assert "FullOuter" not in plan
+    plan = _plan(shop_reports.customers_with_orders(spark, small_dir))
+    assert "LeftOuter" not in plan
+
+
+def test_global_ranking_has_no_window_over_all_rows(spark, small_dir):
+    plan = _plan(store_reports.customer_ranking(spark, small_dir))
+    windows = [line.strip() for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        groups = line.split("], [")
+        if len(groups) == 2:
+            # An unpartitioned window may only run over the per-bucket rows.
+            assert groups[1].startswith("_b#"), line

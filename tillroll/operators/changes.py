@@ -256,6 +256,31 @@ def batch_ids(new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
     return new_orders.select("batch_id").unionByName(new_items.select("batch_id")).distinct()
 
 
+_PART_COLUMNS = {
+    "batch_id": "bigint", "product_id": "bigint", "_q": "bigint", "stock_qty": "bigint",
+    "_kind": "string", "_key": "bigint", "order_id": "bigint",
+}
+
+
+def _tagged(parts: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Stack differently shaped frames into one, each row tagged with its part."""
+    frames = [
+        df.select(F.lit(tag).alias("_part"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+            for c, t in _PART_COLUMNS.items()
+        ])
+        for tag, df in parts
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _untag(stacked: DataFrame, tag: str, columns: list[str]) -> DataFrame:
+    return stacked.where(F.col("_part") == tag).select(*columns)
+
+
 def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFrame,
                       c_refs: DataFrame, providers: DataFrame) -> DataFrame:
     """Fixed point of "accepted if nothing accepted before it blocks it"."""
@@ -351,13 +376,16 @@ def judge_batches(
     providers = (p_orders.join(c_refs.select("order_id").distinct(), "order_id", "left_semi")
                  .select("order_id", "batch_id").distinct())
 
+    # The four parts are re-read every round: they are stored once, as one tagged table.
+    parts = _tagged([("demand", c_demand), ("key", c_keys), ("ref", c_refs),
+                     ("provider", providers)]).checkpoint(eager=True)
     c_demand, c_keys, c_refs, providers = (
-        df.checkpoint(eager=True) for df in (c_demand, c_keys, c_refs, providers))
-    contested = (
-        c_demand.select("batch_id").unionByName(c_keys.select("batch_id"))
-        .unionByName(c_refs.select("batch_id")).unionByName(providers.select("batch_id"))
-        .distinct().checkpoint(eager=True)
+        _untag(parts, "demand", ["batch_id", "product_id", "_q", "stock_qty"]),
+        _untag(parts, "key", ["_kind", "_key", "batch_id"]),
+        _untag(parts, "ref", ["batch_id", "order_id"]),
+        _untag(parts, "provider", ["order_id", "batch_id"]),
     )
+    contested = parts.select("batch_id").distinct()
     settled = _settle_contested(contested, c_demand, c_keys, c_refs, providers)
     accepted = passing.join(contested, "batch_id", "left_anti").unionByName(settled)
 
