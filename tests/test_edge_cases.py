@@ -228,3 +228,14 @@ def test_region_share_sums_to_one(spark, small_dir):
     shares = insights.region_category_sales(insights.distinct_rows(raw.where("sales IS NOT NULL")))
     for r in shares.groupBy("region").agg(F.sum("region_share").alias("s")).collect():
         assert abs(r["s"] - 1.0) < 1e-9
+
+
+def test_csv_ordinal_follows_file_order(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "rows.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("name,n\n" + "".join(f"r{i},{i}\n" for i in range(50)))
+    df = csv_io.read_csv(spark, path, ordinal=True)
+    first = profiling.head_rows(df, [csv_io.ORDINAL_COLUMN], 3).collect()
+    assert [r["name"] for r in first] == ["r0", "r1", "r2"]
+    last = profiling.tail_rows(df, [csv_io.ORDINAL_COLUMN], 2).collect()
+    assert [r["name"] for r in last] == ["r48", "r49"]

@@ -40,35 +40,49 @@ _C1_CHARS = "".join(chr(b) for b in _CP1252_BYTES)
 _CP1252_CHARS = "".join(bytes([b]).decode("cp1252") for b in _CP1252_BYTES)
 
 
+ORDINAL_COLUMN = "_ordinal"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     multi_line: bool = False,
     encoding: str = "UTF-8",
+    ordinal: bool = False,
 ) -> DataFrame:
     """Read CSV with a header line; null tokens become NULL.
 
     With a schema, every field is read as text, nulled, then cast with
     ``try_cast`` so a bad value becomes NULL instead of failing the job.
     ``multi_line`` allows newlines inside quoted fields, at the price of reading
-    each file in one task.
+    each file in one task.  ``ordinal`` adds ``_ordinal``, a struct of file
+    path, split start and a row id increasing within each split, whose order
+    is the order of the rows in the files; it lets "first rows" and "last
+    rows" of a keyless file be taken in a stable order.
     """
     reader = spark.read.options(**_READ_OPTIONS).option("encoding", encoding)
     reader = reader.option("multiLine", "true" if multi_line else "false")
     raw = reader.csv(path)
+    data_columns = list(raw.columns)
     cleaned = raw.select(
         *[
             F.when(F.col(f"`{c}`").isin(NULL_TOKENS), None)
             .otherwise(F.col(f"`{c}`"))
             .alias(c)
-            for c in raw.columns
-        ]
+            for c in data_columns
+        ],
+        *([F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias(ORDINAL_COLUMN)] if ordinal else []),
     )
     if schema is None:
         return cleaned
     return cleaned.select(
-        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields],
+        *([ORDINAL_COLUMN] if ordinal else []),
     )
 
 
