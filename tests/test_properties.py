@@ -52,3 +52,25 @@ def test_results_survive_repartitioning(spark, data, parts):
     assert sorted(a) == sorted(b)
     assert sorted(clean.drop_duplicate_rows(df).collect(), key=repr) == sorted(
         clean.drop_duplicate_rows(df.repartition(parts)).collect(), key=repr)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-3, 3) | st.none()),
+                     min_size=1, max_size=40),
+       buckets=st.integers(1, 5), descending=st.booleans(), nulls_last=st.booleans())
+def test_grouped_bucketed_rank_equals_partitioned_window_rank(spark, rows, buckets, descending,
+                                                              nulls_last):
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)],
+                               "id int, g string, v int")
+    got = ranking.global_rank(df, "v", partition_by=["g"], descending=descending,
+                              nulls_last=nulls_last, dense_col="dense", buckets=buckets,
+                              materialize=False)
+    if descending:
+        order = F.col("v").desc_nulls_last() if nulls_last else F.col("v").desc_nulls_first()
+    else:
+        order = F.col("v").asc_nulls_last() if nulls_last else F.col("v").asc_nulls_first()
+    w = Window.partitionBy("g").orderBy(order)
+    expected = df.select("id", F.rank().over(w).alias("rank"),
+                         F.dense_rank().over(w).alias("dense"))
+    assert {tuple(r) for r in got.select("id", "rank", "dense").collect()} == \
+        {tuple(r) for r in expected.collect()}

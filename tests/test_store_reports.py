@@ -36,6 +36,8 @@ CASES = [
     ("above_average_by_category", sr.above_average_by_category, sr.ABOVE_AVERAGE_BY_CATEGORY_SQL),
     ("region_category_sales", sr.region_category_sales, sr.REGION_CATEGORY_SALES_SQL),
     ("shipping_delay_by_mode", sr.shipping_delay_by_mode, sr.SHIPPING_DELAY_BY_MODE_SQL),
+    ("store_product_performance", sr.store_product_performance,
+     sr.STORE_PRODUCT_PERFORMANCE_SQL),
 ]
 
 

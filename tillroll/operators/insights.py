@@ -132,3 +132,21 @@ def shipping_delay_by_mode(lines: DataFrame, late_after_days: int = 4) -> DataFr
         F.avg("_days").alias("avg_days_to_ship"),
         (F.count_if(F.col("_days") > late_after_days) / F.count(F.lit(1))).alias("late_share"),
     )
+
+
+def product_performance(rows: DataFrame) -> DataFrame:
+    """Per (category, product): sales, profit, units, orders, rows and rank in the category.
+
+    ``category_rank`` orders products of a category by sales, highest first.
+    It comes from the bucketed grouped rank, so a category holding most of the
+    products is still ranked across many tasks.
+    """
+    per_product = rows.groupBy("category", "product_id").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return global_rank(per_product, "total_sales", partition_by=["category"],
+                       descending=True, nulls_last=True, rank_col="category_rank")

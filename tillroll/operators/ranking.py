@@ -72,6 +72,7 @@ def global_rank(
     df: DataFrame,
     value: str,
     *,
+    partition_by: Sequence[str] = (),
     descending: bool = True,
     nulls_last: bool = True,
     rank_col: str | None = "rank",
@@ -79,18 +80,19 @@ def global_rank(
     buckets: int | None = None,
     materialize: bool = True,
 ) -> DataFrame:
-    """Add SQL ``rank``/``dense_rank`` over all rows of ``df``, ordered by a numeric value.
-
-    1. A histogram of distinct values with their row counts is built by an
-       aggregate (map-side combined, so a value held by many rows costs one
-       row per task).
-    2. Distinct values are split into range buckets at approximate quantiles;
-       ranks inside each bucket come from a window partitioned by bucket, and
-       bucket offsets from a prefix sum over the (few) buckets.
+    """Add SQL ``rank``/``dense_rank`` by a numeric value, over all rows or per group.
+
+    1. A histogram of distinct (group, value) pairs with their row counts is
+       built by an aggregate (map-side combined, so a value held by many rows
+       costs one row per task).
+    2. Values are split into range buckets at approximate quantiles; ranks
+       inside each (group, bucket) come from a window over that cell, and the
+       cell offsets from a prefix sum over the buckets of the group.
     3. The value-to-rank map is joined back to the rows.
 
-    No step places more than one bucket of distinct values in a task, so the
-    work spreads over the cluster whatever the size or skew of ``df``.
+    A group holding a large share of the rows is spread over all buckets, so
+    no task receives a whole group or all rows.  Without ``partition_by`` the
+    offsets table holds one row per bucket and is broadcast.
 
     Finding the bucket boundaries is a separate job, so with ``materialize``
     the rows are first written to the cluster's checkpoint folder; the
@@ -103,65 +105,74 @@ def global_rank(
         df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    groups = list(partition_by)
+    # All group columns travel as one struct key, which is never NULL itself, so
+    # a group whose key values are NULL still matches in every join below.
+    keys = ["_g"]
+    base = df.withColumn("_g", F.struct(*groups) if groups else F.lit(0))
     v = F.col(value)
-    hist = df.groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    hist = base.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     present = hist.where(F.col("_v").isNotNull())
     cuts = _cut_points(present, "_v", buckets)
     if cuts:
         splits = [float("-inf"), *cuts, float("inf")]
         bucketed = Bucketizer(
             splits=splits, inputCol="_vd", outputCol="_b", handleInvalid="keep"
-        ).transform(present.withColumn("_vd", F.col("_v").cast("double")))
+        ).transform(present.withColumn("_vd", F.col("_v").cast("double"))).drop("_vd")
     else:
         bucketed = present.withColumn("_b", F.lit(0.0))
     # Bucket order follows the ranking direction: bucket index grows as rank grows.
     border = F.col("_b").desc() if descending else F.col("_b").asc()
     vorder = F.col("_v").desc() if descending else F.col("_v").asc()
-    in_bucket = Window.partitionBy("_b").orderBy(vorder)
-    ahead = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    in_cell = Window.partitionBy(*keys, "_b").orderBy(vorder)
+    ahead = in_cell.rowsBetween(Window.unboundedPreceding, -1)
     local = (
         bucketed.withColumn("_rows_ahead", F.coalesce(F.sum("_n").over(ahead), F.lit(0)))
-        .withColumn("_vals_ahead", F.row_number().over(in_bucket) - 1)
+        .withColumn("_vals_ahead", F.row_number().over(in_cell) - 1)
     )
-    per_bucket = bucketed.groupBy("_b").agg(
+    per_cell = bucketed.groupBy(*keys, "_b").agg(
         F.sum("_n").alias("_bn"), F.count(F.lit(1)).alias("_bv")
     )
-    # One row per bucket: bounded by the bucket count, so a single-task prefix sum is fine.
-    prior = Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_b",
+    # At most one row per bucket within a group: the prefix sum stays small per task.
+    prior = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_cell.select(
+        *keys, "_b",
         F.coalesce(F.sum("_bn").over(prior), F.lit(0)).alias("_row_off"),
         F.coalesce(F.sum("_bv").over(prior), F.lit(0)).alias("_val_off"),
     )
-    ranks = local.join(F.broadcast(offsets), "_b").select(
-        "_v",
+    # Without groups the offsets have one row per bucket, a proven bound.
+    ranks = local.join(offsets if groups else F.broadcast(offsets), [*keys, "_b"]).select(
+        *keys, "_v",
         (F.col("_row_off") + F.col("_rows_ahead") + 1).alias("_rank"),
         (F.col("_val_off") + F.col("_vals_ahead") + 1).alias("_dense"),
     )
-    # NULL values rank after (or before) every present value.
-    totals = present.agg(F.sum("_n").alias("_all_n"), F.count(F.lit(1)).alias("_all_v"))
-    null_rank = hist.where(F.col("_v").isNull()).select(
-        "_v",
-        (F.lit(1) + (totals.select(F.coalesce("_all_n", F.lit(0))).scalar()
-                     if nulls_last else F.lit(0))).alias("_rank"),
-        (F.lit(1) + (totals.select(F.coalesce("_all_v", F.lit(0))).scalar()
-                     if nulls_last else F.lit(0))).alias("_dense"),
+    # NULL values rank after (or before) every present value of their group.
+    per_group = hist.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))), F.lit(0)).alias("_pn"),
+        F.count(F.col("_v")).alias("_pv"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("_nn"),
+    )
+    group_side = per_group if groups else F.broadcast(per_group)
+    nulls = hist.where(F.col("_v").isNull()).join(group_side, keys).select(
+        *keys, "_v",
+        (F.lit(1) + (F.col("_pn") if nulls_last else F.lit(0))).alias("_rank"),
+        (F.lit(1) + (F.col("_pv") if nulls_last else F.lit(0))).alias("_dense"),
     )
     if not nulls_last:
-        null_rows = hist.where(F.col("_v").isNull()).agg(F.sum("_n").alias("_nn"))
-        null_count = F.coalesce(null_rows.scalar(), F.lit(0))
-        has_null = F.when(null_count > 0, 1).otherwise(0)
-        ranks = ranks.select(
-            "_v", (F.col("_rank") + null_count).alias("_rank"),
-            (F.col("_dense") + has_null).alias("_dense"),
+        ranks = ranks.join(group_side, keys).select(
+            *keys, "_v", (F.col("_rank") + F.col("_nn")).alias("_rank"),
+            (F.col("_dense") + F.when(F.col("_nn") > 0, 1).otherwise(0)).alias("_dense"),
         )
-    all_ranks = ranks.unionByName(null_rank)
-    joined = df.join(all_ranks, v.eqNullSafe(F.col("_v")), "inner").drop("_v")
+    # The group key is renamed so the join back names each side's columns apart.
+    all_ranks = ranks.unionByName(nulls).select(
+        F.col("_g").alias("_gk"), "_v", "_rank", "_dense")
+    joined = base.join(
+        all_ranks,
+        [F.col("_g") == F.col("_gk"), F.col(value).eqNullSafe(F.col("_v"))],
+        "inner",
+    ).select(*df.columns, "_rank", "_dense")
     if rank_col:
-        joined = joined.withColumnRenamed("_rank", rank_col)
-        joined = joined.withColumn(rank_col, F.col(rank_col).cast("int"))
-    else:
-        joined = joined.drop("_rank")
+        joined = joined.withColumn(rank_col, F.col("_rank").cast("int"))
     if dense_col:
         joined = joined.withColumn(dense_col, F.col("_dense").cast("int"))
-    return joined.drop("_dense")
+    return joined.drop("_rank", "_dense")

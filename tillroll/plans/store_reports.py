@@ -447,3 +447,20 @@ SELECT ship_mode, count(*) AS lines, avg(days) AS avg_days_to_ship,
        count(*) FILTER (WHERE days > 4) / count(*) AS late_share
 FROM d WHERE days IS NOT NULL GROUP BY ship_mode
 """
+
+
+def store_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, profit, units and orders per product with its rank within its category."""
+    return insights.product_performance(_rows(spark, source_dir))
+
+
+STORE_PRODUCT_PERFORMANCE_SQL = f"""
+WITH {_ROWS},
+p AS (SELECT category, product_id, sum(sales) AS total_sales, sum(profit) AS total_profit,
+             sum(quantity) AS units, count(DISTINCT order_id) AS orders, count(*) AS lines
+      FROM r GROUP BY category, product_id)
+SELECT category, product_id, total_sales, total_profit, units, orders, lines,
+       CAST(rank() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST) AS INTEGER)
+           AS category_rank
+FROM p
+"""
