@@ -46,8 +46,15 @@ def input_key(path: str) -> str:
 
 
 def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Output folder of ``job`` run over the tables in ``source_dir``."""
-    return shared_root(spark, job, input_key(source_dir))
+    """Output folder of ``job`` run over the tables in ``source_dir``.
+
+    The folder is keyed by the input folder and the library version, so a
+    release that changes a job's output never resumes from another release's
+    checkpoints, ledgers or tables.
+    """
+    from tillroll import __version__
+
+    return shared_root(spark, job, f"{input_key(source_dir)}-v{__version__}")
 
 
 def load_table(df: DataFrame, path: str) -> DataFrame:
