@@ -74,3 +74,17 @@ def test_grouped_bucketed_rank_equals_partitioned_window_rank(spark, rows, bucke
                          F.dense_rank().over(w).alias("dense"))
     assert {tuple(r) for r in got.select("id", "rank", "dense").collect()} == \
         {tuple(r) for r in expected.collect()}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["p", "q"]), st.integers(0, 9)),
+                     min_size=1, max_size=30, unique_by=lambda r: r),
+       buckets=st.integers(1, 4))
+def test_bucketed_running_sum_equals_window_sum(spark, rows, buckets):
+    df = spark.createDataFrame([(g, o, o * 10 + 1) for g, o in rows], "g string, o int, v int")
+    cuts = ranking.order_cuts(df, "o", buckets)
+    got = ranking.running_sum(df, ["g"], "o", "v", "before", cuts)
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("before", F.coalesce(F.sum("v").over(w), F.lit(0)))
+    assert {tuple(r) for r in got.select("g", "o", "before").collect()} == \
+        {tuple(r) for r in expected.select("g", "o", "before").collect()}

@@ -24,11 +24,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.constraints import TableRules, check_row_rules
+from tillroll.operators.ranking import order_cuts, running_sum
 from tillroll.sources.tables import ensure_checkpoint_dir
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
@@ -283,26 +284,28 @@ def _untag(stacked: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 
 def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFrame,
                       c_refs: DataFrame, providers: DataFrame) -> DataFrame:
-    """Fixed point of "accepted if nothing accepted before it blocks it"."""
+    """Fixed point of "accepted if nothing accepted before it blocks it".
+
+    Units already taken from a product, and whether a key is already taken,
+    are running sums over earlier batches; they are bucketed by batch so a
+    product or key wanted by many batches never forms one window task.
+    """
+    cuts = order_cuts(contested, "batch_id")
     accepted = contested
     while True:
         flag = accepted.select("batch_id", F.lit(1).alias("_acc"))
-        by_product = Window.partitionBy("product_id").orderBy("batch_id").rowsBetween(
-            Window.unboundedPreceding, -1)
+        demand = c_demand.join(flag, "batch_id", "left").withColumn(
+            "_took", F.col("_q") * F.coalesce(F.col("_acc"), F.lit(0)))
         stock_fail = (
-            c_demand.join(flag, "batch_id", "left")
-            .withColumn("_used", F.coalesce(
-                F.sum(F.col("_q") * F.coalesce(F.col("_acc"), F.lit(0))).over(by_product),
-                F.lit(0)))
+            running_sum(demand, ["product_id"], "batch_id", "_took", "_used", cuts)
             .where(F.col("stock_qty") - F.col("_used") - F.col("_q") < 0)
             .select("batch_id")
         )
-        by_key = Window.partitionBy("_kind", "_key").orderBy("batch_id").rowsBetween(
-            Window.unboundedPreceding, -1)
+        claims = c_keys.join(flag, "batch_id", "left").withColumn(
+            "_claim", F.coalesce(F.col("_acc"), F.lit(0)))
         key_fail = (
-            c_keys.join(flag, "batch_id", "left")
-            .withColumn("_taken", F.max(F.coalesce(F.col("_acc"), F.lit(0))).over(by_key))
-            .where(F.col("_taken") == 1)
+            running_sum(claims, ["_kind", "_key"], "batch_id", "_claim", "_taken", cuts)
+            .where(F.col("_taken") > 0)
             .select("batch_id")
         )
         live = providers.join(flag, "batch_id").select(

@@ -176,3 +176,49 @@ def global_rank(
     if dense_col:
         joined = joined.withColumn(dense_col, F.col("_dense").cast("int"))
     return joined.drop("_rank", "_dense")
+
+
+def order_cuts(df: DataFrame, col: str, buckets: int | None = None) -> list[float]:
+    """Approximate quantiles of ``col``, for splitting an ordering into range buckets."""
+    if buckets is None:
+        buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return _cut_points(df.where(F.col(col).isNotNull()), col, buckets)
+
+
+def running_sum(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    cuts: Sequence[float] = (),
+) -> DataFrame:
+    """Add the sum of ``value_col`` over the earlier rows of each group, by ``order_col``.
+
+    "Earlier" means strictly smaller ``order_col``; order values are expected to
+    be unique within a group.  Rows are cut into range buckets of the order
+    column at ``cuts`` (see :func:`order_cuts`): sums inside a (group, bucket)
+    cell come from a window over that cell, and sums of earlier cells from a
+    prefix over at most one row per bucket of the group.  A group holding many
+    rows is thus spread over all buckets instead of one task.
+    """
+    keys = list(partition_by)
+    if cuts:
+        splits = [float("-inf"), *sorted(cuts), float("inf")]
+        bucketed = Bucketizer(
+            splits=splits, inputCol="_od", outputCol="_rb", handleInvalid="keep"
+        ).transform(df.withColumn("_od", F.col(order_col).cast("double"))).drop("_od")
+    else:
+        bucketed = df.withColumn("_rb", F.lit(0.0))
+    cell = Window.partitionBy(*keys, "_rb").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("_within", F.coalesce(F.sum(value_col).over(cell), F.lit(0)))
+    per_cell = bucketed.groupBy(*keys, "_rb").agg(F.sum(value_col).alias("_cell"))
+    earlier = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_cell.select(
+        *keys, "_rb", F.coalesce(F.sum("_cell").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        within.join(offsets, [*keys, "_rb"])
+        .withColumn(out_col, F.col("_before") + F.col("_within"))
+        .drop("_rb", "_within", "_before")
+    )
