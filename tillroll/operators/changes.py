@@ -36,6 +36,9 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amoun
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct"]
 VIOLATION_COLUMNS = ["batch_id", "table_name", "rule", "column_name", "row_key"]
 
+# Contested batches per running-sum bucket when settling them.
+BATCHES_PER_BUCKET = 50_000
+
 # Values taken by columns an incoming row omits.
 ORDER_DEFAULTS = {"status": "Pending"}
 ITEM_DEFAULTS = {"discount_pct": 0.0}
@@ -166,7 +169,10 @@ def local_violations(
     another batch is left for the contested stage; otherwise it is a break.
     """
     found: list[DataFrame] = []
-    taken_orders = _found_in(orders, "order_id", new_orders, "order_id")
+    # One lookup of the shop's orders serves both new order keys and item references.
+    wanted_orders = new_orders.select("order_id").unionByName(new_items.select("order_id"))
+    known_orders = _found_in(orders, "order_id", wanted_orders, "order_id")
+    taken_orders = known_orders
     taken_items = _found_in(items, "item_id", new_items, "item_id")
 
     # Keys that already exist, or repeat inside the batch (exact repeats included).
@@ -216,8 +222,7 @@ def local_violations(
         "new_order_items", "foreign_key", "product_id", "item_id"))
 
     # References to orders: the shop's orders or the batch's own count locally.
-    unresolved = _unresolved_order_refs(
-        _found_in(orders, "order_id", new_items, "order_id"), new_orders, new_items)
+    unresolved = _unresolved_order_refs(known_orders, new_orders, new_items)
     if defer_cross_batch_orders:
         elsewhere = _keys(new_orders, "order_id")
         unresolved = unresolved.join(elsewhere, "order_id", "left_anti")
@@ -290,8 +295,11 @@ def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFra
     are running sums over earlier batches; they are bucketed by batch so a
     product or key wanted by many batches never forms one window task.
     """
-    cuts = order_cuts(contested, "batch_id")
-    accepted = contested
+    # One bucket per ~50,000 contested batches: a small set needs no bucket boundaries.
+    limit = int(contested.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    accepted, accepted_size = contested, contested.count()
+    buckets = min(limit, accepted_size // BATCHES_PER_BUCKET)
+    cuts = order_cuts(contested, "batch_id", buckets) if buckets > 1 else []
     while True:
         flag = accepted.select("batch_id", F.lit(1).alias("_acc"))
         demand = c_demand.join(flag, "batch_id", "left").withColumn(
@@ -316,14 +324,13 @@ def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFra
         ).select("batch_id")
         failed = stock_fail.unionByName(key_fail).unionByName(ref_fail).distinct()
         nxt = contested.join(failed, "batch_id", "left_anti").checkpoint(eager=True)
-        changed = (
-            nxt.select("batch_id", F.lit(1).alias("_a"))
-            .join(accepted.select("batch_id", F.lit(1).alias("_b")), "batch_id", "full")
-            .where(F.col("_a").isNull() | F.col("_b").isNull())
-        )
-        if changed.isEmpty():
+        # Successive rounds are nested sets (the judgement only tightens as more
+        # earlier batches are accepted, and loosens as fewer are), so equal sizes
+        # mean equal sets: the fixed point is reached.
+        size = nxt.count()
+        if size == accepted_size:
             return nxt
-        accepted = nxt
+        accepted, accepted_size = nxt, size
 
 
 def judge_batches(
