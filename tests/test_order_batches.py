@@ -162,3 +162,122 @@ def test_adjust_stock_keeps_nulls_and_unknown_products(spark):
     got = {r["product_id"]: r["stock_qty"] for r in changes.adjust_stock(products, deltas).collect()}
     assert got == {1: 5, 2: None, 3: 4}
     assert changes.adjust_stock(products, deltas).columns == products.columns
+
+
+def replay_reasons(orders, items, products, customers, new_orders, new_items):
+    """Rules that rejected each batch, one by one in batch order.
+
+    Rules a batch breaks on its own (against the shop tables) are reported
+    first; only a batch with none of those is judged against the batches
+    accepted before it.
+    """
+    base_orders = {r["order_id"] for r in orders if r["order_id"] is not None}
+    base_items = {r["item_id"] for r in items if r["item_id"] is not None}
+    customer_ids = {r["customer_id"] for r in customers if r["customer_id"] is not None}
+    stock0 = {r["product_id"]: r["stock_qty"] for r in products}
+    any_batch_orders = {r["order_id"] for r in new_orders if r["order_id"] is not None}
+    added_orders, added_items, stock = set(), set(), dict(stock0)
+    batches = sorted({r["batch_id"] for r in new_orders} | {r["batch_id"] for r in new_items})
+    reasons = set()
+    for b in batches:
+        bo = [r for r in new_orders if r["batch_id"] == b]
+        bi = [r for r in new_items if r["batch_id"] == b]
+        own = {r["order_id"] for r in bo if r["order_id"] is not None}
+        local = set()
+        for r in bo:
+            for c in ("order_id", "customer_id", "order_date", "total_amount"):
+                if r[c] is None:
+                    local.add(("new_orders", "not_null", c))
+            if r["order_id"] in base_orders:
+                local.add(("new_orders", "primary_key", "order_id"))
+            if r["total_amount"] is not None and r["total_amount"] < 0:
+                local.add(("new_orders", "check", "total_amount"))
+            if r["customer_id"] is not None and r["customer_id"] not in customer_ids:
+                local.add(("new_orders", "foreign_key", "customer_id"))
+        ids = [r["order_id"] for r in bo if r["order_id"] is not None]
+        if len(ids) != len(set(ids)):
+            local.add(("new_orders", "primary_key", "order_id"))
+        want = {}
+        for r in bi:
+            for c in ("item_id", "order_id", "product_id", "quantity", "unit_price"):
+                if r[c] is None:
+                    local.add(("new_order_items", "not_null", c))
+            if r["item_id"] in base_items:
+                local.add(("new_order_items", "primary_key", "item_id"))
+            if r["quantity"] is not None and r["quantity"] <= 0:
+                local.add(("new_order_items", "check", "quantity"))
+            if r["unit_price"] is not None and r["unit_price"] <= 0:
+                local.add(("new_order_items", "check", "unit_price"))
+            if r["product_id"] is not None and r["product_id"] not in stock0:
+                local.add(("new_order_items", "foreign_key", "product_id"))
+            o = r["order_id"]
+            if o is not None and o not in base_orders and o not in own \
+                    and o not in any_batch_orders:
+                local.add(("new_order_items", "foreign_key", "order_id"))
+            if r["product_id"] is not None and r["quantity"] is not None and r["quantity"] > 0:
+                want[r["product_id"]] = want.get(r["product_id"], 0) + r["quantity"]
+        ids = [r["item_id"] for r in bi if r["item_id"] is not None]
+        if len(ids) != len(set(ids)):
+            local.add(("new_order_items", "primary_key", "item_id"))
+        for p, q in want.items():
+            if stock0.get(p) is not None and stock0[p] - q < 0:
+                local.add(("shop_products", "stock", "stock_qty"))
+        if local:
+            reasons |= {(b, *x) for x in local}
+            continue
+        blocked = set()
+        if own & added_orders:
+            blocked.add(("new_orders", "primary_key", "order_id"))
+        if {r["item_id"] for r in bi} & added_items:
+            blocked.add(("new_order_items", "primary_key", "item_id"))
+        for r in bi:
+            o = r["order_id"]
+            if o not in base_orders and o not in own and o not in added_orders:
+                blocked.add(("new_order_items", "foreign_key", "order_id"))
+        for p, q in want.items():
+            if stock.get(p) is not None and stock[p] - q < 0:
+                blocked.add(("shop_products", "stock", "stock_qty"))
+        if blocked:
+            reasons |= {(b, *x) for x in blocked}
+            continue
+        added_orders |= own
+        added_items |= {r["item_id"] for r in bi}
+        for p, q in want.items():
+            if stock.get(p) is not None:
+                stock[p] -= q
+    return reasons
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rejection_reasons_match_replay(spark, small_dir, odd_dir, which):
+    source = small_dir if which == "small" else odd_dir
+    t = {n: _rows(read_table(spark, source, n)) for n in (
+        "shop_orders", "shop_order_items", "shop_products", "shop_customers",
+        "new_orders", "new_order_items")}
+    expected = replay_reasons(t["shop_orders"], t["shop_order_items"], t["shop_products"],
+                              t["shop_customers"], t["new_orders"], t["new_order_items"])
+    got = {(r["batch_id"], r["table_name"], r["rule"], r["column_name"])
+           for r in order_batches.order_batch_rejections(spark, source).collect()}
+    assert got == expected
+    outcomes, _ = replay(t["shop_orders"], t["shop_order_items"], t["shop_products"],
+                         t["shop_customers"], t["new_orders"], t["new_order_items"])
+    assert {b for b, *_ in got} == {b for b, v in outcomes.items() if not v[0]}
+
+
+def test_contested_rejections_name_what_blocked_them(spark):
+    d = dt.date(2025, 1, 2)
+    ts = dt.datetime(2025, 1, 2, 10, 0)
+    customers = _frame(spark, [(1, "A", "B", "a@x", "C", "S", d, None)], SHOP_CUSTOMERS)
+    products = _frame(spark, [(1, "P1", "cat", "br", 10.0, 5)], SHOP_PRODUCTS)
+    orders = _frame(spark, [], SHOP_ORDERS)
+    items = _frame(spark, [], SHOP_ORDER_ITEMS)
+    new_orders = _frame(spark, [(201, 1, 1, d, 30.0, ts), (202, 2, 1, d, 30.0, ts),
+                                (201, 3, 1, d, 30.0, ts)], NEW_ORDERS)
+    new_items = _frame(spark, [(2001, 1, 201, 1, 4, 10.0, ts), (2002, 2, 202, 1, 4, 10.0, ts),
+                               (2003, 3, 201, 1, 1, 10.0, ts)], NEW_ORDER_ITEMS)
+    outcomes, violations = changes.judge_batches(orders, items, products, customers,
+                                                 new_orders, new_items)
+    assert {r["batch_id"]: r["accepted"] for r in outcomes.collect()} == \
+        {1: True, 2: False, 3: False}
+    got = {(r["batch_id"], r["rule"], r["column_name"]) for r in violations.collect()}
+    assert got == {(2, "stock", "stock_qty"), (3, "primary_key", "order_id")}

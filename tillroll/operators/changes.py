@@ -288,9 +288,10 @@ def _untag(stacked: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 
 
 def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFrame,
-                      c_refs: DataFrame, providers: DataFrame) -> DataFrame:
+                      c_refs: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fixed point of "accepted if nothing accepted before it blocks it".
 
+    Returns the accepted batches and the reasons the others were rejected.
     Units already taken from a product, and whether a key is already taken,
     are running sums over earlier batches; they are bucketed by batch so a
     product or key wanted by many batches never forms one window task.
@@ -304,32 +305,39 @@ def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFra
         flag = accepted.select("batch_id", F.lit(1).alias("_acc"))
         demand = c_demand.join(flag, "batch_id", "left").withColumn(
             "_took", F.col("_q") * F.coalesce(F.col("_acc"), F.lit(0)))
-        stock_fail = (
+        stock_fail = _violation(
             running_sum(demand, ["product_id"], "batch_id", "_took", "_used", cuts)
-            .where(F.col("stock_qty") - F.col("_used") - F.col("_q") < 0)
-            .select("batch_id")
-        )
+            .where(F.col("stock_qty") - F.col("_used") - F.col("_q") < 0),
+            "shop_products", "stock", "stock_qty", "product_id")
         claims = c_keys.join(flag, "batch_id", "left").withColumn(
             "_claim", F.coalesce(F.col("_acc"), F.lit(0)))
-        key_fail = (
-            running_sum(claims, ["_kind", "_key"], "batch_id", "_claim", "_taken", cuts)
+        taken = running_sum(claims, ["_kind", "_key"], "batch_id", "_claim", "_taken", cuts) \
             .where(F.col("_taken") > 0)
-            .select("batch_id")
+        key_fail = taken.select(
+            "batch_id",
+            F.when(F.col("_kind") == "order", "new_orders").otherwise("new_order_items")
+            .alias("table_name"),
+            F.lit("primary_key").alias("rule"),
+            F.when(F.col("_kind") == "order", "order_id").otherwise("item_id")
+            .alias("column_name"),
+            F.col("_key").alias("row_key"),
         )
         live = providers.join(flag, "batch_id").select(
             "order_id", F.col("batch_id").alias("_provider"))
-        ref_fail = c_refs.join(
-            live, (c_refs["order_id"] == live["order_id"]) & (live["_provider"] < c_refs["batch_id"]),
-            "left_anti",
-        ).select("batch_id")
-        failed = stock_fail.unionByName(key_fail).unionByName(ref_fail).distinct()
+        ref_fail = _violation(
+            c_refs.join(live, (c_refs["order_id"] == live["order_id"])
+                        & (live["_provider"] < c_refs["batch_id"]), "left_anti"),
+            "new_order_items", "foreign_key", "order_id", "order_id")
+        reasons = stock_fail.unionByName(key_fail).unionByName(ref_fail)
+        failed = reasons.select("batch_id").distinct()
         nxt = contested.join(failed, "batch_id", "left_anti").checkpoint(eager=True)
         # Successive rounds are nested sets (the judgement only tightens as more
         # earlier batches are accepted, and loosens as fewer are), so equal sizes
-        # mean equal sets: the fixed point is reached.
+        # mean equal sets: the fixed point is reached, and this round's reasons
+        # are the reasons against it.
         size = nxt.count()
         if size == accepted_size:
-            return nxt
+            return nxt, reasons
         accepted, accepted_size = nxt, size
 
 
@@ -345,7 +353,11 @@ def judge_batches(
 
     Returns ``(outcomes, violations)``: one row per batch with ``batch_id``,
     ``accepted``, ``orders_added``, ``items_added`` and ``units_removed``, and
-    the local rule breaks that rejected batches outright.
+    the rule breaks that rejected batches.  A batch breaking a rule on its own
+    is reported with those breaks; one that was blocked only by batches before
+    it is reported with what blocked it: stock they took (``stock``), a key
+    they added (``primary_key``) or an order none of them added
+    (``foreign_key`` on ``order_id``, keyed by the order).
     """
     ensure_checkpoint_dir(orders.sparkSession)
     violations = local_violations(orders, items, products, customers, new_orders, new_items
@@ -396,7 +408,8 @@ def judge_batches(
         _untag(parts, "provider", ["order_id", "batch_id"]),
     )
     contested = parts.select("batch_id").distinct()
-    settled = _settle_contested(contested, c_demand, c_keys, c_refs, providers)
+    settled, blocked = _settle_contested(contested, c_demand, c_keys, c_refs, providers)
+    violations = violations.unionByName(blocked.checkpoint(eager=True))
     accepted = passing.join(contested, "batch_id", "left_anti").unionByName(settled)
 
     order_counts = new_orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_o"))

@@ -161,3 +161,21 @@ def current_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
             _added(spark, f"{root}/added_items", runs, items)),
         "shop_products": products,
     }
+
+
+def order_batch_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each rejected incoming batch was rejected, judged in batch order.
+
+    One row per (batch, table, rule, column) with the number of offending rows.
+    Rule breaks within a batch are reported as they are; a batch stopped only
+    by batches before it is reported with what stopped it (stock they took, a
+    key they added, an order none of them added).
+    """
+    ensure_checkpoint_dir(spark)
+    base = _shop(spark, source_dir)
+    _, violations = changes.judge_batches(
+        base["shop_orders"], base["shop_order_items"], base["shop_products"],
+        base["shop_customers"], read_table(spark, source_dir, "new_orders"),
+        read_table(spark, source_dir, "new_order_items"))
+    return violations.groupBy("batch_id", "table_name", "rule", "column_name").agg(
+        F.count(F.lit(1)).alias("offending_rows"))
