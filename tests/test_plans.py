@@ -10,8 +10,9 @@ import pytest
 from tillroll.plans import listings_jobs, shop_checks, shop_reports, store_reports
 
 READ_ONLY_MODULES = [store_reports, shop_reports, listings_jobs]
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
-                "MapInPandas")
+# Row-at-a-time Python and pairing every row with every row have no place in these plans.
+FORBIDDEN_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
+                   "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _jobs():
@@ -32,9 +33,11 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_python_in_plan(spark, small_dir, name):
-    plan = _plan(JOBS[name](spark, small_dir))
-    assert not any(node in plan for node in PYTHON_NODES), plan
+def test_no_python_or_cross_join_in_plan(spark, small_dir, name):
+    df = JOBS[name](spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert not any(node in plan for node in FORBIDDEN_NODES), plan
 
 
 def test_year_filter_reaches_the_scan(spark, small_dir):

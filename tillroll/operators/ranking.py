@@ -152,14 +152,21 @@ def global_rank(
         F.count(F.col("_v")).alias("_pv"),
         F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("_nn"),
     )
-    group_side = per_group if groups else F.broadcast(per_group)
-    nulls = hist.where(F.col("_v").isNull()).join(group_side, keys).select(
+    if groups:
+        def with_group_totals(frame: DataFrame) -> DataFrame:
+            return frame.join(per_group, keys)
+    else:
+        # A single group: its totals are scalar subqueries, not a join on a constant.
+        def with_group_totals(frame: DataFrame) -> DataFrame:
+            totals = {c: per_group.select(c).scalar() for c in ("_pn", "_pv", "_nn")}
+            return frame.withColumns(totals)
+    nulls = with_group_totals(hist.where(F.col("_v").isNull())).select(
         *keys, "_v",
         (F.lit(1) + (F.col("_pn") if nulls_last else F.lit(0))).alias("_rank"),
         (F.lit(1) + (F.col("_pv") if nulls_last else F.lit(0))).alias("_dense"),
     )
     if not nulls_last:
-        ranks = ranks.join(group_side, keys).select(
+        ranks = with_group_totals(ranks).select(
             *keys, "_v", (F.col("_rank") + F.col("_nn")).alias("_rank"),
             (F.col("_dense") + F.when(F.col("_nn") > 0, 1).otherwise(0)).alias("_dense"),
         )
