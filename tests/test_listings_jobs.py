@@ -12,7 +12,7 @@ from tillroll.plans import listings_jobs as lj
 NAMES = [
     "listings_head", "listings_tail", "listings_shape", "listings_schema_summary",
     "listings_null_counts", "listings_duplicate_count", "listings_rated_above",
-    "listings_category_value",
+    "listings_category_value", "listing_price_history", "seller_listing_quality",
 ]
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import clean, filters, profiling
+from tillroll.operators import clean, filters, listing_reports, profiling
 from tillroll.sources.csv import read_written_csv, write_csv
 from tillroll.sources.schemas import CLEAN_LISTINGS, LISTINGS
 from tillroll.sources.tables import job_root, read_table, run_concurrently
@@ -181,3 +181,35 @@ q AS (SELECT *, CAST(CAST(('0x' || substr(md5('42:' || listing_id || ':' ||
       FROM priced)
 SELECT *, final_price * quantity AS total_amount FROM q
 """
+
+
+def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing code: scrapes, first and last scrape time and price, lowest and highest."""
+    return listing_reports.price_history(_raw(spark, source_dir))
+
+
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH {_CLEANED},
+t AS (SELECT listing_id, min(scraped_at) AS f, max(scraped_at) AS l FROM priced GROUP BY 1)
+SELECT p.listing_id, count(*) AS scrapes, t.f AS first_scraped_at, t.l AS last_scraped_at,
+       min(p.final_price) FILTER (WHERE p.scraped_at = t.f) AS first_price,
+       max(p.final_price) FILTER (WHERE p.scraped_at = t.l) AS last_price,
+       min(p.final_price) AS min_price, max(p.final_price) AS max_price
+FROM priced p JOIN t ON t.listing_id = p.listing_id
+GROUP BY p.listing_id, t.f, t.l
+"""
+
+
+def seller_listing_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: cleaned listings, usable-price share, mean rating, repeats removed."""
+    return listing_reports.seller_quality(_raw(spark, source_dir))
+
+
+SELLER_LISTING_QUALITY_SQL = f"""
+WITH {_CLEANED},
+b AS (SELECT seller, count(*) AS n FROM filled GROUP BY seller)
+SELECT p.seller, count(*) AS listings, count(p.final_price) / count(*) AS priced_share,
+       avg(p.rating) AS avg_rating, b.n - count(*) AS repeats_removed
+FROM priced p JOIN b ON b.seller = p.seller
+GROUP BY p.seller, b.n
+"""
