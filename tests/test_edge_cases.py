@@ -239,3 +239,51 @@ def test_csv_ordinal_follows_file_order(spark, scratch_dir):
     assert [r["name"] for r in first] == ["r0", "r1", "r2"]
     last = profiling.tail_rows(df, [csv_io.ORDINAL_COLUMN], 2).collect()
     assert [r["name"] for r in last] == ["r48", "r49"]
+
+
+def test_single_rule_checks_agree_with_the_merged_pass(spark, odd_dir):
+    products = spark.read.parquet(os.path.join(odd_dir, "shop_products.parquet"))
+    items = spark.read.parquet(os.path.join(odd_dir, "shop_order_items.parquet"))
+    for df, name in ((products, "shop_products"), (items, "shop_order_items")):
+        rules = constraints.SHOP_RULES[name]
+        merged = constraints.check_key_and_row_rules(df, rules)
+        separate = (
+            constraints.check_primary_key(df, rules.key)
+            .unionByName(constraints.check_not_null(df, list(rules.required), rules.key))
+            .unionByName(constraints.check_rules(df, dict(rules.checks), rules.key))
+        )
+        assert sorted(merged.collect(), key=repr) == sorted(separate.collect(), key=repr)
+
+
+def test_sort_and_top_k(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (2, "a")], "n int, s string")
+    assert [tuple(r) for r in ranking.sort_rows(df, ["n", "s"]).collect()] == [
+        (1, "a"), (2, "a"), (2, "b"), (3, "c")]
+    assert [tuple(r) for r in ranking.top_k(df, [F.col("n").desc(), "s"], 2).collect()] == [
+        (3, "c"), (2, "a")]
+
+
+def test_customer_names_join_uses_distinct_pairs(spark):
+    from tillroll.operators import joins
+
+    totals = spark.createDataFrame([("C1", 10.0)], "customer_id string, total double")
+    # Two locations of one customer, one of them with a second spelling of the name.
+    customers = spark.createDataFrame(
+        [("C1", "Ann"), ("C1", "Ann"), ("C1", "ANN")], "customer_id string, customer_name string")
+    got = sorted(r["customer_name"] for r in joins.with_customer_names(totals, customers).collect())
+    assert got == ["ANN", "Ann"]
+
+
+def test_create_and_load_tables(spark, scratch_dir):
+    from tillroll.sources import tables
+
+    path = os.path.join(scratch_dir, "seed")
+    seeded = tables.create_table(spark, path, "id bigint, name string", [(1, "a"), (2, "b")])
+    assert seeded.count() == 2
+    again = tables.create_table(spark, path, "id bigint, name string", [(3, "c")])
+    assert [r["id"] for r in again.collect()] == [3]
+    rows = spark.createDataFrame([(1, "a"), (1, "a")], "id bigint, name string")
+    counted = tables.load_table(rows, os.path.join(scratch_dir, "copy"))
+    assert counted.first()["row_count"] == 2
+    kept = tables.create_table_as(spark.range(5).toDF("id"), path)
+    assert [r["id"] for r in kept.collect()] == [3]

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
+from tillroll.operators.joins import with_customer_names
 from tillroll.operators.normalize import customers_as_joined
+from tillroll.operators.ranking import sort_rows, top_k
 
 # ---------------------------------------------------------------- shop
 
@@ -40,14 +42,12 @@ def avg_price_by_category(products: DataFrame) -> DataFrame:
 
 def status_summary(orders: DataFrame) -> DataFrame:
     """Order count and revenue per exact status text, highest revenue first."""
-    return (
-        orders.groupBy("status")
-        .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.sum("total_amount").cast("double").alias("revenue"),
-        )
-        .orderBy(F.col("revenue").desc_nulls_last(), F.col("status").asc_nulls_last())
+    summary = orders.groupBy("status").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_amount").cast("double").alias("revenue"),
     )
+    return sort_rows(summary, [F.col("revenue").desc_nulls_last(),
+                               F.col("status").asc_nulls_last()])
 
 
 def price_range_by_category(products: DataFrame) -> DataFrame:
@@ -178,10 +178,8 @@ def customer_summary(lines: DataFrame, customers: DataFrame, k: int = 10,
         money(F.col("profit_sum") * F.col("_m")).alias("total_profit"),
         F.col("orders").cast("bigint").alias("total_orders"),
     )
-    return joined.orderBy(
-        F.col("total_sales").desc_nulls_last(),
-        "customer_id", "customer_name", "segment", "region",
-    ).limit(k)
+    return top_k(joined, [F.col("total_sales").desc_nulls_last(),
+                          "customer_id", "customer_name", "segment", "region"], k)
 
 
 def single_order_customers(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -191,20 +189,19 @@ def single_order_customers(lines: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.count_distinct("order_id").alias("total_orders"))
         .where(F.col("total_orders") == 1)
     )
-    return (
-        names.join(once, "customer_id")
-        .select("customer_name", F.col("total_orders").cast("bigint"))
-        .orderBy(F.col("customer_name").asc_nulls_first())
+    return sort_rows(
+        with_customer_names(once, names).select(
+            "customer_name", F.col("total_orders").cast("bigint")),
+        [F.col("customer_name").asc_nulls_first()],
     )
 
 
 def highest_sale_per_customer(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Each customer's largest line value (rounded) per name spelling, largest first."""
     best = lines.groupBy("customer_id").agg(money(F.max("sales")).alias("highest_order_value"))
-    return (
-        names.join(best, "customer_id")
-        .select("customer_name", "highest_order_value")
-        .orderBy(F.col("highest_order_value").desc_nulls_last(), "customer_name")
+    return sort_rows(
+        with_customer_names(best, names).select("customer_name", "highest_order_value"),
+        [F.col("highest_order_value").desc_nulls_last(), "customer_name"],
     )
 
 

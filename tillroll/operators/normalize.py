@@ -57,20 +57,6 @@ def customer_names(raw: DataFrame) -> DataFrame:
     return raw.select("customer_id", "customer_name").distinct()
 
 
-def names_for(raw: DataFrame, keys: DataFrame) -> DataFrame:
-    """Name pairs of only the customers listed in ``keys`` (a small, bounded set).
-
-    ``keys`` is broadcast, so the export is filtered where it is read and the
-    distinct runs on the few surviving rows rather than on every line.
-    """
-    wanted = F.broadcast(keys.select("customer_id").distinct())
-    return (
-        raw.select("customer_id", "customer_name")
-        .join(wanted, "customer_id", "left_semi")
-        .distinct()
-    )
-
-
 def one_location_per_customer(customers: DataFrame) -> DataFrame:
     """Reduce the customers table to one row per customer id.
 

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators.aggregates import sales_totals
+from tillroll.operators.joins import with_customer_names
 from tillroll.operators.normalize import customers_as_joined
+from tillroll.operators.ranking import sort_rows, top_k
 
 
 def above_average_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest lines among those above the unrounded mean line value."""
     mean = lines.agg(F.avg("sales")).scalar()
     kept = lines.where(F.col("sales") > mean)
-    return (
-        kept.orderBy(F.col("sales").desc(), "row_id", "order_id", "product_id")
-        .limit(k)
-        .select("order_id", "customer_id", "product_id", money("sales").alias("sales"))
-    )
+    return top_k(kept, [F.col("sales").desc(), "row_id", "order_id", "product_id"], k).select(
+        "order_id", "customer_id", "product_id", money("sales").alias("sales"))
 
 
 def best_lines(lines: DataFrame) -> DataFrame:
@@ -66,12 +65,9 @@ def above_average_spenders(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` biggest customers whose unrounded total beats the mean customer total."""
     totals = sales_totals(lines, rounded=False)
     mean = totals.agg(F.avg("total_sales")).scalar()
-    return (
-        totals.where(F.col("total_sales") > mean)
-        .orderBy(F.col("total_sales").desc(), "customer_id")
-        .limit(k)
-        .select("customer_id", money("total_sales").alias("total_sales"))
-    )
+    kept = totals.where(F.col("total_sales") > mean)
+    return top_k(kept, [F.col("total_sales").desc(), "customer_id"], k).select(
+        "customer_id", money("total_sales").alias("total_sales"))
 
 
 def above_average_customers(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -83,8 +79,7 @@ def above_average_customers(lines: DataFrame, names: DataFrame) -> DataFrame:
     totals = sales_totals(lines, rounded=True)
     mean = totals.agg(F.avg("total_sales")).scalar()
     kept = totals.where(F.col("total_sales") > mean)
-    return (
-        names.join(kept, "customer_id")
-        .select("customer_name", "total_sales")
-        .orderBy(F.col("total_sales").desc(), "customer_name")
+    return sort_rows(
+        with_customer_names(kept, names).select("customer_name", "total_sales"),
+        [F.col("total_sales").desc(), "customer_name"],
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import changes, constraints
@@ -130,11 +128,8 @@ def date_partitioned_orders(spark: SparkSession, source_dir: str, start: str = "
     """Store orders organised by order year, then read one date range back."""
     path = out_dir or f"{job_root(spark, 'date_partitioned_orders', source_dir)}/shop_orders"
     orders = read_table(spark, source_dir, "shop_orders")
-    partitioned.write_by_year(orders, path, "order_date", tiebreak=["order_id"])
-    return partitioned.read_date_range(
-        spark, path, "order_date", dt.date.fromisoformat(start), dt.date.fromisoformat(end),
-        columns=list(orders.columns),
-    )
+    return partitioned.date_partitioned_scan(
+        orders, path, "order_date", start, end, tiebreak=["order_id"])
 
 
 DATE_PARTITIONED_ORDERS_SQL = """

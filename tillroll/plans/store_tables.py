@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import normalize
-from tillroll.sources.tables import create_table_as, job_root, read_table, run_concurrently
+from tillroll.sources.tables import (
+    create_table_as,
+    job_root,
+    load_table,
+    read_table,
+    run_concurrently,
+)
 
 DERIVED = {
     "store_customers": normalize.extract_customers,
@@ -27,8 +33,8 @@ def load_store_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     source = read_table(spark, source_dir, "store_lines")
     paths = {name: f"{root}/{name}" for name in ["store_raw", *DERIVED]}
 
-    def write_raw() -> None:
-        source.write.mode("overwrite").parquet(paths["store_raw"])
+    def write_raw() -> DataFrame:
+        return load_table(source, paths["store_raw"])
 
     def derive(name):
         return lambda: create_table_as(DERIVED[name](source), paths[name])

@@ -54,9 +54,10 @@ def read_date_range(
 
 
 def date_partitioned_scan(
-    df: DataFrame, path: str, date_col: str, start: dt.date | str, end: dt.date | str
+    df: DataFrame, path: str, date_col: str, start: dt.date | str, end: dt.date | str,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Lay ``df`` out by year of ``date_col`` at ``path`` and read ``start..end`` back."""
-    write_by_year(df, path, date_col)
+    write_by_year(df, path, date_col, tiebreak)
     as_date = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end)]
     return read_date_range(df.sparkSession, path, date_col, *as_date, columns=list(df.columns))
