@@ -81,16 +81,21 @@ def line_total(df: DataFrame, price: str = "final_price", quantity: str = "quant
     return df.withColumn(name, F.col(price) * F.col(quantity))
 
 
-def repair_listings(df: DataFrame, rating: str = "rating", keep: Sequence[str] = ("scraped_at",)
-                    ) -> DataFrame:
-    """The first three clean-up steps: fill gaps, repair ratings, drop repeated rows.
+def fill_and_rate(df: DataFrame, rating: str = "rating", keep: Sequence[str] = ("scraped_at",)
+                  ) -> DataFrame:
+    """The first two clean-up steps: fill gaps and repair ratings.
 
     Every NULL outside ``keep`` becomes the text marker (numeric columns turn
-    into text), the rating becomes a double with 0 for anything unreadable,
-    and rows then equal in every column are kept once.
+    into text), and the rating becomes a double with 0 for anything unreadable.
     """
     filled = fill_missing(df, columns=[c for c in df.columns if c not in keep], keep=keep)
-    return drop_duplicate_rows(coerce_numeric(filled, rating, 0.0))
+    return coerce_numeric(filled, rating, 0.0)
+
+
+def repair_listings(df: DataFrame, rating: str = "rating", keep: Sequence[str] = ("scraped_at",)
+                    ) -> DataFrame:
+    """The first three clean-up steps: fill gaps, repair ratings, drop repeated rows."""
+    return drop_duplicate_rows(fill_and_rate(df, rating, keep))
 
 
 def clean_listings(df: DataFrame, price: str = "final_price") -> DataFrame:

@@ -39,9 +39,7 @@ def seller_quality(raw: DataFrame) -> DataFrame:
     its rows after de-duplication.  Both counts are aggregates per seller, and
     a seller with most of the rows collapses map-side in each.
     """
-    repaired = clean.coerce_numeric(
-        clean.fill_missing(raw, columns=[c for c in raw.columns if c != "scraped_at"],
-                           keep=("scraped_at",)), "rating", 0.0)
+    repaired = clean.fill_and_rate(raw)
     before = repaired.groupBy("seller").agg(F.count(F.lit(1)).alias("_before"))
     cleaned = clean.parse_price(clean.drop_duplicate_rows(repaired), "final_price")
     after = cleaned.groupBy("seller").agg(

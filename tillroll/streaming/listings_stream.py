@@ -19,10 +19,8 @@ from tillroll.streaming.sources import read_table_stream, row_key
 
 def clean_listings_stream(raw: DataFrame) -> DataFrame:
     """Streaming version of :func:`tillroll.operators.clean.clean_listings`."""
-    keep = ("scraped_at",)
-    filled = clean.fill_missing(raw, columns=[c for c in raw.columns if c not in keep], keep=keep)
-    rated = clean.coerce_numeric(filled, "rating", 0.0)
-    unique = (rated.withColumn("_row", row_key(rated)).dropDuplicates(["_row"]).drop("_row"))
+    rated = clean.fill_and_rate(raw)
+    unique = rated.withColumn("_row", row_key(rated)).dropDuplicates(["_row"]).drop("_row")
     priced = clean.parse_price(unique, "final_price")
     with_qty = clean.add_quantity(priced, key=clean.listing_key(priced))
     return clean.line_total(with_qty)
