@@ -285,5 +285,8 @@ def test_create_and_load_tables(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "a"), (1, "a")], "id bigint, name string")
     counted = tables.load_table(rows, os.path.join(scratch_dir, "copy"))
     assert counted.first()["row_count"] == 2
-    kept = tables.create_table_as(spark.range(5).toDF("id"), path)
-    assert [r["id"] for r in kept.collect()] == [3]
+    once = os.path.join(scratch_dir, "once")
+    tables.create_table_as(spark.range(2).toDF("id"), once)
+    kept = tables.create_table_as(spark.range(5).toDF("id"), once)
+    assert sorted(r["id"] for r in kept.collect()) == [0, 1]
+    assert [r["id"] for r in tables.read_current(spark, path).collect()] == [3]

@@ -31,4 +31,8 @@ def test_clean_export_round_trips_through_csv(spark, small_dir, odd_dir, scratch
     out = os.path.join(scratch_dir, "export")
     saved = lj.clean_listings_export(spark, source, out_dir=out)
     assert_matches_sql(saved, source, lj.CLEAN_LISTINGS_EXPORT_SQL)
-    assert any(name.endswith(".csv") for name in os.listdir(out))
+    written = [f for _, _, files in os.walk(out) for f in files if f.endswith(".csv")]
+    assert written
+    # A second export is a new folder next to the first; nothing is replaced.
+    lj.clean_listings_export(spark, source, out_dir=out)
+    assert len([d for d in os.listdir(out) if d.startswith("v=")]) == 2

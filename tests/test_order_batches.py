@@ -281,3 +281,22 @@ def test_contested_rejections_name_what_blocked_them(spark):
         {1: True, 2: False, 3: False}
     got = {(r["batch_id"], r["rule"], r["column_name"]) for r in violations.collect()}
     assert got == {(2, "stock", "stock_qty"), (3, "primary_key", "order_id")}
+
+
+def test_unfinished_attempt_is_ignored(spark, odd_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "batches")
+    orders = read_table(spark, odd_dir, "shop_orders")
+    # Made-up leftovers of an attempt that stopped before writing its ledger part.
+    orders.limit(3).select(*changes.ORDER_COLUMNS).write.parquet(
+        os.path.join(out, "added_orders", "run=1", "attempt=aunfinished"))
+    t = {n: _rows(read_table(spark, odd_dir, n)) for n in (
+        "shop_orders", "shop_order_items", "shop_products", "shop_customers",
+        "new_orders", "new_order_items")}
+    expected, _ = replay(t["shop_orders"], t["shop_order_items"], t["shop_products"],
+                         t["shop_customers"], t["new_orders"], t["new_order_items"])
+    got = {r["batch_id"]: (r["accepted"], r["orders_added"], r["items_added"], r["units_removed"])
+           for r in order_batches.apply_order_batches(spark, odd_dir, out_dir=out).collect()}
+    assert got == expected
+    added = sum(v[1] for v in expected.values())
+    final = order_batches.current_tables(spark, odd_dir, out_dir=out)["shop_orders"]
+    assert final.count() == len(t["shop_orders"]) + added

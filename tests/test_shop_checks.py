@@ -11,6 +11,7 @@ from tests.conftest import assert_matches_sql
 from tillroll.operators import constraints
 from tillroll.plans import shop_checks, store_tables
 from tillroll.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
+from tillroll.sources.tables import latest_version
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -53,6 +54,10 @@ def test_adjust_stock_matches_sql(spark, small_dir, odd_dir, scratch_dir, which)
     out = os.path.join(scratch_dir, "products")
     assert_matches_sql(shop_checks.adjust_stock(spark, source, out_dir=out), source,
                        shop_checks.ADJUST_STOCK_SQL)
+    # Running again writes a newer version; the first stays as it was.
+    first = latest_version(spark, out)
+    shop_checks.adjust_stock(spark, source, out_dir=out)
+    assert latest_version(spark, out) > first and os.path.isdir(first)
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -61,11 +66,12 @@ def test_date_partitioned_orders(spark, small_dir, odd_dir, scratch_dir, which):
     out = os.path.join(scratch_dir, "orders")
     got = shop_checks.date_partitioned_orders(spark, source, out_dir=out)
     assert_matches_sql(got, source, shop_checks.DATE_PARTITIONED_ORDERS_SQL)
-    assert sorted(p for p in os.listdir(out) if p.startswith("_year="))
+    version = latest_version(spark, out)
+    assert sorted(p for p in os.listdir(version) if p.startswith("_year="))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "_year" in plan
     assert "PushedFilters" in plan and "order_date" in plan
-    stored = spark.read.parquet(out)
+    stored = spark.read.parquet(version)
     assert stored.count() == spark.read.parquet(os.path.join(source, "shop_orders.parquet")).count()
 
 

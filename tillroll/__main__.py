@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("source_dir", nargs="?", help="folder holding the Parquet tables")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
 
         write_csv(result, args.out)
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

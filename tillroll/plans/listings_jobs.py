@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import clean, filters, listing_reports, profiling
 from tillroll.sources.csv import read_written_csv, write_csv
 from tillroll.sources.schemas import CLEAN_LISTINGS, LISTINGS
-from tillroll.sources.tables import job_root, read_table, run_concurrently
+from tillroll.sources.tables import job_root, new_version, read_table, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -157,12 +157,13 @@ def clean_listings_export(spark: SparkSession, source_dir: str, out_dir: str | N
                           ) -> DataFrame:
     """Clean the export end to end and save it as a CSV folder; return the saved rows.
 
-    The repeated rows are counted (and logged) before they are removed.  The
-    result is read back from the written folder, so it shows exactly what the
-    file holds.
+    The repeated rows are counted (and logged) before they are removed.  Each
+    run writes a new CSV folder under ``out_dir``; the result is read back
+    from it, so it shows exactly what the files hold.
     """
     raw = _raw(spark, source_dir)
-    path = out_dir or f"{job_root(spark, 'clean_listings_export', source_dir)}/csv"
+    # Each export is a new folder under the output folder; nothing is replaced.
+    path = new_version(out_dir or f"{job_root(spark, 'clean_listings_export', source_dir)}/csv")
     # Counting the repeats and writing the cleaned rows are independent jobs over the
     # same input; they run side by side.
     repeated, _ = run_concurrently([

@@ -5,20 +5,24 @@
 state left by the accepted batches before it, and keeps a ledger so that a
 restart resumes after the last committed run and never applies a batch twice.
 
-Storage layout of ``apply_order_batches`` under its output folder::
-
-    added_orders/run=N/   orders added by run N
-    added_items/run=N/    items added by run N
-    products/run=N/       products table after run N
-    violations/run=N/     rule breaks that rejected batches in run N
-    ledger/run=N/         one row per batch judged in run N (written last)
-
-A run counts only once its ledger part exists; a run that stopped half way
-is redone under the same number and overwrites its partial folders.
+Storage layout of ``apply_order_batches`` under its output folder, where ``N``
+numbers the run and ``A`` names one attempt at it::
+
+    added_orders/run=N/attempt=A/   orders added by the run
+    added_items/run=N/attempt=A/    items added by the run
+    products/run=N/attempt=A/       products table after the run
+    violations/run=N/attempt=A/     why batches of the run were rejected
+    ledger/run=N/attempt=A/         one row per batch judged (written last)
+
+An attempt counts only once its ledger part exists.  An attempt that stopped
+half way leaves folders nobody reads; the run is redone as a new attempt, so
+nothing written is ever replaced or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,7 @@ from tillroll.operators import changes
 from tillroll.sources.tables import (
     ensure_checkpoint_dir,
     job_root,
+    new_version,
     path_exists,
     read_table,
     run_concurrently,
@@ -58,27 +63,39 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
     changed, outcome, violations = changes.place_orders(tables, b_orders, b_items)
     outcome = outcome.checkpoint(eager=True)
     if violations.isEmpty():
+        # Each accepted placement writes new versions of the three tables.
         run_concurrently([
-            (lambda name=name: changed[name].write.mode("overwrite").parquet(f"{root}/{name}"))
+            (lambda name=name: changed[name].write.parquet(new_version(f"{root}/{name}")))
             for name in ("shop_orders", "shop_order_items", "shop_products")
         ])
     else:
-        violations.write.mode("overwrite").parquet(f"{root}/violations")
+        violations.write.parquet(new_version(f"{root}/violations"))
     return outcome.select(*OUTCOME_COLUMNS)
 
 
-def _committed_runs(spark: SparkSession, root: str) -> list[int]:
+def _committed_runs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(run, attempt) of every committed run, in run order; one attempt per run."""
     ledger = f"{root}/ledger"
     if not path_exists(spark, ledger):
         return []
-    return sorted(r["run"] for r in spark.read.parquet(ledger).select("run").distinct().collect())
+    pairs = spark.read.parquet(ledger).select("run", "attempt").distinct().collect()
+    return sorted((int(r["run"]), str(r["attempt"])) for r in pairs)
+
 
+def _committed(df: DataFrame, runs: list[tuple[int, str]]) -> DataFrame:
+    keys = [f"{run}/{attempt}" for run, attempt in runs]
+    return df.where(F.concat_ws("/", F.col("run").cast("string"), F.col("attempt")).isin(keys))
 
-def _added(spark: SparkSession, path: str, runs: list[int], like: DataFrame) -> DataFrame:
+
+def _added(spark: SparkSession, path: str, runs: list[tuple[int, str]], like: DataFrame
+           ) -> DataFrame:
     if not runs:
         return like.limit(0)
-    return (spark.read.parquet(path).where(F.col("run").isin(runs))
-            .select(*like.columns))
+    return _committed(spark.read.parquet(path), runs).select(*like.columns)
+
+
+def _part(root: str, name: str, run: int, attempt: str) -> str:
+    return f"{root}/{name}/run={run}/attempt={attempt}"
 
 
 def apply_order_batches(spark: SparkSession, source_dir: str, out_dir: str | None = None
@@ -102,16 +119,18 @@ def apply_order_batches(spark: SparkSession, source_dir: str, out_dir: str | Non
     items = items.unionByName(_added(spark, f"{root}/added_items", runs, items))
     products = base["shop_products"]
     if runs:
-        products = spark.read.parquet(f"{root}/products/run={runs[-1]}").select(
+        products = spark.read.parquet(_part(root, "products", *runs[-1])).select(
             *products.columns)
-        last = spark.read.parquet(f"{root}/ledger").agg(F.max("batch_id")).scalar()
+        last = _committed(spark.read.parquet(f"{root}/ledger"), runs).agg(
+            F.max("batch_id")).scalar()
         new_orders = new_orders.where(F.col("batch_id") > last)
         new_items = new_items.where(F.col("batch_id") > last)
 
     if changes.batch_ids(new_orders, new_items).isEmpty():
         return _ledger(spark, root, runs)
 
-    run = (runs[-1] + 1) if runs else 1
+    run = (runs[-1][0] + 1) if runs else 1
+    attempt = f"a{uuid.uuid4().hex[:12]}"
     outcomes, violations = changes.judge_batches(
         orders, items, products, base["shop_customers"], new_orders, new_items)
     outcomes = outcomes.checkpoint(eager=True)
@@ -126,20 +145,20 @@ def apply_order_batches(spark: SparkSession, source_dir: str, out_dir: str | Non
     parts = [(add_orders, "added_orders"), (add_items, "added_items"),
              (new_products, "products"), (violations, "violations")]
     run_concurrently([
-        (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{root}/{name}/run={run}"))
+        (lambda df=df, name=name: df.write.parquet(_part(root, name, run, attempt)))
         for df, name in parts
     ])
-    # The ledger part is the commit marker of the run, so it is written last.
-    outcomes.write.mode("overwrite").parquet(f"{root}/ledger/run={run}")
-    return _ledger(spark, root, [*runs, run])
+    # The ledger part is the commit marker of the attempt, so it is written last.
+    outcomes.write.parquet(_part(root, "ledger", run, attempt))
+    return _ledger(spark, root, [*runs, (run, attempt)])
 
 
-def _ledger(spark: SparkSession, root: str, runs: list[int]) -> DataFrame:
+def _ledger(spark: SparkSession, root: str, runs: list[tuple[int, str]]) -> DataFrame:
     if not runs:
         empty = "batch_id bigint, accepted boolean, orders_added bigint, items_added bigint, " \
                 "units_removed bigint"
         return spark.createDataFrame([], empty)
-    return (spark.read.parquet(f"{root}/ledger").where(F.col("run").isin(runs))
+    return (_committed(spark.read.parquet(f"{root}/ledger"), runs)
             .select(*OUTCOME_COLUMNS).orderBy("batch_id"))
 
 
@@ -153,7 +172,7 @@ def current_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
     items = base["shop_order_items"].select(*changes.ITEM_COLUMNS)
     products = base["shop_products"]
     if runs:
-        products = spark.read.parquet(f"{root}/products/run={runs[-1]}").select(
+        products = spark.read.parquet(_part(root, "products", *runs[-1])).select(
             *products.columns)
     return {
         "shop_orders": orders.unionByName(_added(spark, f"{root}/added_orders", runs, orders)),

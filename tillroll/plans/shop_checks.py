@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import changes, constraints
 from tillroll.sources import partitioned
-from tillroll.sources.tables import job_root, read_table, run_sql
+from tillroll.sources.tables import job_root, new_version, read_table, run_sql
 
 SHOP_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items"]
 
@@ -106,11 +106,14 @@ SELECT table_name, rule, column_name, CAST(row_key AS BIGINT) AS row_key,
 
 
 def adjust_stock(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lower each product's stock by its incoming ordered quantity; write and return products."""
+    """Lower each product's stock by its incoming ordered quantity; write and return products.
+
+    The updated table is written as the newest version under the output folder.
+    """
     products = read_table(spark, source_dir, "shop_products")
     items = read_table(spark, source_dir, "new_order_items")
-    path = out_dir or f"{job_root(spark, 'adjust_stock', source_dir)}/shop_products"
-    changes.adjust_stock(products, items).write.mode("overwrite").parquet(path)
+    path = new_version(out_dir or f"{job_root(spark, 'adjust_stock', source_dir)}/shop_products")
+    changes.adjust_stock(products, items).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,6 +10,7 @@ from tillroll.sources.tables import (
     create_table_as,
     job_root,
     load_table,
+    read_current,
     read_table,
     run_concurrently,
 )
@@ -25,7 +26,8 @@ def load_store_tables(spark: SparkSession, source_dir: str, out_dir: str | None
                       ) -> DataFrame:
     """Write ``store_raw`` and the three derived tables; report each table's row count.
 
-    ``store_raw`` replaces any earlier copy.  A derived table that already
+    ``store_raw`` replaces any earlier copy: it is written as a new version of
+    its folder, and the newest complete version is the table.  A derived table that already
     exists is left as it is (``create_table_as``), so running the
     job twice gives the same tables.  Counts are read from the written tables.
     """
@@ -42,7 +44,9 @@ def load_store_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     # The four writes are independent: the derived tables come from the same input
     # the raw copy holds, so they run as concurrent jobs.
     run_concurrently([write_raw, *[derive(name) for name in DERIVED]])
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()
+              if name != "store_raw"}
+    tables = {"store_raw": read_current(spark, paths["store_raw"]), **tables}
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")

@@ -111,7 +111,7 @@ def read_csv_encoded(
     return read_csv(spark, path, multi_line=multi_line, encoding=encoding)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV folder with a header line and no index column.
 
     NULL is written as an empty field and empty text as ``""``; quotes are

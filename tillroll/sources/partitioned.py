@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import new_version
+
 YEAR_COLUMN = "_year"
 
 
@@ -25,8 +27,7 @@ def write_by_year(df: DataFrame, path: str, date_col: str,
         df.withColumn(YEAR_COLUMN, F.year(date_col))
         .repartitionByRange(YEAR_COLUMN, date_col, *tiebreak)
         .sortWithinPartitions(YEAR_COLUMN, date_col)
-        .write.mode("overwrite")
-        .partitionBy(YEAR_COLUMN)
+        .write.partitionBy(YEAR_COLUMN)
         .parquet(path)
     )
 
@@ -54,10 +55,11 @@ def read_date_range(
 
 
 def date_partitioned_scan(
-    df: DataFrame, path: str, date_col: str, start: dt.date | str, end: dt.date | str,
+    df: DataFrame, folder: str, date_col: str, start: dt.date | str, end: dt.date | str,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
-    """Lay ``df`` out by year of ``date_col`` at ``path`` and read ``start..end`` back."""
+    """Lay ``df`` out by year of ``date_col`` as a new version under ``folder``; read a range."""
+    path = new_version(folder)
     write_by_year(df, path, date_col, tiebreak)
     as_date = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end)]
     return read_date_range(df.sparkSession, path, date_col, *as_date, columns=list(df.columns))

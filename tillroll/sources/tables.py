@@ -9,6 +9,8 @@ unset, the session's warehouse folder is used.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +59,34 @@ def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
     return shared_root(spark, job, f"{input_key(source_dir)}-v{__version__}")
 
 
-def load_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path``, replacing any earlier copy; return its row count.
+def new_version(folder: str) -> str:
+    """A fresh subfolder of ``folder`` for one write; names sort by creation time.
+
+    Writes never replace or delete what a folder holds: each write goes to a
+    new version, and readers take the latest complete one
+    (:func:`latest_version`).  Old versions stay until the owner of the folder
+    removes them.
+    """
+    return f"{folder.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_current(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The latest complete version of a versioned table folder."""
+    current = latest_version(spark, folder)
+    if current is None:
+        raise FileNotFoundError(f"no complete version under {folder}")
+    return spark.read.format(fmt).load(current)
+
+
+def load_table(df: DataFrame, folder: str) -> DataFrame:
+    """Store ``df`` as the new current version of the table at ``folder``; return its row count.
 
     The count is read back from the written files, so it reports what the
     table holds rather than what the plan produced.
     """
-    df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    path = new_version(folder)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def create_table_as(df: DataFrame, path: str) -> DataFrame:
@@ -75,11 +96,12 @@ def create_table_as(df: DataFrame, path: str) -> DataFrame:
 
 
 def create_table(
-    spark: SparkSession, path: str, schema: StructType | str, rows: Iterable = ()
+    spark: SparkSession, folder: str, schema: StructType | str, rows: Iterable = ()
 ) -> DataFrame:
-    """Create (or recreate) a typed table at ``path`` seeded from literal rows."""
+    """Create a typed table seeded from literal rows as the new current version at ``folder``."""
     df = spark.createDataFrame(list(rows), schema)
-    df.write.mode("overwrite").parquet(path)
+    path = new_version(folder)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -125,7 +147,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str | None:
-    """The complete ``<prefix><n>`` subfolder of ``folder`` with the highest ``n``.
+    """The complete ``<prefix>...`` subfolder of ``folder`` whose name sorts last.
 
     A version counts once its ``_SUCCESS`` marker exists, so a write that
     stopped half way is never read.
@@ -140,13 +162,11 @@ def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(prefix)):
             continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if not fs.exists(marker):
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
-        n = int(name[len(prefix):])
-        if best is None or n > best:
-            best = n
-    return None if best is None else f"{folder.rstrip('/')}/{prefix}{best}"
+        if best is None or name > best:
+            best = name
+    return None if best is None else f"{folder.rstrip('/')}/{best}"
 
 
 def run_concurrently(actions: list) -> list:

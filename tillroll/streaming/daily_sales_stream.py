@@ -10,6 +10,8 @@ total is taken over the current day table when it is read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,9 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, out_dir: str | None
     tables = f"{root}/day_totals"
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch rewrites the same version, so the write is idempotent.
-        batch.write.mode("overwrite").parquet(f"{tables}/v={batch_id}")
+        # Versions sort by micro-batch; a replayed micro-batch writes an equal table
+        # under a new name, so nothing written before is ever replaced.
+        batch.write.parquet(f"{tables}/v={batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
     raw = read_table_stream(spark, source_dir, "store_lines", max_files_per_trigger)
     query = (
