@@ -137,13 +137,15 @@ def shipping_delay_by_mode(lines: DataFrame, late_after_days: int = 4) -> DataFr
 def product_performance(rows: DataFrame) -> DataFrame:
     """Per (category, product): sales, profit, units, orders, rows and rank in the category.
 
-    ``category_rank`` orders products of a category by sales, highest first.
-    It comes from the bucketed grouped rank, so a category holding most of the
-    products is still ranked across many tasks.
+    Sales and profit are rounded to cents, and ``category_rank`` orders the
+    products of a category by the rounded sales, highest first, so equal
+    totals tie whatever order the sums were added in.  The rank comes from
+    the bucketed grouped rank, so a category holding most of the products is
+    still ranked across many tasks.
     """
     per_product = rows.groupBy("category", "product_id").agg(
-        F.sum("sales").alias("total_sales"),
-        F.sum("profit").alias("total_profit"),
+        money(F.sum("sales")).alias("total_sales"),
+        money(F.sum("profit")).alias("total_profit"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),

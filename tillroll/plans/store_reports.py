@@ -450,13 +450,14 @@ FROM d WHERE days IS NOT NULL GROUP BY ship_mode
 
 
 def store_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales, profit, units and orders per product with its rank within its category."""
+    """Sales, profit (to cents), units and orders per product with its rank in its category."""
     return insights.product_performance(_rows(spark, source_dir))
 
 
 STORE_PRODUCT_PERFORMANCE_SQL = f"""
 WITH {_ROWS},
-p AS (SELECT category, product_id, sum(sales) AS total_sales, sum(profit) AS total_profit,
+p AS (SELECT category, product_id, round(sum(sales), 2) AS total_sales,
+             round(sum(profit), 2) AS total_profit,
              sum(quantity) AS units, count(DISTINCT order_id) AS orders, count(*) AS lines
       FROM r GROUP BY category, product_id)
 SELECT category, product_id, total_sales, total_profit, units, orders, lines,
