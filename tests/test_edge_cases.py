@@ -290,3 +290,13 @@ def test_create_and_load_tables(spark, scratch_dir):
     kept = tables.create_table_as(spark.range(5).toDF("id"), once)
     assert sorted(r["id"] for r in kept.collect()) == [0, 1]
     assert [r["id"] for r in tables.read_current(spark, path).collect()] == [3]
+
+
+def test_quantity_is_fixed_by_its_key(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, n int")
+    by_k = clean.add_quantity(df, key=["k"]).collect()
+    assert by_k[0]["quantity"] == by_k[1]["quantity"]
+    assert all(1 <= r["quantity"] <= 5 for r in by_k)
+    whole_row = clean.add_quantity(df.repartition(3)).collect()
+    again = clean.add_quantity(df.coalesce(1)).collect()
+    assert sorted(map(tuple, whole_row)) == sorted(map(tuple, again))

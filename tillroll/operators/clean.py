@@ -62,16 +62,21 @@ def listing_key(df: DataFrame) -> Column:
 
 def add_quantity(
     df: DataFrame,
-    key: Column | None = None,
+    key: Column | Sequence[str] | None = None,
     low: int = 1,
     high: int = 5,
     seed: int = 42,
     name: str = "quantity",
 ) -> DataFrame:
-    """Add an integer from ``low`` to ``high`` fixed by the row key and seed."""
-    if key is None:
+    """Add an integer from ``low`` to ``high`` fixed by the row key and seed.
+
+    ``key`` is a column expression or a list of key column names; without it
+    every column of the row is part of the key.
+    """
+    if key is None or not isinstance(key, Column):
+        names = list(key) if key is not None else df.columns
         key = F.concat_ws("\u0001", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\u0000"))
-                                      for c in df.columns])
+                                      for c in names])
     return df.withColumn(name, pseudo_random_int(key, low, high, seed))
 
 
@@ -98,14 +103,18 @@ def repair_listings(df: DataFrame, rating: str = "rating", keep: Sequence[str] =
     return drop_duplicate_rows(fill_and_rate(df, rating, keep))
 
 
-def clean_listings(df: DataFrame, price: str = "final_price") -> DataFrame:
+def clean_listings(df: DataFrame, price: str = "final_price",
+                   key_cols: Sequence[str] | None = None) -> DataFrame:
     """The whole listings clean-up, in order: fill, rating, dedupe, price, quantity, total.
 
     The order matters: deduplication follows the fills, so rows differing only
     by a missing or zero rating merge, and precedes price parsing, so rows
     differing only in price formatting both stay.  One shuffle (the dedupe).
+    The quantity is keyed by ``key_cols`` when given, else by listing code and
+    scrape time.
     """
     repaired = repair_listings(df)
     priced = parse_price(repaired, price)
-    with_qty = add_quantity(priced, key=listing_key(priced))
+    key = list(key_cols) if key_cols else listing_key(priced)
+    with_qty = add_quantity(priced, key=key)
     return line_total(with_qty, price=price)
