@@ -104,7 +104,9 @@ def apply_order_batches(spark: SparkSession, source_dir: str, out_dir: str | Non
 
     Batches already in the ledger are never judged again; batches with a
     higher ``batch_id`` than the last applied one are judged against the
-    shop tables plus everything committed so far.
+    shop tables plus everything committed so far, late-arriving rows of those
+    batches included.  Rows that arrive for a batch after it was applied are
+    not applied, since a batch is never applied twice.
     """
     ensure_checkpoint_dir(spark)
     root = out_dir or job_root(spark, "apply_order_batches", source_dir)
