@@ -149,8 +149,9 @@ def test_place_orders_rejects_and_leaves_tables(spark, small_dir, scratch_dir):
                          t["shop_customers"], t["new_orders"], t["new_order_items"], [first])
     assert (row["accepted"], row["orders_added"], row["items_added"], row["units_removed"]) == \
         expected[first]
-    written = os.path.exists(os.path.join(out, "shop_orders"))
+    written = os.path.exists(os.path.join(out, "added_orders"))
     assert written == row["accepted"]
+    assert os.path.exists(os.path.join(out, "violations")) != row["accepted"]
 
 
 def test_adjust_stock_keeps_nulls_and_unknown_products(spark):
@@ -300,3 +301,33 @@ def test_unfinished_attempt_is_ignored(spark, odd_dir, scratch_dir):
     added = sum(v[1] for v in expected.values())
     final = order_batches.current_tables(spark, odd_dir, out_dir=out)["shop_orders"]
     assert final.count() == len(t["shop_orders"]) + added
+
+
+def test_accepted_placement_writes_the_batch_rows(spark, scratch_dir):
+    d = dt.date(2025, 1, 2)
+    ts = dt.datetime(2025, 1, 2, 10, 0)
+    src = os.path.join(scratch_dir, "shop")
+    # A made-up shop with one customer and one product, and one valid batch.
+    _frame(spark, [(1, "A", "B", "a@x", "C", "S", d, None)], SHOP_CUSTOMERS) \
+        .write.parquet(os.path.join(src, "shop_customers.parquet"))
+    _frame(spark, [(1, "P1", "cat", "br", 10.0, 5)], SHOP_PRODUCTS) \
+        .write.parquet(os.path.join(src, "shop_products.parquet"))
+    _frame(spark, [(100, 1, d, "Delivered", 10.0)], SHOP_ORDERS) \
+        .write.parquet(os.path.join(src, "shop_orders.parquet"))
+    _frame(spark, [(1000, 100, 1, 1, 10.0, 0.0)], SHOP_ORDER_ITEMS) \
+        .write.parquet(os.path.join(src, "shop_order_items.parquet"))
+    _frame(spark, [(201, 7, 1, d, 30.0, ts)], NEW_ORDERS) \
+        .write.parquet(os.path.join(src, "new_orders.parquet"))
+    _frame(spark, [(2001, 7, 201, 1, 2, 10.0, ts)], NEW_ORDER_ITEMS) \
+        .write.parquet(os.path.join(src, "new_order_items.parquet"))
+    out = os.path.join(scratch_dir, "placed")
+    row = order_batches.place_orders(spark, src, out_dir=out).first()
+    assert (row["batch_id"], row["accepted"], row["orders_added"], row["items_added"],
+            row["units_removed"]) == (7, True, 1, 1, 2)
+    from tillroll.sources.tables import read_current
+    orders = read_current(spark, os.path.join(out, "added_orders")).collect()
+    assert [(r["order_id"], r["status"]) for r in orders] == [(201, "Pending")]
+    items = read_current(spark, os.path.join(out, "added_items")).collect()
+    assert [(r["item_id"], r["discount_pct"]) for r in items] == [(2001, 0.0)]
+    stock = read_current(spark, os.path.join(out, "shop_products")).first()["stock_qty"]
+    assert stock == 3

@@ -48,9 +48,10 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Place one batch (default: the smallest ``batch_id``); report the outcome.
 
-    New tables are written only when the batch is accepted; the violations
-    that rejected it are written otherwise.  Deciding takes one distributed
-    ``isEmpty`` on the violations.
+    When the batch is accepted its orders and items (with the default status
+    and discount) and the products table with lowered stock are written as new
+    versions; otherwise the violations that rejected it are written.  Deciding
+    takes one distributed ``isEmpty`` on the violations.
     """
     ensure_checkpoint_dir(spark)
     root = out_dir or job_root(spark, "place_orders", source_dir)
@@ -63,10 +64,21 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
     changed, outcome, violations = changes.place_orders(tables, b_orders, b_items)
     outcome = outcome.checkpoint(eager=True)
     if violations.isEmpty():
-        # Each accepted placement writes new versions of the three tables.
+        # The order and item tables grow by the batch's rows only, so those rows are
+        # written (not a copy of the whole tables); products get a new version with
+        # the lowered stock.  The shop after the placement is the source tables plus
+        # the added rows, with the new products table.
+        added_orders = changes.apply_defaults(
+            b_orders, changes.ORDER_DEFAULTS, tables["shop_orders"].schema
+        ).select(*changes.ORDER_COLUMNS)
+        added_items = changes.apply_defaults(
+            b_items, changes.ITEM_DEFAULTS, tables["shop_order_items"].schema
+        ).select(*changes.ITEM_COLUMNS)
+        outputs = [(added_orders, "added_orders"), (added_items, "added_items"),
+                   (changed["shop_products"], "shop_products")]
         run_concurrently([
-            (lambda name=name: changed[name].write.parquet(new_version(f"{root}/{name}")))
-            for name in ("shop_orders", "shop_order_items", "shop_products")
+            (lambda df=df, name=name: df.write.parquet(new_version(f"{root}/{name}")))
+            for df, name in outputs
         ])
     else:
         violations.write.parquet(new_version(f"{root}/violations"))
