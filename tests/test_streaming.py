@@ -65,3 +65,23 @@ def test_listings_stream_drops_repeats_across_batches(spark, odd_dir, scratch_di
         .write.mode("append").parquet(folder)
     got = listings_stream.stream_clean_listings(spark, src, out_dir=out)
     assert_matches_sql(got, odd_dir, listings_jobs.CLEAN_LISTINGS_EXPORT_SQL)
+
+
+def test_continuous_daily_sales_picks_up_new_files(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(os.path.join(odd_dir, "store_lines.parquet"))
+    src = os.path.join(scratch_dir, "src")
+    folder = os.path.join(src, "store_lines.parquet")
+    half = F.pmod(F.xxhash64("row_id", "sales"), F.lit(2))
+    lines.where(half == 0).coalesce(1).write.parquet(folder)
+    out = os.path.join(scratch_dir, "out")
+    query = daily_sales_stream.start_daily_sales_stream(spark, src, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        lines.where(half == 1).coalesce(1).write.mode("append").parquet(folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = daily_sales_stream.current_daily_sales(spark, out)
+    assert_matches_sql(got, odd_dir, store_reports.CUMULATIVE_DAILY_SALES_SQL)

@@ -28,13 +28,15 @@ MODULES = [store_reports, store_tables, shop_reports, shop_checks, order_batches
 
 
 def available_jobs() -> dict:
-    """Every public function taking ``(spark, source_dir)`` in the job modules."""
+    """Every public function taking ``(spark, source_dir)`` and returning a DataFrame."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
+            sig = inspect.signature(fn)
+            if (list(sig.parameters)[:2] == ["spark", "source_dir"]
+                    and str(sig.return_annotation) == "DataFrame"):
                 jobs[name] = fn
     return jobs
 

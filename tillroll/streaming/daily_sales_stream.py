@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tillroll.functions import parse_mdy
@@ -38,9 +39,14 @@ def day_totals_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_sales(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Update the day-totals table from everything available; return days with running totals."""
+def start_daily_sales_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None,
+                             processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping the day-totals table current; returns the running query.
+
+    With ``processing_time`` the query keeps running; without it, it
+    processes everything available and stops.
+    """
     root = out_dir or job_root(spark, "stream_daily_sales", source_dir)
     tables = f"{root}/day_totals"
 
@@ -50,17 +56,29 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, out_dir: str | None
         batch.write.parquet(f"{tables}/v={batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
     raw = read_table_stream(spark, source_dir, "store_lines", max_files_per_trigger)
-    query = (
+    writer = (
         day_totals_stream(raw)
         .writeStream.outputMode("complete")
         .foreachBatch(write_version)
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    current = latest_version(spark, tables)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def current_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The newest day-totals table under ``root`` with running totals."""
+    current = latest_version(spark, f"{root}/day_totals")
     if current is None:
         return spark.createDataFrame([], "order_day date, daily_sales double, "
                                          "cumulative_sales double")
     return windows.cumulative_daily_sales_from(spark.read.parquet(current))
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Update the day-totals table from everything available; return days with running totals."""
+    root = out_dir or job_root(spark, "stream_daily_sales", source_dir)
+    start_daily_sales_stream(spark, source_dir, root, max_files_per_trigger).awaitTermination()
+    return current_daily_sales(spark, root)

@@ -9,6 +9,7 @@ give each cleaned row exactly once in the CSV folder, across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import clean
 from tillroll.sources.csv import CSV_WRITE_OPTIONS, read_written_csv
@@ -26,23 +27,36 @@ def clean_listings_stream(raw: DataFrame) -> DataFrame:
     return clean.line_total(with_qty)
 
 
-def stream_clean_listings(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming clean-up over everything available, then return the CSV rows.
+def start_clean_listings_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                processing_time: str | None = None) -> StreamingQuery:
+    """Start the streaming clean-up; returns the running query.
 
-    Re-running resumes from the checkpoint: rows already written are neither
-    rewritten nor repeated.
+    With ``processing_time`` (for example ``"1 minute"``) the query keeps
+    running and picks up new files as they land; without it, it processes
+    everything available and stops.
     """
     root = out_dir or job_root(spark, "stream_clean_listings", source_dir)
     raw = read_table_stream(spark, source_dir, "listings", max_files_per_trigger)
-    query = (
+    writer = (
         clean_listings_stream(raw)
         .writeStream.format("csv")
         .options(**CSV_WRITE_OPTIONS)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{root}/csv")
     )
-    query.awaitTermination()
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start(f"{root}/csv")
+
+
+def stream_clean_listings(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming clean-up over everything available, then return the CSV rows.
+
+    Re-running resumes from the checkpoint: rows already written are neither
+    rewritten nor repeated.
+    """
+    root = out_dir or job_root(spark, "stream_clean_listings", source_dir)
+    start_clean_listings_stream(spark, source_dir, root, max_files_per_trigger).awaitTermination()
     return read_written_csv(spark, f"{root}/csv", CLEAN_LISTINGS)
