@@ -300,3 +300,33 @@ def test_quantity_is_fixed_by_its_key(spark):
     whole_row = clean.add_quantity(df.repartition(3)).collect()
     again = clean.add_quantity(df.coalesce(1)).collect()
     assert sorted(map(tuple, whole_row)) == sorted(map(tuple, again))
+
+
+def test_fan_out_switch_on_every_joined_report(spark):
+    lines = _lines(spark, [(1, "O1", "C1", 10.0, 1.0), (2, "O2", "C1", 20.0, 2.0),
+                           (3, "O3", "C2", 5.0, 0.5)])
+    cols = ", ".join(f"{c} string" for c in normalize.CUSTOMER_COLUMNS)
+    # Made-up customers: C1 recorded at two cities of one region, C2 at one.
+    customers = spark.createDataFrame(
+        [("C1", "Ann", "Home", "X", "S", "East"), ("C1", "Ann", "Home", "Y", "S", "East"),
+         ("C2", "Bo", "Corp", "Z", "T", "West")], cols)
+    best = subqueries.best_line_per_customer(lines, customers, k=10).collect()
+    assert sorted((r["customer_id"], r["max_order_sales"]) for r in best) == [
+        ("C1", 20.0), ("C1", 20.0), ("C2", 5.0)]
+    best_once = subqueries.best_line_per_customer(lines, customers, k=10, fan_out=False).collect()
+    assert sorted((r["customer_id"], r["max_order_sales"]) for r in best_once) == [
+        ("C1", 20.0), ("C2", 5.0)]
+    ranked = windows.customer_ranking(lines, customers).collect()
+    assert sorted((r["customer_name"], r["rank"]) for r in ranked) == [
+        ("Ann", 1), ("Ann", 1), ("Bo", 3)]
+    ranked_once = windows.customer_ranking(lines, customers, fan_out=False).collect()
+    assert sorted((r["customer_name"], r["rank"]) for r in ranked_once) == [("Ann", 1), ("Bo", 2)]
+    low = windows.bottom_customers(lines, customers, k=5).collect()
+    assert [(r["customer_name"], r["total_sales"], r["low_rank"]) for r in low] == [
+        ("Bo", 5.0, 1), ("Ann", 60.0, 2)]
+    low_once = windows.bottom_customers(lines, customers, k=5, fan_out=False).collect()
+    assert [(r["customer_name"], r["total_sales"]) for r in low_once] == [
+        ("Bo", 5.0), ("Ann", 30.0)]
+    summary_once = aggregates.customer_summary(lines, customers, fan_out=False).collect()
+    assert {(r["customer_id"], r["total_sales"]) for r in summary_once} == {
+        ("C1", 30.0), ("C2", 5.0)}
