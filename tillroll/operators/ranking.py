@@ -207,16 +207,20 @@ def running_sum(
     column at ``cuts`` (see :func:`order_cuts`): sums inside a (group, bucket)
     cell come from a window over that cell, and sums of earlier cells from a
     prefix over at most one row per bucket of the group.  A group holding many
-    rows is thus spread over all buckets instead of one task.
+    rows is thus spread over all buckets instead of one task.  Without cuts the
+    input is taken to be small (the caller sizes the buckets from its row
+    count) and a plain window per group is used.
     """
     keys = list(partition_by)
-    if cuts:
-        splits = [float("-inf"), *sorted(cuts), float("inf")]
-        bucketed = Bucketizer(
-            splits=splits, inputCol="_od", outputCol="_rb", handleInvalid="keep"
-        ).transform(df.withColumn("_od", F.col(order_col).cast("double"))).drop("_od")
-    else:
-        bucketed = df.withColumn("_rb", F.lit(0.0))
+    if not cuts:
+        # One bucket: the caller bounded the input, so a window per group suffices.
+        earlier_rows = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(earlier_rows), F.lit(0)))
+    splits = [float("-inf"), *sorted(cuts), float("inf")]
+    bucketed = Bucketizer(
+        splits=splits, inputCol="_od", outputCol="_rb", handleInvalid="keep"
+    ).transform(df.withColumn("_od", F.col(order_col).cast("double"))).drop("_od")
     cell = Window.partitionBy(*keys, "_rb").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     within = bucketed.withColumn("_within", F.coalesce(F.sum(value_col).over(cell), F.lit(0)))
