@@ -7,7 +7,11 @@ helpers here avoid that:
   ranks are computed over those ``k`` rows only; every row that outranks a
   kept row is itself kept, so the ranks are exact;
 * without a limit, :func:`global_rank` ranks distinct values through a value
-  histogram split into range buckets, then joins the ranks back.
+  histogram split into range buckets, then joins the ranks back; with
+  ``partition_by`` it ranks within groups the same way, so a large group is
+  spread over all buckets;
+* :func:`running_sum` sums earlier rows of each group through buckets of the
+  order column, for the same reason.
 """
 
 from __future__ import annotations
