@@ -7,9 +7,9 @@ import os
 
 import pytest
 
-from tillroll.plans import listings_jobs, shop_checks, shop_reports, store_reports
+from tillroll.plans import listings_jobs, order_batches, shop_checks, shop_reports, store_reports
 
-READ_ONLY_MODULES = [store_reports, shop_reports, listings_jobs]
+READ_ONLY_MODULES = [store_reports, shop_reports, listings_jobs, shop_checks, order_batches]
 # Row-at-a-time Python and pairing every row with every row have no place in these plans.
 FORBIDDEN_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                    "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
