@@ -5,13 +5,44 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, packing, token_archive
+from tillroll.llm import (
+    byte_bpe,
+    language_id,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_passages,
+    token_archive,
+)
 from tillroll.sources.tables import new_version, read_table, shared_root
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
 
+def predict_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language; a fifth of the documents is never learned from."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language_id.train(documents.where(~held_out))
+    return language_id.predict(documents, model, ["doc_id", held_out.alias("held_out")])
+
+
+def grades(labels: DataFrame) -> DataFrame:
+    """Grade labelled documents: 0 for toxic ones, 1 for other poor ones, 2 for good ones."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(
+        F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def rate_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate every document by a model of the labelled ones."""
+    documents = read_table(spark, source_dir, "documents")
+    model = quality.train(documents, grades(read_table(spark, source_dir, "labels")))
+    return quality.rate(documents, model, ["doc_id"])
+
+
 def archive_tokens(
     spark: SparkSession, source_dir: str, tokenizer_dir: str = TOKENIZER_DIR
 ) -> DataFrame:
@@ -37,3 +68,13 @@ def encode_bytes(
     """Encode all documents with a byte-level vocabulary and decode them again."""
     return byte_bpe.encode_and_decode(
         read_table(spark, source_dir, "documents"), f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents whose texts are near copies of one another."""
+    return near_duplicates.group_near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages of twenty words or more that occurred before from all documents."""
+    return repeated_passages.remove_repeats(read_table(spark, source_dir, "documents"))

@@ -5,7 +5,8 @@ helpers cut that buffer into slices of whole texts with bounded size and find
 and hash all words of a slice with a few array operations, so no Python code
 runs per word.
 
-A word is a run of bytes other than the six ASCII white-space characters.
+A word is a run of bytes other than the six ASCII white-space characters, or, for
+models, a run of letters and digits, with every byte beyond ASCII taken as one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ class Words(NamedTuple):
     """Where each word starts in ``raw``."""
     ends: np.ndarray
     """Where each word ends in ``raw``."""
+    offsets: np.ndarray
+    """Bytes of text ``i`` of the slice are ``offsets[i]`` to ``offsets[i + 1]``."""
     bounds: np.ndarray
     """Words of text ``i`` of the slice are ``bounds[i]`` to ``bounds[i + 1]``."""
 
@@ -56,20 +59,25 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, where.astype(np.int64)
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Words]:
+def slices(
+    column: pa.Array, size: int = SLICE_BYTES, alphanumeric: bool = False
+) -> Iterator[Words]:
     """Find the words of a string column, a bounded slice of whole texts at a time."""
     raw, where = column_bytes(column)
     first = 0
     while first < len(column):
         last = int(np.searchsorted(where, where[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield find_words(raw[where[first]:where[last]], where[first:last + 1] - where[first], first)
+        yield find_words(raw[where[first]:where[last]], where[first:last + 1] - where[first],
+                         first, alphanumeric)
         first = last
 
 
-def find_words(raw: np.ndarray, offsets: np.ndarray, first: int = 0) -> Words:
+def find_words(
+    raw: np.ndarray, offsets: np.ndarray, first: int = 0, alphanumeric: bool = False
+) -> Words:
     """Find the words of texts that lie one after the other in ``raw``."""
-    inside = _word_bytes()[raw]
+    inside = _word_bytes(alphanumeric)[raw]
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
@@ -82,7 +90,7 @@ def find_words(raw: np.ndarray, offsets: np.ndarray, first: int = 0) -> Words:
     after[:-1] = inside[1:]
     after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(first, raw, starts, ends, np.searchsorted(starts, offsets))
+    return Words(first, raw, starts, ends, offsets, np.searchsorted(starts, offsets))
 
 
 def word_hashes(words: Words, seed: int = 0, fold_case: bool = False) -> np.ndarray:
@@ -119,11 +127,11 @@ def _room(count: int) -> int:
     return 1 << max(16, int(count).bit_length())
 
 
-@lru_cache(maxsize=1)
-def _word_bytes() -> np.ndarray:
-    table = np.ones(256, bool)
-    table[list(_SPACES)] = False
-    return table
+@lru_cache(maxsize=2)
+def _word_bytes(alphanumeric: bool) -> np.ndarray:
+    if alphanumeric:
+        return np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+    return np.array([b not in _SPACES for b in range(256)])
 
 
 @lru_cache(maxsize=8)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import ensure_checkpoint_dir
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 """Pieces a worker remembers; the memory starts afresh when it is full."""
 
 CACHED_LENGTH = 48
@@ -27,6 +27,7 @@ CACHED_LENGTH = 48
 
 _PIECES = re.compile(r"\s*\S+|\s+")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids binary, part int, before long"
 
@@ -46,7 +47,10 @@ class PieceEncoder(dict):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.asarray(self._encode(piece), "<u4").tobytes()
+        parts = _WORD_AND_MARKS.fullmatch(piece)
+        if parts:  # encoders part a word from the marks after it, but for an apostrophe
+            return self[parts[1]] + self[parts[2]]
+        ids = np.array(self._encode(piece), "<u4").tobytes()
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -64,8 +68,16 @@ def library_encoder(tokenizer_file: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+
+    def encode(piece: str) -> list[int]:
+        # The library's own steps one by one: encode() also tracks offsets and takes thrice as long.
+        if normalizer is not None:
+            piece = normalizer.normalize_str(piece)
+        return [token.id for part, _ in splitter.pre_tokenize_str(piece)
+                for token in model.tokenize(part)]
+
+    return PieceEncoder(encode)
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
