@@ -30,6 +30,9 @@ CLASSES = 64
 TRAINING_ROWS = 400
 """About so many rows of each language are learned from, chosen by a hash of the text."""
 
+NOISE_BITS = 6.0
+"""Bits for each byte that a text takes if no language says anything about it."""
+
 UNDETERMINED = "und"
 """The language of texts without a letter."""
 
@@ -186,6 +189,22 @@ def predict(documents: DataFrame, model: LanguageModel, keep: list[str | Column]
     ).mapInArrow(score, f"{fields}, {PREDICTION_SCHEMA}")
 
 
+def keep_known(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose text has a letter and is shorter in some language's code than as noise."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, where = column_bytes(batch.column("text"))
+            known = [bool(letter) and code_lengths(raw[a:b], model).min() < NOISE_BITS * (b - a)
+                     for letter, a, b in zip(batch.column("_letter").to_pylist(), where, where[1:],
+                                             strict=False)]
+            yield batch.select(names).filter(pa.array(known, pa.bool_()))
+
+    names = documents.columns
+    letter = F.col("text").rlike(r"\p{L}")
+    return documents.withColumn("_letter", letter).mapInArrow(select, documents.schema)
+
+
 def code_lengths(raw: np.ndarray, model: LanguageModel) -> np.ndarray:
     """The bits that a text takes in each language."""
     total = np.zeros(len(model.languages))

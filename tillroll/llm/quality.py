@@ -146,6 +146,25 @@ def tail_chances(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -40, 40)))
 
 
+def grade_chances(texts: pa.Array, model: QualityModel) -> np.ndarray:
+    """The tail chances of each text."""
+    scores = [model.weights[f].sum(dtype=np.float64) * _scale(len(f)) for f in features(texts)]
+    return tail_chances(np.array(scores, np.float64), model.thresholds)
+
+
+def keep_good(
+    documents: DataFrame, model: QualityModel, least_chance: float = LEAST_CHANCE
+) -> DataFrame:
+    """The documents whose text has the top grade with at least ``least_chance``, unchanged."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(
+                grade_chances(batch.column("text"), model)[:, -1] >= least_chance))
+
+    return documents.mapInArrow(select, documents.schema)
+
+
 def rate(
     documents: DataFrame, model: QualityModel, keep: list[str | Column],
     least_chance: float = LEAST_CHANCE,
@@ -161,9 +180,7 @@ def rate(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.array([model.weights[f].sum(dtype=np.float64) * _scale(len(f))
-                               for f in features(batch.column("_text"))])
-            tail = tail_chances(scores, model.thresholds)
+            tail = grade_chances(batch.column("_text"), model)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(tail.sum(1)), pa.array(tail[:, -1]),
                  pa.array(tail[:, -1] >= least_chance)], names)

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     byte_bpe,
+    code_search,
+    embedding_links,
     language_id,
     near_duplicates,
     packing,
     quality,
     repeated_passages,
     token_archive,
+    web_archive,
 )
 from tillroll.sources.tables import new_version, read_table, shared_root
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
+CRAWL_START = 1_704_067_200  # 2024-01-01, in seconds since 1970
 
 
 def predict_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,4 +81,29 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove passages of twenty words or more that occurred before from all documents."""
-    return repeated_passages.remove_repeats(read_table(spark, source_dir, "documents"))
+    return repeated_passages.digest_kept_words(read_table(spark, source_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC files and return the merged index of what these hold.
+
+    Pages carry no time of capture.  Their ids follow the crawl, so each stands for a second.
+    """
+    folder = new_version(shared_root(spark, "web_archive"))
+    captured_at = F.timestamp_seconds(F.coalesce("page_id", F.lit(0)) + CRAWL_START)
+    boundary = web_archive.write_records(
+        read_table(spark, source_dir, "pages"), folder, captured_at)
+    index = web_archive.merge_captures(web_archive.read_captures(spark, folder, boundary))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at")
+
+
+def link_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of at least 0.9 and group what is connected."""
+    return embedding_links.group_embeddings(read_table(spark, source_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the ten nearest binary codes for every fiftieth embedding, among all."""
+    codes = code_search.binary_codes(read_table(spark, source_dir, "embeddings"))
+    return code_search.nearest_codes(codes, F.col("vec_id") % 50 == 0)

@@ -154,57 +154,84 @@ def find_repeats(documents: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
 
-def remove_repeats(documents: DataFrame, with_text: bool = False) -> DataFrame:
+def kept_words(texts: pa.Array, starts: pa.Array) -> Iterator[tuple[Words, int, np.ndarray | None]]:
+    """For each text, its slice, its place there and which words stay (None: all).
+
+    ``starts`` has the windows that repeat another document; those that repeat the
+    text itself are found here.
+    """
+    for words in slices(texts):
+        windows = window_hashes(word_hashes(words), WINDOW_WORDS)
+        rows = dict(_windows(words))
+        for i in range(len(words.bounds) - 1):
+            stays = None
+            if own := rows.get(words.first + i):
+                repeated = np.ones(own.stop - own.start, bool)
+                repeated[_first_places(windows[own])] = False
+                if starts[words.first + i].is_valid:
+                    repeated[starts[words.first + i].values.to_numpy()] = True
+                if repeated.any():
+                    change = np.zeros(words.bounds[i + 1] - words.bounds[i] + 1, np.int64)
+                    change[:len(repeated)] += repeated
+                    change[WINDOW_WORDS:] -= repeated
+                    stays = np.cumsum(change[:-1]) == 0
+            yield words, i, stays
+
+
+def digest_kept_words(documents: DataFrame) -> DataFrame:
     """Remove every word that lies in a window of twenty words which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same
     one.  All windows are judged on the texts as given.  Words are runs of
     characters other than ASCII white space.  Needs ``doc_id`` and ``text``; others
-    are ignored.  A null text has no words; a document without id removes nothing
-    elsewhere and only its own repeats are removed.
+    are ignored.  A null text has no words, and of a document without id only its own
+    repeats are removed.
 
     - ``doc_id``, ``n_words``, ``n_removed``
     - ``kept_sha256``: SHA-256 of the kept words, joined by single spaces
-    - ``kept_text``: these words, if ``with_text``
     """
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, starts = batch.column("text"), batch.column("starts")
-            counts, removed, digests, kept = ([] for _ in range(4))
-            for words in slices(texts):
-                windows = window_hashes(word_hashes(words), WINDOW_WORDS)
-                own_windows = dict(_windows(words))
-                for i in range(len(words.bounds) - 1):
-                    row, count = words.first + i, int(words.bounds[i + 1] - words.bounds[i])
-                    raw = words.raw[words.offsets[i]:words.offsets[i + 1]].tobytes().split()
-                    gone = 0
-                    if row in own_windows:
-                        own = windows[own_windows[row]]
-                        repeated = np.ones(len(own), bool)
-                        repeated[_first_places(own)] = False
-                        if starts[row].is_valid:
-                            repeated[starts[row].values.to_numpy()] = True
-                        if repeated.any():
-                            change = np.zeros(count + 1, np.int64)
-                            change[:len(own)] += repeated
-                            change[WINDOW_WORDS:] -= repeated
-                            stays = np.cumsum(change[:count]) == 0
-                            raw, gone = list(compress(raw, stays)), count - int(stays.sum())
-                    text = b" ".join(raw)
-                    counts.append(count)
-                    removed.append(gone)
-                    digests.append(hashlib.sha256(text).hexdigest())
-                    if with_text:
-                        kept.append(text.decode())
-            columns = [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),
-                       pa.array(removed, pa.int64()), pa.array(digests, pa.string())]
+            counts, removed, digests = [], [], []
+            for words, i, stays in kept_words(batch.column("text"), batch.column("starts")):
+                own = words.raw[words.offsets[i]:words.offsets[i + 1]].tobytes().split()
+                kept = own if stays is None else list(compress(own, stays))
+                counts.append(len(own))
+                removed.append(len(own) - len(kept))
+                digests.append(hashlib.sha256(b" ".join(kept)).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(kept, pa.string())] * with_text, names)
-
-    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-    schema += ", kept_text string" if with_text else ""
-    names = [field.split()[0] for field in schema.split(", ")]
-    texts = documents.select("doc_id", "text")
-    return texts.join(find_repeats(documents), "doc_id", "left").select(
-        "doc_id", "text", "starts").mapInArrow(remove, schema)
+                [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),
+                 pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
+                ["doc_id", "n_words", "n_removed", "kept_sha256"])
+
+    return documents.select("doc_id", "text").join(
+        find_repeats(documents), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+        digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+
+
+def cut_repeats(documents: DataFrame) -> DataFrame:
+    """Cut the same words out of ``text`` and leave the other columns as they are.
+
+    What stays keeps its white space, and a space closes each gap.  Texts without
+    repeats don't change; one that is all repeats becomes empty.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for words, i, stays in kept_words(batch.column("text"), batch.column("_starts")):
+                if stays is not None:
+                    edges = np.flatnonzero(np.diff(stays, prepend=False, append=False))
+                    edges += words.bounds[i]
+                    texts[words.first + i] = b" ".join(
+                        words.raw[words.starts[a]:words.ends[b - 1]].tobytes()
+                        for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+            columns = [pa.array(texts, batch.schema.field("text").type) if name == "text"
+                       else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = documents.columns
+    repeats = find_repeats(documents).withColumnRenamed("starts", "_starts")
+    return documents.join(repeats, "doc_id", "left").select(*names, "_starts").mapInArrow(
+        cut, documents.schema)
