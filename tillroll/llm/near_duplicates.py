@@ -1,18 +1,20 @@
 """Groups near copies of texts by Order MinHash and banded alignment.
 
 A text is a sequence of five-word shingles, each labelled with how often it
-occurred before in the text.  A sketch takes the three labelled shingles with the
+occurred before in the text.  A sketch takes the eight labelled shingles with the
 smallest hashes and names them in text order, so two texts share a sketch the
-more likely the fewer edits part them.  Texts that share one of sixteen sketches
+more likely the fewer edits part them.  Texts that share one of its 48 sketches
 are compared: an alignment finds the shingles they have in common in the same
 order, within the band that a similar pair can't leave.  The similarity is the
 number of aligned shingles divided by that of all different ones.
 
 Texts with the same words in the same order are one text here from the start.
-Each bucket of texts that share a sketch is first compared with its smallest
-member, so a large group of copies costs one comparison for each member.  Only
-members that this leaves in different groups are compared with one another, and
-in large buckets only if they share a second sketch.
+A bucket holds the texts that share a sketch.  All texts of a bucket are compared
+with its most central one, which has the most neighbours over all buckets, as the
+original of many copies has.  Buckets that this leaves in several groups are
+compared further: small ones in full, large ones with their next central text,
+again and again until a round finds no new link.  So a large group of copies
+costs a few comparisons for each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import hashlib
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,10 @@ from tillroll.sources.tables import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-SKETCHES = 16
-SKETCH_SIZE = 3
-LARGE_BUCKET = 50
-"""Members of larger buckets must share two sketches after the first comparison."""
+SKETCHES = 48
+SKETCH_SIZE = 8
+SMALL_BUCKET = 12
+"""Buckets of up to this many texts are compared in full where needed."""
 
 _BLOCK = 1 << 16
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -165,42 +168,58 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     texts = (rows.where("digest is not null").groupBy("digest")
              .agg(F.min("doc_id").alias("text_id"), F.min_by("sketches", "doc_id").alias("sketches")))
     texts = texts.checkpoint()
-    members = texts.select("text_id", F.explode("sketches").alias("sketch"))
-    buckets = members.groupBy("sketch").agg(
-        F.min("text_id").alias("first_id"), F.count("*").alias("size")).where("size > 1")
-    shared = members.join(buckets, "sketch").checkpoint()
-    wanted = shared.select(F.col("text_id").alias("doc_id")).distinct()
-    sources = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").checkpoint()
-
-    first = shared.where("text_id != first_id").select(
-        F.col("first_id").alias("a"), F.col("text_id").alias("b")).distinct()
-    links = verify_pairs(first, sources).checkpoint()
-    groups = connected_components(links)
-    placed = (shared.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-              .select("sketch", "text_id", "first_id", "size",
-                      F.coalesce("component", "text_id").alias("component")))
-    open_buckets = placed.groupBy("sketch").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = placed.join(open_buckets.select("sketch"), "sketch").checkpoint()
-    second = (
-        left.where(F.col("size") > LARGE_BUCKET).select("text_id", "component").distinct()
-        .join(texts.select("text_id", "sketches"), "text_id")
-        .select("text_id", "component", F.posexplode("sketches").alias("at", "one"), "sketches")
-        .select("text_id", "component", "one", F.explode(
-            F.expr(f"slice(sketches, at + 2, {SKETCHES})")).alias("two"))
-        .select(F.xxhash64("one", "two").alias("sketch"), "text_id", "component"))
-    small = left.where(F.col("size") <= LARGE_BUCKET).select("sketch", "text_id", "component")
-    rest = small.union(second)
-    one, two = rest.alias("one"), rest.alias("two")
-    more = (one.join(two, "sketch")
-            .where("one.text_id < two.text_id and one.component != two.component")
-            .select(F.col("one.text_id").alias("a"), F.col("two.text_id").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    links = links.union(verify_pairs(more, sources))
-    groups = connected_components(links)
+    groups = connected_components(_links(texts, documents))
     names = (texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
              .select("digest", "text_id", F.coalesce("component", "text_id").alias("component")))
     return (rows.select("doc_id", "digest").join(names, "digest", "left")
             .select("doc_id", F.coalesce("text_id", "doc_id").alias("same_words_id"),
                     F.coalesce("component", "doc_id").alias("group_id"))
             .withColumn("kept", F.col("doc_id") == F.col("group_id")))
+
+
+def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links between similar texts, enough to connect what belongs together."""
+    members = texts.select("text_id", F.explode("sketches").alias("sketch"))
+    sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
+    shared = members.join(sizes, "sketch").checkpoint()
+    central = shared.groupBy("text_id").agg(F.sum("size").alias("near"))
+    sources = documents.select("doc_id", "text").join(
+        central.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").checkpoint()
+    rank = F.struct("near", (-F.col("text_id")).alias("id"))
+    placed = shared.join(central, "text_id").select(
+        "sketch", "size", "text_id", rank.alias("rank"), F.col("text_id").alias("component"))
+    leaders = placed.groupBy("sketch").agg(F.max("rank").alias("leader"))
+    links = tested = None
+    for number in count():
+        leaders = leaders.checkpoint()
+        led = placed.join(leaders, "sketch").withColumn("leader_id", -F.col("leader.id"))
+        pairs = led.where("text_id != leader_id").select(
+            F.col("leader_id").alias("a"), F.col("text_id").alias("b"), "component")
+        if tested is not None:
+            of_leader = groups.select(F.col("node").alias("a"), F.col("component").alias("other"))
+            pairs = pairs.join(of_leader, "a", "left").where(
+                F.col("component") != F.coalesce("other", "a"))
+        pairs = pairs.select("a", "b")
+        if number == 1:
+            one, two = (placed.where(F.col("size") <= SMALL_BUCKET).alias(n) for n in ("one", "two"))
+            pairs = pairs.union(one.join(two, "sketch").where(
+                "one.text_id < two.text_id and one.component != two.component"
+            ).select("one.text_id", "two.text_id"))
+        pairs = pairs.distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        found = verify_pairs(pairs, sources).checkpoint()
+        links = found if links is None else links.union(found)
+        if number and found.isEmpty():
+            return links
+        tested = pairs if tested is None else tested.union(pairs)
+        groups = connected_components(links)
+        placed = placed.drop("component").join(
+            groups.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+            "component", F.coalesce("component", "text_id"))
+        unsettled = placed.groupBy("sketch").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        placed = placed.join(unsettled.select("sketch"), "sketch").select(*placed.columns).checkpoint()
+        leaders = placed.join(leaders, "sketch").where("rank < leader").groupBy("sketch").agg(
+            F.max("rank").alias("leader"))
