@@ -8,7 +8,8 @@ therefore gives the same ids as encoding the whole text, and words repeat.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,7 @@ CACHED_LENGTH = 48
 _PIECES = re.compile(r"\s*\S+|\s+")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids binary, part int, before long"
 
@@ -42,7 +44,7 @@ def pieces(text: str) -> list[str]:
 class PieceEncoder(dict):
     """Maps a piece of text to its ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self._encode = encode
 
@@ -50,7 +52,8 @@ class PieceEncoder(dict):
         parts = _WORD_AND_MARKS.fullmatch(piece)
         if parts:  # encoders part a word from the marks after it, but for an apostrophe
             return self[parts[1]] + self[parts[2]]
-        ids = np.array(self._encode(piece), "<u4").tobytes()
+        found = self._encode(piece)
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -70,11 +73,18 @@ def library_encoder(tokenizer_file: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
 
-    def encode(piece: str) -> list[int]:
-        # The library's own steps one by one: encode() also tracks offsets and takes thrice as long.
+    def split(piece: str) -> list[str]:
         if normalizer is not None:
             piece = normalizer.normalize_str(piece)
-        return [token.id for part, _ in splitter.pre_tokenize_str(piece)
+        return [part for part, _ in splitter.pre_tokenize_str(piece)]
+
+    # Splitting takes most of the time, and what it makes of a plain word follows letter by letter.
+    letters = {ord(c): split(c)[0] for c in map(chr, range(256)) if _PLAIN_WORD.fullmatch(c)}
+    letters[ord(" ")] = "".join(split(" a")).removesuffix(letters[ord("a")])
+
+    def encode(piece: str) -> list[int]:
+        plain = _PLAIN_WORD.fullmatch(piece)
+        return [token.id for part in ([piece.translate(letters)] if plain else split(piece))
                 for token in model.tokenize(part)]
 
     return PieceEncoder(encode)
