@@ -149,9 +149,9 @@ def test_place_orders_rejects_and_leaves_tables(spark, small_dir, scratch_dir):
                          t["shop_customers"], t["new_orders"], t["new_order_items"], [first])
     assert (row["accepted"], row["orders_added"], row["items_added"], row["units_removed"]) == \
         expected[first]
-    written = os.path.exists(os.path.join(out, "added_orders"))
-    assert written == row["accepted"]
-    assert os.path.exists(os.path.join(out, "violations")) != row["accepted"]
+    after = order_batches.current_tables(spark, small_dir, out_dir=out)
+    assert after["shop_orders"].count() - len(t["shop_orders"]) == row["orders_added"]
+    assert after["shop_order_items"].count() - len(t["shop_order_items"]) == row["items_added"]
 
 
 def test_adjust_stock_keeps_nulls_and_unknown_products(spark):
@@ -324,10 +324,9 @@ def test_accepted_placement_writes_the_batch_rows(spark, scratch_dir):
     row = order_batches.place_orders(spark, src, out_dir=out).first()
     assert (row["batch_id"], row["accepted"], row["orders_added"], row["items_added"],
             row["units_removed"]) == (7, True, 1, 1, 2)
-    from tillroll.sources.tables import read_current
-    orders = read_current(spark, os.path.join(out, "added_orders")).collect()
+    after = order_batches.current_tables(spark, src, out_dir=out)
+    orders = after["shop_orders"].where("order_id != 100").collect()
     assert [(r["order_id"], r["status"]) for r in orders] == [(201, "Pending")]
-    items = read_current(spark, os.path.join(out, "added_items")).collect()
+    items = after["shop_order_items"].where("item_id != 1000").collect()
     assert [(r["item_id"], r["discount_pct"]) for r in items] == [(2001, 0.0)]
-    stock = read_current(spark, os.path.join(out, "shop_products")).first()["stock_qty"]
-    assert stock == 3
+    assert after["shop_products"].first()["stock_qty"] == 3

@@ -19,4 +19,4 @@ Subpackages:
   the daily sales totals.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

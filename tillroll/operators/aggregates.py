@@ -7,7 +7,7 @@ so no task ever receives the whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -243,7 +243,9 @@ def join_month_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Active customers per (join month, order month) cohort cell.
 
     A customer is active in a month when at least one distinct order of theirs
-    falls in it.  Orders are reduced to distinct (customer, month) pairs before
+    falls in it.  Months before the one of joining are no retention, so they have
+    no cell; ``months_before_joining`` counts them over all customers of the
+    cohort that have cells.  Orders are reduced to distinct (customer, month) pairs before
     the join, so a customer with many orders adds one row per month.
     """
     joined_month = (
@@ -256,11 +258,15 @@ def join_month_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .select("customer_id", F.trunc("order_date", "month").alias("order_month"))
         .distinct()
     )
-    cells = joined_month.join(active, "customer_id")
+    cells = joined_month.join(active, "customer_id").groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    early = F.when(F.col("order_month") < F.col("cohort_month"), F.col("active_customers"))
+    cohort = Window.partitionBy("cohort_month")  # one row for each month
     return (
-        cells.groupBy("cohort_month", "order_month")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
+        cells.withColumn("months_before_joining", F.coalesce(F.sum(early).over(cohort), F.lit(0)))
+        .where("order_month >= cohort_month")
         .withColumn("months_since_join",
                     F.months_between("order_month", "cohort_month").cast("int"))
-        .select("cohort_month", "order_month", "months_since_join", "active_customers")
+        .select("cohort_month", "order_month", "months_since_join", "active_customers",
+                "months_before_joining")
     )

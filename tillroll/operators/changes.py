@@ -36,9 +36,6 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amoun
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct"]
 VIOLATION_COLUMNS = ["batch_id", "table_name", "rule", "column_name", "row_key"]
 
-# Contested batches per running-sum bucket when settling them.
-BATCHES_PER_BUCKET = 50_000
-
 # Values taken by columns an incoming row omits.
 ORDER_DEFAULTS = {"status": "Pending"}
 ITEM_DEFAULTS = {"discount_pct": 0.0}
@@ -184,7 +181,9 @@ def local_violations(
                            (new_items, "new_order_items", "item_id")):
         twice = (df.where(F.col(key).isNotNull()).groupBy("batch_id", key)
                  .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
-        found.append(_violation(twice, table, "primary_key", key, key))
+        taken = taken_orders if key == "order_id" else taken_items  # reported above
+        rows = df.join(twice, ["batch_id", key], "left_semi").join(taken, key, "left_anti")
+        found.append(_violation(rows, table, "primary_key", key, key))
 
     # Required values and value rules, one scan per table.
     order_tests = [("not_null", c, F.col(c).isNull())
@@ -296,11 +295,9 @@ def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFra
     are running sums over earlier batches; they are bucketed by batch so a
     product or key wanted by many batches never forms one window task.
     """
-    # One bucket per ~50,000 contested batches: a small set needs no bucket boundaries.
-    limit = int(contested.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = int(contested.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     accepted, accepted_size = contested, contested.count()
-    buckets = min(limit, accepted_size // BATCHES_PER_BUCKET)
-    cuts = order_cuts(contested, "batch_id", buckets) if buckets > 1 else []
+    cuts = order_cuts(contested, "batch_id", max(buckets, 2))
     while True:
         flag = accepted.select("batch_id", F.lit(1).alias("_acc"))
         demand = c_demand.join(flag, "batch_id", "left").withColumn(
@@ -331,12 +328,10 @@ def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFra
         reasons = stock_fail.unionByName(key_fail).unionByName(ref_fail)
         failed = reasons.select("batch_id").distinct()
         nxt = contested.join(failed, "batch_id", "left_anti").checkpoint(eager=True)
-        # Successive rounds are nested sets (the judgement only tightens as more
-        # earlier batches are accepted, and loosens as fewer are), so equal sizes
-        # mean equal sets: the fixed point is reached, and this round's reasons
-        # are the reasons against it.
+        # A round settles at least the first batch that the round before had wrong, so the
+        # sets agree in the end; this round's reasons are then the reasons against that set.
         size = nxt.count()
-        if size == accepted_size:
+        if size == accepted_size and nxt.join(accepted, "batch_id", "left_anti").isEmpty():
             return nxt, reasons
         accepted, accepted_size = nxt, size
 

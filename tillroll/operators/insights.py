@@ -152,3 +152,15 @@ def product_performance(rows: DataFrame) -> DataFrame:
     )
     return global_rank(per_product, "total_sales", partition_by=["category"],
                        descending=True, nulls_last=True, rank_col="category_rank")
+
+
+def repeat_customer_rate(raw: DataFrame) -> DataFrame:
+    """Customers per segment and ship-to region, and the share with more than one order.
+
+    A customer's orders count wherever they were shipped.
+    """
+    customer = raw.groupBy("customer_id").agg(
+        (F.min("order_id") != F.max("order_id")).cast("double").alias("_repeat"))
+    places = raw.select("segment", "region", "customer_id").distinct()
+    return places.join(customer, "customer_id").groupBy("segment", "region").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("_repeat").alias("repeat_rate"))

@@ -21,6 +21,7 @@ nothing written is ever replaced or deleted.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,10 @@ from tillroll.operators import changes
 from tillroll.sources.tables import (
     ensure_checkpoint_dir,
     job_root,
-    new_version,
-    path_exists,
+    latest_version,
     read_table,
     run_concurrently,
+    subfolders,
 )
 
 OUTCOME_COLUMNS = ["batch_id", "accepted", "orders_added", "items_added", "units_removed"]
@@ -48,62 +49,42 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Place one batch (default: the smallest ``batch_id``); report the outcome.
 
-    When the batch is accepted its orders and items (with the default status
-    and discount) and the products table with lowered stock are written as new
-    versions; otherwise the violations that rejected it are written.  Deciding
-    takes one distributed ``isEmpty`` on the violations.
+    The batch is judged against the shop as earlier placements in the same folder
+    left it.  Its orders, items and lowered stock count together once its ledger
+    part is complete, so a placement that stops half way changes nothing.  A batch
+    that was placed before isn't placed again; its outcome is reported.
     """
-    ensure_checkpoint_dir(spark)
     root = out_dir or job_root(spark, "place_orders", source_dir)
-    tables = _shop(spark, source_dir)
     new_orders = read_table(spark, source_dir, "new_orders")
-    new_items = read_table(spark, source_dir, "new_order_items")
-    chosen = F.lit(batch) if batch is not None else new_orders.agg(F.min("batch_id")).scalar()
-    b_orders = new_orders.where(F.col("batch_id") == chosen)
-    b_items = new_items.where(F.col("batch_id") == chosen)
-    changed, outcome, violations = changes.place_orders(tables, b_orders, b_items)
-    outcome = outcome.checkpoint(eager=True)
-    if violations.isEmpty():
-        # The order and item tables grow by the batch's rows only, so those rows are
-        # written (not a copy of the whole tables); products get a new version with
-        # the lowered stock.  The shop after the placement is the source tables plus
-        # the added rows, with the new products table.
-        added_orders = changes.apply_defaults(
-            b_orders, changes.ORDER_DEFAULTS, tables["shop_orders"].schema
-        ).select(*changes.ORDER_COLUMNS)
-        added_items = changes.apply_defaults(
-            b_items, changes.ITEM_DEFAULTS, tables["shop_order_items"].schema
-        ).select(*changes.ITEM_COLUMNS)
-        outputs = [(added_orders, "added_orders"), (added_items, "added_items"),
-                   (changed["shop_products"], "shop_products")]
-        run_concurrently([
-            (lambda df=df, name=name: df.write.parquet(new_version(f"{root}/{name}")))
-            for df, name in outputs
-        ])
-    else:
-        violations.write.parquet(new_version(f"{root}/violations"))
-    return outcome.select(*OUTCOME_COLUMNS)
+    chosen = batch if batch is not None else new_orders.agg(F.min("batch_id")).first()[0]
+    wanted = F.col("batch_id") == F.lit(chosen)
+    ledger = _apply(spark, source_dir, root, new_orders.where(wanted),
+                    read_table(spark, source_dir, "new_order_items").where(wanted))
+    return ledger.where(wanted)
 
 
 def _committed_runs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(run, attempt) of every committed run, in run order; one attempt per run."""
-    ledger = f"{root}/ledger"
-    if not path_exists(spark, ledger):
-        return []
-    pairs = spark.read.parquet(ledger).select("run", "attempt").distinct().collect()
-    return sorted((int(r["run"]), str(r["attempt"])) for r in pairs)
+    """(run, attempt) of every committed run, in run order.
+
+    A run counts with the first of its attempts whose ledger part is complete.
+    """
+    found = {}
+    for run in subfolders(spark, f"{root}/ledger", "run="):
+        attempt = latest_version(spark, f"{root}/ledger/run={run}", "attempt=")
+        if attempt is not None:
+            found[int(run)] = attempt.rpartition("=")[2]
+    return sorted(found.items())
 
 
-def _committed(df: DataFrame, runs: list[tuple[int, str]]) -> DataFrame:
-    keys = [f"{run}/{attempt}" for run, attempt in runs]
-    return df.where(F.concat_ws("/", F.col("run").cast("string"), F.col("attempt")).isin(keys))
+def _read_parts(spark: SparkSession, root: str, name: str, runs: list[tuple[int, str]]
+                ) -> DataFrame:
+    return spark.read.option("basePath", f"{root}/{name}").parquet(
+        *(_part(root, name, *run) for run in runs))
 
 
-def _added(spark: SparkSession, path: str, runs: list[tuple[int, str]], like: DataFrame
-           ) -> DataFrame:
-    if not runs:
-        return like.limit(0)
-    return _committed(spark.read.parquet(path), runs).select(*like.columns)
+def _added(spark: SparkSession, root: str, name: str, runs: list[tuple[int, str]],
+           like: DataFrame) -> DataFrame:
+    return _read_parts(spark, root, name, runs).select(*like.columns) if runs else like.limit(0)
 
 
 def _part(root: str, name: str, run: int, attempt: str) -> str:
@@ -114,57 +95,67 @@ def apply_order_batches(spark: SparkSession, source_dir: str, out_dir: str | Non
                         ) -> DataFrame:
     """Apply every pending batch in order, all or nothing each; return the ledger.
 
-    Batches already in the ledger are never judged again; batches with a
-    higher ``batch_id`` than the last applied one are judged against the
-    shop tables plus everything committed so far, late-arriving rows of those
-    batches included.  Rows that arrive for a batch after it was applied are
-    not applied, since a batch is never applied twice.
+    A batch is pending until the ledger has it, whatever its ``batch_id``; one that
+    arrives late is judged against all that was committed before.  Rows that arrive
+    for a batch after it was applied aren't applied, since a batch is never applied
+    twice; they are :func:`late_rows`.
     """
-    ensure_checkpoint_dir(spark)
     root = out_dir or job_root(spark, "apply_order_batches", source_dir)
-    base = _shop(spark, source_dir)
-    new_orders = read_table(spark, source_dir, "new_orders")
-    new_items = read_table(spark, source_dir, "new_order_items")
+    return _apply(spark, source_dir, root, read_table(spark, source_dir, "new_orders"),
+                  read_table(spark, source_dir, "new_order_items"))
+
 
+def _apply(spark: SparkSession, source_dir: str, root: str, new_orders: DataFrame,
+           new_items: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     runs = _committed_runs(spark, root)
-    orders = base["shop_orders"].select(*changes.ORDER_COLUMNS)
-    items = base["shop_order_items"].select(*changes.ITEM_COLUMNS)
-    orders = orders.unionByName(_added(spark, f"{root}/added_orders", runs, orders))
-    items = items.unionByName(_added(spark, f"{root}/added_items", runs, items))
-    products = base["shop_products"]
     if runs:
-        products = spark.read.parquet(_part(root, "products", *runs[-1])).select(
-            *products.columns)
-        last = _committed(spark.read.parquet(f"{root}/ledger"), runs).agg(
-            F.max("batch_id")).scalar()
-        new_orders = new_orders.where(F.col("batch_id") > last)
-        new_items = new_items.where(F.col("batch_id") > last)
-
+        applied = _ledger(spark, root, runs).select("batch_id")
+        new_orders = new_orders.join(applied, "batch_id", "left_anti")
+        new_items = new_items.join(applied, "batch_id", "left_anti")
     if changes.batch_ids(new_orders, new_items).isEmpty():
         return _ledger(spark, root, runs)
 
-    run = (runs[-1][0] + 1) if runs else 1
-    attempt = f"a{uuid.uuid4().hex[:12]}"
+    shop = _state(spark, source_dir, root, runs)
+    orders, items, products = (
+        shop[name] for name in ("shop_orders", "shop_order_items", "shop_products"))
+    # Names of attempts sort backwards in time, so the first complete one is the "latest" name.
+    run = runs[-1][0] + 1 if runs else 1
+    attempt = f"a{(1 << 63) - time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     outcomes, violations = changes.judge_batches(
-        orders, items, products, base["shop_customers"], new_orders, new_items)
+        orders, items, products, read_table(spark, source_dir, "shop_customers"),
+        new_orders, new_items)
     outcomes = outcomes.checkpoint(eager=True)
     ok = outcomes.where("accepted").select("batch_id")
     add_orders = changes.apply_defaults(
-        new_orders.join(ok, "batch_id", "left_semi"), changes.ORDER_DEFAULTS, orders.schema
-    ).select(*changes.ORDER_COLUMNS)
+        new_orders.join(ok, "batch_id", "left_semi"), changes.ORDER_DEFAULTS, orders.schema)
     add_items = changes.apply_defaults(
-        new_items.join(ok, "batch_id", "left_semi"), changes.ITEM_DEFAULTS, items.schema
-    ).select(*changes.ITEM_COLUMNS)
-    new_products = changes.adjust_stock(products, add_items)
-    parts = [(add_orders, "added_orders"), (add_items, "added_items"),
-             (new_products, "products"), (violations, "violations")]
+        new_items.join(ok, "batch_id", "left_semi"), changes.ITEM_DEFAULTS, items.schema)
+    parts = [(add_orders.select("batch_id", *changes.ORDER_COLUMNS), "added_orders"),
+             (add_items.select("batch_id", *changes.ITEM_COLUMNS), "added_items"),
+             (changes.adjust_stock(products, add_items), "products"), (violations, "violations")]
     run_concurrently([
         (lambda df=df, name=name: df.write.parquet(_part(root, name, run, attempt)))
         for df, name in parts
     ])
     # The ledger part is the commit marker of the attempt, so it is written last.
     outcomes.write.parquet(_part(root, "ledger", run, attempt))
-    return _ledger(spark, root, [*runs, (run, attempt)])
+    return _ledger(spark, root, _committed_runs(spark, root))
+
+
+def late_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None
+              ) -> dict[str, DataFrame]:
+    """Incoming rows of accepted batches that came after their batch was applied."""
+    root = out_dir or job_root(spark, "apply_order_batches", source_dir)
+    runs = _committed_runs(spark, root)
+    accepted = _ledger(spark, root, runs).where("accepted").select("batch_id")
+    return {
+        name: read_table(spark, source_dir, name).join(accepted, "batch_id", "left_semi").join(
+            _read_parts(spark, root, added, runs).select("batch_id", key), ["batch_id", key],
+            "left_anti")
+        for name, added, key in (("new_orders", "added_orders", "order_id"),
+                                 ("new_order_items", "added_items", "item_id")) if runs
+    }
 
 
 def _ledger(spark: SparkSession, root: str, runs: list[tuple[int, str]]) -> DataFrame:
@@ -172,30 +163,77 @@ def _ledger(spark: SparkSession, root: str, runs: list[tuple[int, str]]) -> Data
         empty = "batch_id bigint, accepted boolean, orders_added bigint, items_added bigint, " \
                 "units_removed bigint"
         return spark.createDataFrame([], empty)
-    return (_committed(spark.read.parquet(f"{root}/ledger"), runs)
+    return (_read_parts(spark, root, "ledger", runs)
             .select(*OUTCOME_COLUMNS).orderBy("batch_id"))
 
 
-def current_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
-                   ) -> dict[str, DataFrame]:
-    """Orders, items and products as left by all committed runs."""
+def current_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                   after_batch: int | None = None) -> dict[str, DataFrame]:
+    """Orders, items and products as left by all committed runs, or by one batch.
+
+    ``after_batch`` names an applied batch: what runs before its own added counts, and
+    of its run the batches up to it.
+    """
     root = out_dir or job_root(spark, "apply_order_batches", source_dir)
+    return _state(spark, source_dir, root, _committed_runs(spark, root), after_batch)
+
+
+def _state(spark: SparkSession, source_dir: str, root: str, runs: list[tuple[int, str]],
+           after_batch: int | None = None) -> dict[str, DataFrame]:
     base = _shop(spark, source_dir)
-    runs = _committed_runs(spark, root)
     orders = base["shop_orders"].select(*changes.ORDER_COLUMNS)
     items = base["shop_order_items"].select(*changes.ITEM_COLUMNS)
     products = base["shop_products"]
-    if runs:
-        products = spark.read.parquet(_part(root, "products", *runs[-1])).select(
-            *products.columns)
+    if after_batch is None:
+        if runs:
+            products = _read_parts(spark, root, "products", runs[-1:]).select(*products.columns)
+        return {
+            "shop_orders": orders.unionByName(_added(spark, root, "added_orders", runs, orders)),
+            "shop_order_items": items.unionByName(
+                _added(spark, root, "added_items", runs, items)),
+            "shop_products": products,
+        }
+    found = _read_parts(spark, root, "ledger", runs).where(
+        F.col("batch_id") == after_batch).first() if runs else None
+    if found is None:
+        raise ValueError(f"batch {after_batch} hasn't been applied")
+    earlier = (F.col("run") < found["run"]) | (
+        (F.col("run") == found["run"]) & (F.col("batch_id") <= after_batch))
+    added_orders, added_items = (
+        _read_parts(spark, root, name, runs).where(earlier)
+        for name in ("added_orders", "added_items"))
     return {
-        "shop_orders": orders.unionByName(_added(spark, f"{root}/added_orders", runs, orders)),
-        "shop_order_items": items.unionByName(
-            _added(spark, f"{root}/added_items", runs, items)),
-        "shop_products": products,
+        "shop_orders": orders.unionByName(added_orders.select(*orders.columns)),
+        "shop_order_items": items.unionByName(added_items.select(*items.columns)),
+        "shop_products": changes.adjust_stock(products, added_items),
     }
 
 
+def stock_reorder_list(spark: SparkSession, source_dir: str, level: int = 50,
+                       out_dir: str | None = None) -> DataFrame:
+    """Products whose stock is below ``level`` after the accepted incoming batches.
+
+    ``units_sold_90d`` sums the items of orders that weren't cancelled, over the 90
+    days that end with the latest order.
+    """
+    apply_order_batches(spark, source_dir, out_dir)
+    return reorder_list(current_tables(spark, source_dir, out_dir), level)
+
+
+def reorder_list(shop: dict[str, DataFrame], level: int) -> DataFrame:
+    """The reorder list of given orders, items and products."""
+    last = shop["shop_orders"].agg(F.max("order_date")).scalar()
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    recent = (shop["shop_orders"].where(~cancelled & (F.col("order_date") > F.date_sub(last, 90)))
+              .select("order_id").distinct())
+    sold = (shop["shop_order_items"].distinct().join(recent, "order_id")
+            .groupBy("product_id").agg(F.sum("quantity").alias("units")))
+    low = shop["shop_products"].where(F.col("stock_qty") < level)
+    return low.join(sold, "product_id", "left").select(
+        "product_id", "product_name", "stock_qty",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units_sold_90d"))
+
+
 def order_batch_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why each rejected incoming batch was rejected, judged in batch order.
 

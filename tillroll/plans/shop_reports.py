@@ -325,7 +325,11 @@ a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE)
       FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
 SELECT c.cohort_month, a.order_month,
        CAST(date_diff('month', c.cohort_month, a.order_month) AS INTEGER) AS months_since_join,
-       count(*) AS active_customers
+       count(*) AS active_customers,
+       (SELECT count(*) FROM c e JOIN a b ON b.customer_id = e.customer_id
+        WHERE e.cohort_month = c.cohort_month AND b.order_month < e.cohort_month)
+       AS months_before_joining
 FROM c JOIN a ON a.customer_id = c.customer_id
+WHERE a.order_month >= c.cohort_month
 GROUP BY c.cohort_month, a.order_month
 """

@@ -465,3 +465,18 @@ SELECT category, product_id, total_sales, total_profit, units, orders, lines,
            AS category_rank
 FROM p
 """
+
+
+def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per segment and region, and the share who came back for another order."""
+    return insights.repeat_customer_rate(_raw(spark, source_dir))
+
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH c AS (SELECT customer_id, count(DISTINCT order_id) > 1 AS again
+           FROM store_lines GROUP BY customer_id)
+SELECT segment, region, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (WHERE again) / count(DISTINCT customer_id)
+       AS repeat_rate
+FROM store_lines JOIN c USING (customer_id) GROUP BY segment, region
+"""

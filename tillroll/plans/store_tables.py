@@ -44,9 +44,7 @@ def load_store_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     # The four writes are independent: the derived tables come from the same input
     # the raw copy holds, so they run as concurrent jobs.
     run_concurrently([write_raw, *[derive(name) for name in DERIVED]])
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()
-              if name != "store_raw"}
-    tables = {"store_raw": read_current(spark, paths["store_raw"]), **tables}
+    tables = {name: read_current(spark, path) for name, path in paths.items()}
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")

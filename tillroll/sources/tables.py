@@ -2,13 +2,14 @@
 
 Tables are plain Parquet folders rather than catalog entries, so a job runs the
 same on any cluster whatever metastore it has.  Output folders live under the
-shared folder the cluster names in ``spark.checkpoint.dir``; when that is
-unset, the session's warehouse folder is used.
+shared folder the cluster names in ``spark.checkpoint.dir``.  Only a session on a
+single machine may leave that unset; its warehouse folder is used then.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 from collections.abc import Iterable
@@ -36,12 +37,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder for job outputs."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or _own_folder(spark)
     return "/".join([root.rstrip("/"), "tillroll", *parts])
 
 
+def _own_folder(spark: SparkSession) -> str:
+    """The warehouse folder, if one machine runs everything and so shares its folders."""
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir")
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+
+
 def input_key(path: str) -> str:
     """A short stable name for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -90,9 +96,13 @@ def load_table(df: DataFrame, folder: str) -> DataFrame:
 
 
 def create_table_as(df: DataFrame, path: str) -> DataFrame:
-    """Materialize ``df`` at ``path`` only when no table is there yet; return the table."""
-    df.write.mode("ignore").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Store ``df`` at ``path`` only when no complete version is there yet; return the table.
+
+    What a stopped write left behind doesn't count.
+    """
+    if latest_version(df.sparkSession, path) is None:
+        df.write.parquet(new_version(path))
+    return read_current(df.sparkSession, path)
 
 
 def create_table(
@@ -118,8 +128,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session, set from its configuration if needed.
 
     ``DataFrame.checkpoint()`` writes to the SparkContext's checkpoint folder.
-    The cluster names it in ``spark.checkpoint.dir``; only when neither is set
-    is a folder under the session's warehouse used.
+    The cluster names it in ``spark.checkpoint.dir``; a cluster that doesn't is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -146,27 +155,28 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of a folder's subfolders, in order of name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
 def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str | None:
     """The complete ``<prefix>...`` subfolder of ``folder`` whose name sorts last.
 
     A version counts once its ``_SUCCESS`` marker exists, so a write that
     stopped half way is never read.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or name > best:
-            best = name
-    return None if best is None else f"{folder.rstrip('/')}/{best}"
+    for name in reversed(subfolders(spark, folder, prefix)):
+        path = f"{folder.rstrip('/')}/{prefix}{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def run_concurrently(actions: list) -> list:

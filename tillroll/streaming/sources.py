@@ -28,14 +28,15 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str,
 def row_key(df: DataFrame, columns: list[str] | None = None) -> F.Column:
     """SHA-256 of a row's exact content, used as a compact de-duplication key.
 
-    Values are encoded as JSON with timestamps as epoch microseconds, so every
-    distinct row has a distinct encoding; streaming state then holds 32 bytes
-    per row instead of the row itself.
+    Values are encoded as JSON with timestamps as epoch microseconds and negative
+    zero as zero, so rows have the same encoding exactly when they are equal.
+    Streaming state then holds 32 bytes per row instead of the row itself.
     """
     cols = columns or df.columns
     types = dict(df.dtypes)
     parts = [
-        (F.unix_micros(F.col(c)) if types[c] == "timestamp" else F.col(c)).alias(c)
+        (F.unix_micros(F.col(c)) if types[c] == "timestamp"
+         else F.col(c) + F.lit(0.0) if types[c] == "double" else F.col(c)).alias(c)
         for c in cols
     ]
-    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256))
