@@ -322,3 +322,17 @@ def test_quality_of_texts_never_learned_from(spark, nothing):
     assert quality.rate(nothing, model, ["doc_id"]).count() == 0
     with pytest.raises(ValueError, match="two grades"):
         quality.train(as_documents(spark, known), ratings.where("grade = 1"))
+
+
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_piecewise_ids_equal_those_of_the_whole_text(file):
+    from tokenizers import Tokenizer
+
+    library, encoder = Tokenizer.from_file(tokenizer(file)), library_encoder(tokenizer(file))
+    library.encode_special_tokens = True
+    characters = " \n\t\r\x1c\x85\xa0\0aBéÉİß漢ο1!'s.,_́"
+    draw = random.Random(3)
+    for _ in range(5000):
+        text = "".join(draw.choices(characters, k=draw.randint(0, 12)))
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == expected, repr(text)

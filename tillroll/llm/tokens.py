@@ -26,9 +26,11 @@ CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 48
 """Longer pieces are encoded each time, so a piece's memory is bounded."""
 
-_PIECES = re.compile(r"\s*\S+|\s+")
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
+# Encoders don't take the four control characters from 1C to 1F as white space, as Python does.
+_PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+_LINE_BEFORE_SPACE = re.compile(r"\n(?:\s|\Z)")
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_İ]++)([!-&(-/:-@\[-^`{-~]++)")
 _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids binary, part int, before long"
@@ -36,9 +38,10 @@ TOKEN_SCHEMA = "doc_id long, n_tokens long, ids binary, part int, before long"
 
 def pieces(text: str) -> list[str]:
     """Cut a text before each white space that follows other text."""
-    if "\0" in text or _SPACE_AFTER_SPACE.search(text):
+    if "\0" in text or _SPACE_BEFORE_SPACE.search(text) or _LINE_BEFORE_SPACE.search(text):
         return _PIECES.findall(text)
-    return text.replace(" ", "\0 ").split("\0")  # the same cuts, or fewer, without a regex
+    # The same cuts, or fewer, without a regex.
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class PieceEncoder(dict):
@@ -49,11 +52,15 @@ class PieceEncoder(dict):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        parts = _WORD_AND_MARKS.fullmatch(piece)
-        if parts:  # encoders part a word from the marks after it, but for an apostrophe
-            return self[parts[1]] + self[parts[2]]
-        found = self._encode(piece)
-        ids = struct.pack(f"<{len(found)}I", *found)
+        if parts := _WORD_AND_MARKS.fullmatch(piece):
+            # Encoders part a word from the marks after it, but for an apostrophe; a small İ has
+            # a mark of its own.
+            ids = self[parts[1]] + self[parts[2]]
+        elif piece[:1] == "\n" and piece[1:2].strip():
+            ids = self["\n"] + self[piece[1:]]
+        else:
+            found = self._encode(piece)
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -80,12 +87,17 @@ def library_encoder(tokenizer_file: str) -> PieceEncoder:
 
     # Splitting takes most of the time, and what it makes of a plain word follows letter by letter.
     letters = {ord(c): split(c)[0] for c in map(chr, range(256)) if _PLAIN_WORD.fullmatch(c)}
-    letters[ord(" ")] = "".join(split(" a")).removesuffix(letters[ord("a")])
+    blank = "".join(split(" a")).removesuffix(letters[ord("a")])
+    folds_case = letters[ord("A")] == letters[ord("a")]
 
     def encode(piece: str) -> list[int]:
-        plain = _PLAIN_WORD.fullmatch(piece)
-        return [token.id for part in ([piece.translate(letters)] if plain else split(piece))
-                for token in model.tokenize(part)]
+        if not _PLAIN_WORD.fullmatch(piece):
+            parts = split(piece)
+        elif piece.isascii():
+            parts = [(piece.lower() if folds_case else piece).replace(" ", blank)]
+        else:
+            parts = [piece.replace(" ", blank).translate(letters)]
+        return [token.id for part in parts for token in model.tokenize(part)]
 
     return PieceEncoder(encode)
 
