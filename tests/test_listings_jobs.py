@@ -13,6 +13,7 @@ NAMES = [
     "listings_head", "listings_tail", "listings_shape", "listings_schema_summary",
     "listings_null_counts", "listings_duplicate_count", "listings_rated_above",
     "listings_category_value", "listing_price_history", "seller_listing_quality",
+    "marketplace_prices",
 ]
 
 

@@ -83,7 +83,7 @@ def append_rows(
     Omitted columns take their defaults.  Findings cover the new rows: keys
     already in the table, repeated among the new rows or missing; required
     values; value rules; unique columns; and references into ``parents``
-    (keyed by table name).  Returns ``(table, findings)``: the combined table
+    (keyed by table name; a missing one is an error).  Returns ``(table, findings)``: the combined table
     when there are no findings, else the input table unchanged.  One
     distributed ``isEmpty`` decides.
     """
@@ -105,7 +105,7 @@ def append_rows(
         found.append(_finding(rows.join(taken, col, "left_semi"), "unique", col, key))
     for col, (parent_name, parent_key) in rules.references.items():
         if parents is None or parent_name not in parents:
-            continue
+            raise ValueError(f"{col} refers to {parent_name}, which isn't among the parents")
         known = _found_in(parents[parent_name], parent_key, rows, col)
         found.append(_finding(rows.where(F.col(col).isNotNull()).join(known, col, "left_anti"),
                               "foreign_key", col, key))

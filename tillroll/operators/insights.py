@@ -164,3 +164,25 @@ def repeat_customer_rate(raw: DataFrame) -> DataFrame:
     places = raw.select("segment", "region", "customer_id").distinct()
     return places.join(customer, "customer_id").groupBy("segment", "region").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("_repeat").alias("repeat_rate"))
+
+
+def bought_together(raw: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with its lift over chance.
+
+    An order's basket is its set of products, so repeated and restated lines count
+    once.  ``product_a`` comes before ``product_b``.  ``lift`` compares the orders
+    that hold both products with what their separate frequencies would give.
+    """
+    baskets = raw.select("order_id", "product_id").distinct()
+    orders = raw.select("order_id").agg(F.count_distinct("order_id")).scalar()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (a.join(b, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{side}"),
+                                       F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders_together") * orders / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_a", "orders_b", "orders_together",
+                        lift.alias("lift"))

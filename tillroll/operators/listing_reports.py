@@ -51,3 +51,25 @@ def seller_quality(raw: DataFrame) -> DataFrame:
         "seller", "listings", "priced_share", "avg_rating",
         (F.col("_before") - F.col("listings")).alias("repeats_removed"),
     )
+
+
+def marketplace_prices(raw: DataFrame) -> DataFrame:
+    """Per product on at least two marketplaces: its price range and the cheapest marketplace.
+
+    A product is a title whatever its case and spacing.  A marketplace's price is that of its
+    latest scrape, the lowest one if several share the time.
+    """
+    rows = clean.parse_price(clean.repair_listings(raw), "final_price")
+    title = F.trim(F.regexp_replace(F.lower("title"), r"(?U)\s+", " "))
+    latest = F.max(F.struct("scraped_at", (-F.col("final_price")).alias("negated")))
+    prices = (
+        rows.where("final_price is not null").withColumn("product", title)
+        .where(~F.col("product").isin("", clean.MISSING_MARKER.lower()))
+        .groupBy("product", "source").agg((-latest.getField("negated")).alias("price"))
+    )
+    return prices.groupBy("product").agg(
+        F.count(F.lit(1)).alias("marketplaces"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+        F.min(F.struct("price", "source")).getField("source").alias("cheapest_source"),
+    ).where("marketplaces > 1")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, filters, listing_reports, profiling
-from tillroll.sources.csv import read_written_csv, write_csv
+from tillroll.sources.csv import infer_types, read_csv, read_written_csv, write_csv
 from tillroll.sources.schemas import CLEAN_LISTINGS, LISTINGS
 from tillroll.sources.tables import job_root, new_version, read_table, run_concurrently
 
@@ -161,9 +161,13 @@ def clean_listings_export(spark: SparkSession, source_dir: str, out_dir: str | N
     run writes a new CSV folder under ``out_dir``; the result is read back
     from it, so it shows exactly what the files hold.
     """
-    raw = _raw(spark, source_dir)
+    return _save_cleaned(
+        _raw(spark, source_dir), out_dir or f"{job_root(spark, 'clean_listings_export', source_dir)}/csv")
+
+
+def _save_cleaned(raw: DataFrame, out_dir: str) -> DataFrame:
     # Each export is a new folder under the output folder; nothing is replaced.
-    path = new_version(out_dir or f"{job_root(spark, 'clean_listings_export', source_dir)}/csv")
+    path = new_version(out_dir)
     # Counting the repeats and writing the cleaned rows are independent jobs over the
     # same input; they run side by side.
     repeated, _ = run_concurrently([
@@ -171,7 +175,7 @@ def clean_listings_export(spark: SparkSession, source_dir: str, out_dir: str | N
         lambda: write_csv(clean.clean_listings(raw), path),
     ])
     log.info("listings export: %d repeated rows before clean-up", repeated)
-    return read_written_csv(spark, path, CLEAN_LISTINGS)
+    return read_written_csv(raw.sparkSession, path, CLEAN_LISTINGS)
 
 
 CLEAN_LISTINGS_EXPORT_SQL = f"""
@@ -214,3 +218,27 @@ SELECT p.seller, count(*) AS listings, count(p.final_price) / count(*) AS priced
 FROM priced p JOIN b ON b.seller = p.seller
 GROUP BY p.seller, b.n
 """
+
+
+def marketplace_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prices of the same product across marketplaces, with the cheapest marketplace."""
+    return listing_reports.marketplace_prices(_raw(spark, source_dir))
+
+
+MARKETPLACE_PRICES_SQL = f"""
+WITH {_CLEANED},
+t AS (SELECT trim(regexp_replace(lower(title), '\\s+', ' ', 'g')) AS product, source, scraped_at,
+             final_price FROM priced WHERE final_price IS NOT NULL),
+l AS (SELECT product, source, max(scraped_at) AS scraped_at FROM t
+      WHERE product NOT IN ('', 'not available') GROUP BY 1, 2),
+p AS (SELECT product, source, min(final_price) AS price FROM t JOIN l
+      USING (product, source, scraped_at) GROUP BY 1, 2)
+SELECT product, count(*) AS marketplaces, min(price) AS lowest_price, max(price) AS highest_price,
+       first(source ORDER BY price, source) AS cheapest_source
+FROM p GROUP BY product HAVING count(*) > 1
+"""
+
+
+def clean_listings_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Clean listings from CSV files whose column types the files' content tells."""
+    return _save_cleaned(infer_types(read_csv(spark, csv_path, multi_line=True)), out_dir)

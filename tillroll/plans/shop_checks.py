@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import changes, constraints
+from tillroll.operators import changes, constraints, loading
 from tillroll.sources import partitioned
-from tillroll.sources.tables import job_root, new_version, read_table, run_sql
+from tillroll.sources.tables import (
+    job_root,
+    load_table,
+    new_version,
+    read_current,
+    read_table,
+    run_sql,
+)
 
 SHOP_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items"]
 
@@ -156,3 +164,61 @@ def adhoc_sql(spark: SparkSession, source_dir: str, query: str = DEFAULT_ADHOC_Q
     tables = {name: read_table(spark, source_dir, name) for name in ADHOC_TABLES
               if "{" + name + "}" in query}
     return run_sql(spark, query, **tables)
+
+
+def load_shop_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
+                     ) -> DataFrame:
+    """Fill the four shop tables with every sound row and report how many rows each took.
+
+    Each filled table is a new version under the output folder.  Rejected rows go to
+    ``<table>_rejected`` with the rules that they break.
+    """
+    root = out_dir or job_root(spark, "load_shop_tables", source_dir)
+    filled: dict[str, DataFrame] = {}
+    report = None
+    for name in SHOP_TABLES:  # a table comes after those it refers to
+        source = read_table(spark, source_dir, name)
+        judged = loading.judge_rows(source, constraints.SHOP_RULES[name], filled)
+        load_table(judged, f"{root}/{name}_judged")
+        judged = read_current(spark, f"{root}/{name}_judged")
+        sound = F.size(loading.BROKEN) == 0
+        load_table(judged.where(sound).drop(loading.BROKEN), f"{root}/{name}")
+        load_table(judged.where(~sound), f"{root}/{name}_rejected")
+        filled[name] = read_current(spark, f"{root}/{name}")
+        counts = judged.agg(F.count_if(sound).alias("inserted"), F.count_if(~sound).alias("rejected"))
+        row = counts.select(
+            F.lit(name).alias("table_name"),
+            F.lit(source.count()).cast("bigint").alias("rows_read"), "inserted", "rejected")
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
+_LOAD_TEMPLATE = """
+{0}_d AS (SELECT DISTINCT * FROM shop_{0}),
+{0}_s AS (SELECT * FROM {0}_d WHERE {2} AND {1} IN (
+    SELECT {1} FROM {0}_d GROUP BY {1} HAVING count(*) = 1))"""
+_LOAD_STEPS = ",".join(_LOAD_TEMPLATE.format(*step) for step in [
+    ("customers", "customer_id", "first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT "
+     "NULL AND city IS NOT NULL AND state IS NOT NULL AND join_date IS NOT NULL"),
+    ("products", "product_id", "product_name IS NOT NULL AND category IS NOT NULL AND brand IS NOT "
+     "NULL AND unit_price > 0 AND stock_qty >= 0"),
+    ("orders", "order_id", "order_date IS NOT NULL AND status IS NOT NULL AND total_amount >= 0 AND "
+     "customer_id IN (SELECT min(customer_id) FROM customers_s GROUP BY email)"),
+    ("order_items", "item_id", "quantity > 0 AND unit_price > 0 AND coalesce(discount_pct BETWEEN 0 "
+     "AND 100, true) AND order_id IN (SELECT order_id FROM orders_s) AND product_id IN (SELECT "
+     "product_id FROM products_s)"),
+])
+LOAD_SHOP_TABLES_SQL = f"""
+WITH {_LOAD_STEPS},
+n AS (
+    SELECT 'shop_customers' AS table_name, (SELECT count(*) FROM shop_customers) AS rows_read,
+           (SELECT count(DISTINCT email) FROM customers_s) AS inserted,
+           (SELECT count(*) FROM customers_d) AS different
+    UNION ALL SELECT 'shop_products', (SELECT count(*) FROM shop_products),
+           (SELECT count(*) FROM products_s), (SELECT count(*) FROM products_d)
+    UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders),
+           (SELECT count(*) FROM orders_s), (SELECT count(*) FROM orders_d)
+    UNION ALL SELECT 'shop_order_items', (SELECT count(*) FROM shop_order_items),
+           (SELECT count(*) FROM order_items_s), (SELECT count(*) FROM order_items_d))
+SELECT table_name, rows_read, inserted, different - inserted AS rejected FROM n
+"""

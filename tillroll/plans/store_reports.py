@@ -480,3 +480,19 @@ SELECT segment, region, count(DISTINCT customer_id) AS customers,
        AS repeat_rate
 FROM store_lines JOIN c USING (customer_id) GROUP BY segment, region
 """
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, how often, and how much more often than chance."""
+    return insights.bought_together(_raw(spark, source_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM store_lines),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, sa.n AS orders_a, sb.n AS orders_b, orders_together,
+       orders_together * (SELECT count(DISTINCT order_id) FROM store_lines) / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b
+"""

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import normalize
+from tillroll.sources.csv import read_csv_encoded
+from tillroll.sources.schemas import STORE_LINES
 from tillroll.sources.tables import (
+    append_rows_once,
+    complete_versions,
     create_table_as,
     job_root,
     load_table,
     read_current,
+    read_parts,
     read_table,
     run_concurrently,
 )
@@ -66,3 +71,38 @@ UNION ALL SELECT 'store_order_lines', count(*) FROM (
     SELECT DISTINCT row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_id,
            sales, quantity, discount, profit FROM store_lines)
 """
+
+
+def load_store_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Load the Windows-1252 CSV export and derive the store tables from it; return the raw rows.
+
+    Headers such as ``Customer ID`` become ``customer_id``.  All four tables are new
+    versions under ``out_dir``, where the newest complete version is the table.
+    """
+    export = normalize.snake_case_columns(read_csv_encoded(spark, csv_path, multi_line=True))
+    load_table(export.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                               for f in STORE_LINES.fields]), f"{out_dir}/store_raw")
+    raw = read_current(spark, f"{out_dir}/store_raw")
+    run_concurrently([lambda name=name, derive=derive: load_table(derive(raw), f"{out_dir}/{name}")
+                      for name, derive in DERIVED.items()])
+    return raw
+
+
+def refresh_store_tables(export: DataFrame, folder: str) -> DataFrame:
+    """Add what the next sales export brings to the stored tables at ``folder``; report row counts.
+
+    Stored rows stay, so a restated line lies beside its earlier version.  The same
+    export again, also after a stop midway, adds nothing that is there already.
+    """
+    spark = export.sparkSession
+
+    def refresh(name: str) -> tuple[str, int, int, int]:
+        held = complete_versions(spark, f"{folder}/{name}")
+        before = read_parts(spark, f"{folder}/{name}").count() if held else 0
+        append_rows_once(DERIVED[name](export), f"{folder}/{name}")
+        after = read_parts(spark, f"{folder}/{name}").count()
+        return name, before, after - before, after
+
+    counts = run_concurrently([lambda name=name: refresh(name) for name in DERIVED])
+    return spark.createDataFrame(
+        counts, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Tokens read as missing values, as common CSV tooling does.
-NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "None", "nan", "n/a", "<NA>", "#N/A"]
+NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "None", "nan", "n/a"]
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -86,6 +86,36 @@ def read_csv(
     )
 
 
+# What the text of a value must look like for each type that a column may get.
+_TYPE_PATTERNS = {"timestamp": r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"}
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Give text columns the type that all their values have, found in one pass over all rows.
+
+    A column becomes whole numbers or doubles only if each value is written as that
+    type writes it, so codes with leading zeros and prices such as ``1.50`` stay text.
+    Timestamps need a date and a time.  Columns without values stay text.
+    """
+
+    def fits(column: str, kind: str):
+        value, typed = F.col(f"`{column}`"), F.col(f"`{column}`").try_cast(kind)
+        same = value.rlike(_TYPE_PATTERNS[kind]) if kind in _TYPE_PATTERNS else (
+            typed.cast("string") == value)
+        return F.bool_and(value.isNull() | F.coalesce(typed.isNotNull() & same, F.lit(False)))
+
+    kinds = ["bigint", "double", "timestamp"]
+    texts = [c for c, t in df.dtypes if t == "string"]
+    found = df.agg(*[
+        F.when(F.count(f"`{c}`") == 0, None).otherwise(F.coalesce(
+            *[F.when(fits(c, kind), F.lit(kind)) for kind in kinds])).alias(c)
+        for c in texts
+    ]).first() if texts else None
+    return df.select(*[
+        F.col(f"`{c}`").try_cast(found[c]).alias(c) if c in texts and found[c] else F.col(f"`{c}`")
+        for c in df.columns])
+
+
 def fix_cp1252(df: DataFrame) -> DataFrame:
     """Map C1 control characters to the Windows-1252 characters of the same bytes.
 
@@ -111,6 +141,15 @@ def read_csv_encoded(
     return read_csv(spark, path, multi_line=multi_line, encoding=encoding)
 
 
+def write_cp1252_csv(df: DataFrame, path: str) -> None:
+    """Write a new CSV folder in Windows-1252; characters it lacks become one ``?`` each."""
+    lacking = f"[^\\x00-\\x7F\\xA0-\\xFF{_CP1252_CHARS}]"
+    encoded = df.select(*[
+        (F.translate(F.regexp_replace(f"`{c}`", lacking, "?"), _CP1252_CHARS, _C1_CHARS)
+         if t == "string" else F.col(f"`{c}`")).alias(c) for c, t in df.dtypes])
+    encoded.write.options(**CSV_WRITE_OPTIONS).option("encoding", "ISO-8859-1").csv(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV folder with a header line and no index column.
 

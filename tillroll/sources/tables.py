@@ -166,6 +166,30 @@ def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def append_rows_once(rows: DataFrame, folder: str) -> None:
+    """Add those of ``rows`` to the table at ``folder`` that it doesn't hold yet, each once.
+
+    Rows are compared on all columns, null equal to null.  The new ones become a part
+    of their own beside the earlier parts.  A part counts once it is complete, so a
+    stopped run can be repeated.
+    """
+    spark = rows.sparkSession
+    held = complete_versions(spark, folder)
+    new = rows.subtract(spark.read.parquet(*held)) if held else rows.distinct()
+    new.write.parquet(new_version(folder))
+
+
+def read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """All complete parts of a table that :func:`append_rows_once` fills."""
+    return spark.read.parquet(*complete_versions(spark, folder))
+
+
+def complete_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[str]:
+    """The complete ``<prefix>...`` subfolders of ``folder``, in order of name."""
+    paths = [f"{folder.rstrip('/')}/{prefix}{name}" for name in subfolders(spark, folder, prefix)]
+    return [path for path in paths if path_exists(spark, f"{path}/_SUCCESS")]
+
+
 def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str | None:
     """The complete ``<prefix>...`` subfolder of ``folder`` whose name sorts last.
 
