@@ -110,11 +110,13 @@ def document_marks(documents: DataFrame) -> DataFrame:
 def marked_windows(documents: DataFrame) -> DataFrame:
     """The windows of each document whose mark is among its ``marks``, the first of equal ones.
 
+    Documents whose ``marks`` are null have none.
     A window is named by a fingerprint of 128 bits.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("marks").is_valid())
             doc_ids, wanted = batch.column("doc_id").cast(pa.int64()), batch.column("marks")
             for words in slices(batch.column("text")):
                 names = word_hashes(words)
@@ -147,7 +149,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     wanted = marks.join(common.select("mark"), "mark").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks"))
-    windows = marked_windows(documents.select("doc_id", "text").join(wanted, "doc_id"))
+    # A left join deals the texts out just as the callers' own joins do, so Spark does it once.
+    windows = marked_windows(documents.select("doc_id", "text").join(wanted, "doc_id", "left"))
     owners = windows.groupBy("one", "two").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     return (windows.join(owners, ["one", "two"]).where("doc_id > owner")
