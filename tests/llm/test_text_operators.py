@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import (
@@ -24,6 +25,7 @@ from tillroll.llm import (
 )
 from tillroll.llm.components import connected_components
 from tillroll.llm.rans import Coder, frequency_table
+from tillroll.llm.text import slices, word_hashes
 from tillroll.llm.tokens import library_encoder
 
 SCHEMA = "doc_id long, text string, part int, ids string, score string"
@@ -199,6 +201,36 @@ def test_near_copies_share_a_group(spark, nothing):
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
+def groups_by_all_pairs(texts: list[str]) -> dict[int, int]:
+    """The smallest text that each text reaches over similar pairs."""
+    shingles = [near_duplicates.labelled_shingles(word_hashes(words))
+                for text in texts for words in slices(pa.array([text]))]
+    groups = list(range(len(texts)))
+    for i, one in enumerate(shingles):
+        for j in range(i):
+            if groups[i] != groups[j] and near_duplicates.similarity(
+                    one, shingles[j]) >= near_duplicates.LEAST_SIMILARITY:
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    return dict(enumerate(groups))
+
+
+def test_copies_of_a_missing_original_group_like_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)  # several blocks
+    pick = random.Random(6)
+    base = prose(6, 300).split()
+    texts = []
+    for i in range(300):  # most pairs are just too different
+        words = list(base)
+        for place in pick.sample(range(300), 5):
+            words[place] = f"changed{i}x{place}"
+        texts.append(" ".join(words))
+    expected = groups_by_all_pairs(texts)
+    rows = near_duplicates.group_near_duplicates(as_documents(spark, texts)).collect()
+    assert 200 < len(set(expected.values())) < 300
+    assert {r.doc_id: r.group_id for r in rows} == expected
+
+
 def test_components_reach_the_smallest_node(spark):
     path = [(i, i + 1) for i in range(40)] + [(50, 52), (52, 51), (60, 60)]
     found = {r.node: r.component for r in connected_components(

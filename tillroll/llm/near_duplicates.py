@@ -11,10 +11,10 @@ number of aligned shingles divided by that of all different ones.
 Texts with the same words in the same order are one text here from the start.
 A bucket holds the texts that share a sketch.  All texts of a bucket are compared
 with its most central one, which has the most neighbours over all buckets, as the
-original of many copies has.  Buckets that this leaves in several groups are
-compared further: small ones in full, large ones with their next central text,
-again and again until a round finds no new link.  So a large group of copies
-costs a few comparisons for each member, not one for each pair.
+original of many copies has.  In buckets that this leaves in several groups, all
+texts of different groups are compared: pair by pair in small buckets, and block
+by block in large ones, where a matrix product counts the common shingles of all
+pairs of two blocks and only pairs with enough of them are aligned.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ import hashlib
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +38,14 @@ LEAST_SIMILARITY = 0.8
 SKETCHES = 48
 SKETCH_SIZE = 8
 SMALL_BUCKET = 12
-"""Buckets of up to this many texts are compared in full where needed."""
+"""Buckets of up to this many texts are compared pair by pair, larger ones in blocks."""
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 1 << 23
+"""Blocks hold about this many texts and bytes at most; a longer text is one block."""
 
 _BLOCK = 1 << 16
+_COLUMNS = 1 << 14
+_LEAST_SHARE = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -84,7 +88,7 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
 def similarity(first: np.ndarray, second: np.ndarray) -> float:
     """The share of labelled shingles that align in order, for pairs that can be similar enough."""
     total = len(first) + len(second)
-    least = math.ceil(LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * total - 1e-6)
+    least = math.ceil(_LEAST_SHARE * total - 1e-6)
     if min(len(first), len(second)) < least:
         return 0.0
     _, left, right = np.intersect1d(first, second, assume_unique=True, return_indices=True)
@@ -103,6 +107,61 @@ def similarity(first: np.ndarray, second: np.ndarray) -> float:
     return aligned / (total - aligned)
 
 
+def common_shingles(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """How many labelled shingles each text of ``first`` has in common with each of ``second``."""
+    counts = np.zeros((len(first), len(second)), np.int64)
+    sides = [(np.concatenate(side), np.repeat(np.arange(len(side)), [len(x) for x in side]))
+             for side in (first, second)]
+    if first is second:
+        names, often = np.unique(sides[0][0], return_counts=True)
+        names = names[often > 1]
+    else:
+        names = np.intersect1d(sides[0][0], sides[1][0])
+    for start in range(0, len(names), _COLUMNS):
+        some = names[start:start + _COLUMNS]
+        tables = []
+        for shingles, rows in sides[:1] if first is second else sides:
+            columns = np.minimum(np.searchsorted(some, shingles), len(some) - 1)
+            held = some[columns] == shingles
+            table = np.zeros((rows[-1] + 1, len(some)), np.float32)
+            table[rows[held], columns[held]] = 1
+            tables.append(table)
+        counts += (tables[0] @ tables[-1].T).astype(np.int64)
+    return counts
+
+
+def block_links(
+    first: list[np.ndarray], second: list[np.ndarray], groups: list[int]
+) -> list[tuple[int, int]]:
+    """Similar pairs of ``first`` and ``second`` that join all groups that such pairs join.
+
+    ``groups`` has the group of each text of ``first``, then of ``second`` unless both are the
+    same list.  Pairs are places in ``first`` and ``second``.
+    """
+    own = np.array(groups[:len(first)])
+    other = own if first is second else np.array(groups[len(first):])
+    total = np.add.outer([len(x) for x in first], [len(x) for x in second])
+    near = common_shingles(first, second) >= np.ceil(_LEAST_SHARE * total - 1e-6)
+    near &= own[:, None] != other
+    if first is second:
+        near = np.triu(near)
+    above: dict[int, int] = {}
+
+    def top(group: int) -> int:
+        while group in above:
+            above[group] = above.get(above[group], above[group])
+            group = above[group]
+        return group
+
+    links = []
+    for i, j in np.argwhere(near).tolist():
+        one, two = top(int(own[i])), top(int(other[j]))
+        if one != two and similarity(first[i], second[j]) >= LEAST_SIMILARITY:
+            above[one] = two
+            links.append((i, j))
+    return links
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """For each row, ``doc_id``, a ``digest`` of its words (null if it has none) and ``sketches``."""
 
@@ -186,40 +245,77 @@ def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     sources = documents.select("doc_id", "text").join(
         central.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").checkpoint()
     rank = F.struct("near", (-F.col("text_id")).alias("id"))
-    placed = shared.join(central, "text_id").select(
-        "sketch", "size", "text_id", rank.alias("rank"), F.col("text_id").alias("component"))
-    leaders = placed.groupBy("sketch").agg(F.max("rank").alias("leader"))
-    links = tested = None
-    for number in count():
-        leaders = leaders.checkpoint()
-        led = placed.join(leaders, "sketch").withColumn("leader_id", -F.col("leader.id"))
-        pairs = led.where("text_id != leader_id").select(
-            F.col("leader_id").alias("a"), F.col("text_id").alias("b"), "component")
-        if tested is not None:
-            of_leader = groups.select(F.col("node").alias("a"), F.col("component").alias("other"))
-            pairs = pairs.join(of_leader, "a", "left").where(
-                F.col("component") != F.coalesce("other", "a"))
-        pairs = pairs.select("a", "b")
-        if number == 1:
-            one, two = (placed.where(F.col("size") <= SMALL_BUCKET).alias(n) for n in ("one", "two"))
-            pairs = pairs.union(one.join(two, "sketch").where(
-                "one.text_id < two.text_id and one.component != two.component"
-            ).select("one.text_id", "two.text_id"))
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = verify_pairs(pairs, sources).checkpoint()
-        links = found if links is None else links.union(found)
-        if number and found.isEmpty():
-            return links
-        tested = pairs if tested is None else tested.union(pairs)
-        groups = connected_components(links)
-        placed = placed.drop("component").join(
-            groups.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
-            "component", F.coalesce("component", "text_id"))
-        unsettled = placed.groupBy("sketch").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        placed = placed.join(unsettled.select("sketch"), "sketch").select(*placed.columns).checkpoint()
-        leaders = placed.join(leaders, "sketch").where("rank < leader").groupBy("sketch").agg(
-            F.max("rank").alias("leader"))
+    placed = shared.join(central, "text_id").select("sketch", "size", "text_id", rank.alias("rank"))
+    leaders = placed.groupBy("sketch").agg((-F.max("rank")["id"]).alias("a"))
+    tested = placed.join(leaders, "sketch").where("text_id != a").select(
+        "a", F.col("text_id").alias("b")).distinct().checkpoint()
+    links = verify_pairs(tested, sources).checkpoint()
+
+    groups = connected_components(links).withColumnRenamed("node", "text_id")
+    placed = shared.join(groups, "text_id", "left").withColumn(
+        "component", F.coalesce("component", "text_id"))
+    unsettled = placed.groupBy("sketch").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = placed.join(unsettled, "sketch", "left_semi").checkpoint()
+    one, two = (placed.where(F.col("size") <= SMALL_BUCKET).alias(n) for n in ("one", "two"))
+    pairs = one.join(two, "sketch").where(
+        "one.text_id < two.text_id and one.component != two.component").select(
+        F.col("one.text_id").alias("a"), F.col("two.text_id").alias("b")).distinct()
+    either = tested.union(tested.select("b", "a"))
+    pairs = pairs.join(either, ["a", "b"], "left_anti").checkpoint()
+    return links.union(verify_pairs(pairs, sources)).union(
+        _compare_blocks(placed.where(F.col("size") > SMALL_BUCKET), sources)).checkpoint()
+
+
+def _compare_blocks(placed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Links between texts of different components that share a bucket.
+
+    Each text is in one block: of its component, if that fills a block, or else of the largest
+    bucket around it.  Two blocks are compared once, however many buckets they share.
+    """
+    largest = placed.groupBy("text_id").agg(F.max(F.struct("size", "sketch")).alias("bucket"))
+    around = placed.join(largest, "text_id").groupBy("sketch").agg(F.max("bucket").alias("bucket"))
+    homes = placed.join(around, "sketch").groupBy("text_id", "component").agg(
+        F.max("bucket")["sketch"].alias("bucket"))
+    crowds = homes.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK_TEXTS)
+    homes = homes.join(crowds, "component", "left").select(
+        "text_id", "component", F.col("n").isNotNull().alias("whole"),
+        F.when(F.col("n").isNotNull(), F.col("component")).otherwise(F.col("bucket")).alias("home"))
+    lengths = sources.groupBy(F.col("doc_id").alias("text_id")).agg(
+        F.min(F.octet_length("text")).alias("length"))
+    homes = homes.join(lengths, "text_id").checkpoint()
+    parts = homes.groupBy("whole", "home").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("length") / BLOCK_BYTES)).alias("parts"))
+    blocks = homes.join(parts, ["whole", "home"]).select(
+        "text_id", "component",
+        F.struct("whole", "home", F.expr("pmod(xxhash64(text_id), parts)").alias("part")).alias("block"))
+    blocks = blocks.checkpoint()
+    seen = placed.select("sketch", "text_id").join(blocks, "text_id").select("sketch", "block").distinct()
+    seen = seen.checkpoint()
+    cells = seen.withColumnRenamed("block", "a").join(seen.withColumnRenamed("block", "b"), "sketch").where(
+        "a <= b and not (a.whole and b.whole and a.home = b.home)").select("a", "b").distinct()
+    sides = cells.select("a", "b", F.col("a").alias("block"), F.lit(False).alias("second")).union(
+        cells.where("a != b").select("a", "b", "b", F.lit(True)))
+    texts = blocks.join(sources.withColumnRenamed("doc_id", "text_id"), "text_id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, groups, shingles = ([], []), ([], []), ([], [])
+        for batch in cell.to_batches():
+            sides = batch.column("second").to_pylist()
+            for side, text_id, group in zip(sides, batch.column("text_id").to_pylist(),
+                                            batch.column("component").to_pylist(), strict=True):
+                ids[side].append(text_id)
+                groups[side].append(group)
+            row = iter(sides)
+            for words in slices(batch.column("text")):
+                names = word_hashes(words)
+                for start, end in zip(words.bounds, words.bounds[1:], strict=False):
+                    shingles[next(row)].append(labelled_shingles(names[start:end]))
+        other = 1 if ids[1] else 0
+        found = block_links(shingles[0], shingles[other], groups[0] + groups[1])
+        return pa.table({"a": pa.array([ids[0][i] for i, _ in found], pa.int64()),
+                         "b": pa.array([ids[other][j] for _, j in found], pa.int64())})
+
+    return sides.join(texts, "block").select(
+        F.struct("a", "b").alias("cell"), "second", "text_id", "component", "text"
+    ).groupBy("cell").applyInArrow(compare, "a long, b long")
