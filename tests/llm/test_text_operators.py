@@ -231,6 +231,15 @@ def test_copies_of_a_missing_original_group_like_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in rows} == expected
 
 
+def test_short_texts_group_like_all_pairs(spark):
+    texts = []
+    for count in range(6, 21):
+        words = [f"w{count}x{i}" for i in range(count)]
+        texts += [" ".join(x) for x in (words, words[:-1], [*words, "more"], [*words[:-1], "other"])]
+    rows = near_duplicates.group_near_duplicates(as_documents(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in rows} == groups_by_all_pairs(texts)
+
+
 def test_components_reach_the_smallest_node(spark):
     path = [(i, i + 1) for i in range(40)] + [(50, 52), (52, 51), (60, 60)]
     found = {r.node: r.component for r in connected_components(

@@ -8,6 +8,10 @@ are compared: an alignment finds the shingles they have in common in the same
 order, within the band that a similar pair can't leave.  The similarity is the
 number of aligned shingles divided by that of all different ones.
 
+A short text has too few shingles for that: one edit can change all its sketches.
+Its rarest shingles take their place, as many as a similar text can't all lack, so
+no similar pair with a short text is missed.
+
 Texts with the same words in the same order are one text here from the start.
 A bucket holds the texts that share a sketch.  All texts of a bucket are compared
 with its most central one, which has the most neighbours over all buckets, as the
@@ -37,6 +41,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 SKETCHES = 48
 SKETCH_SIZE = 8
+SHORT_TEXT = 40
+"""Texts of up to this many shingles are found by their rarest shingles, not by sketches."""
 SMALL_BUCKET = 12
 """Buckets of up to this many texts are compared pair by pair, larger ones in blocks."""
 BLOCK_TEXTS = 256
@@ -163,24 +169,48 @@ def block_links(
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """For each row, ``doc_id``, a ``digest`` of its words (null if it has none) and ``sketches``."""
+    """For each row, ``doc_id``, a ``digest`` of its words (null if it has none) and ``sketches``.
+
+    Short texts, and those that can be similar to one, have their ``shingles`` too.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests: list[bytes | None] = []
             sketches: list[np.ndarray] = []
+            short: list[np.ndarray | None] = []
             for words in slices(batch.column("text")):
                 names = word_hashes(words)
                 for start, end in zip(words.bounds, words.bounds[1:], strict=False):
                     own = names[start:end]
                     digests.append(hashlib.sha256(own).digest()[:16] if len(own) else None)
-                    sketches.append(order_sketches(labelled_shingles(own)).view(np.int64))
+                    shingles = labelled_shingles(own)
+                    sketches.append(order_sketches(
+                        shingles if len(shingles) > SHORT_TEXT else shingles[:0]).view(np.int64))
+                    short.append(shingles.view(np.int64)
+                                 if len(shingles) * LEAST_SIMILARITY <= SHORT_TEXT else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "digest", "sketches"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(short, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "sketches", "shingles"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, digest binary, sketches array<long>")
+        sketch, "doc_id long, digest binary, sketches array<long>, shingles array<long>")
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """For each text with ``shingles``, its rarest ones, of which similar texts share one.
+
+    A similar text lacks at most a fifth of the shingles, so one more than that is enough, as
+    all texts choose by the same order.
+    """
+    shingles = texts.select("text_id", F.explode("shingles").alias("sketch"))
+    often = shingles.groupBy("sketch").agg(F.count("*").alias("often"))
+    ranked = shingles.join(often, "sketch").groupBy("text_id").agg(
+        F.sort_array(F.collect_list(F.struct("often", "sketch"))).alias("ranked"))
+    enough = F.floor(F.size("ranked") * (1 - LEAST_SIMILARITY) + 1e-6).cast("int") + 1
+    return ranked.select("text_id", F.explode(F.slice("ranked", F.lit(1), enough)).alias("one")).select(
+        "text_id", "one.sketch")
 
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -225,7 +255,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     rows = sketch_documents(documents).checkpoint()
     texts = (rows.where("digest is not null").groupBy("digest")
-             .agg(F.min("doc_id").alias("text_id"), F.min_by("sketches", "doc_id").alias("sketches")))
+             .agg(F.min("doc_id").alias("text_id"), F.min_by("sketches", "doc_id").alias("sketches"),
+                  F.min_by("shingles", "doc_id").alias("shingles")))
     texts = texts.checkpoint()
     groups = connected_components(_links(texts, documents))
     names = (texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
@@ -238,7 +269,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     """Links between similar texts, enough to connect what belongs together."""
-    members = texts.select("text_id", F.explode("sketches").alias("sketch"))
+    members = texts.select("text_id", F.explode("sketches").alias("sketch")).union(
+        rarest_shingles(texts)).checkpoint()
     sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
     shared = members.join(sizes, "sketch").checkpoint()
     central = shared.groupBy("text_id").agg(F.sum("size").alias("near"))
