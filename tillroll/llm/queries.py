@@ -12,10 +12,13 @@ from tillroll.llm import (
     code_search,
     embedding_links,
     language_id,
+    license_scan,
     near_duplicates,
     packing,
     quality,
     repeated_passages,
+    target_resampling,
+    token_alignment,
     token_archive,
     web_archive,
 )
@@ -107,3 +110,23 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ten nearest binary codes for every fiftieth embedding, among all."""
     codes = code_search.binary_codes(read_table(spark, source_dir, "embeddings"))
     return code_search.nearest_codes(codes, F.col("vec_id") % 50 == 0)
+
+
+def draw_benchmark_like(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words resemble the benchmark's."""
+    return target_resampling.resample_documents(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def align_tokenizers(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str = TOKENIZER_DIR
+) -> DataFrame:
+    """Align two encodings of all documents and count which tokens stand for each other."""
+    return token_alignment.align_tokens(
+        read_table(spark, source_dir, "documents"), f"{tokenizer_dir}/byte_bpe_50k.json",
+        f"{tokenizer_dir}/piece_bpe_32k.model")
+
+
+def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the licences that documents name or quote."""
+    return license_scan.scan_licenses(read_table(spark, source_dir, "documents"))
