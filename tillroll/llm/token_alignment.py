@@ -44,6 +44,9 @@ KNOWN_PIECES = 200_000
 MERGED_PAIRS = 1 << 18
 """Pairs of all runs that one task merges, about."""
 
+FEW_LINKS = 64
+"""Links of a larger group are counted by different ids, as it may repeat a few very often."""
+
 BLOCK_CHARS = 1 << 20
 """Longer texts are cut into blocks of about this length between two words."""
 
@@ -146,18 +149,20 @@ class Aligner(dict):
                 if end in a_ends:
                     found.append((a[i:a_ends[end]], b[j:k]))
                     i, j = a_ends[end], k
-        links: Counter[int] = Counter()
+        links = 0
         for own, other in found:
-            if len(own) == len(other) == 1:
-                links[own[0] * self.second_size + other[0]] += 1
+            size = len(own) * len(other)
+            links += size
+            if size <= FEW_LINKS:
+                self.pairs.extend([x * self.second_size + y for x in own for y in other])
+                self.times.extend([1] * size)
             else:
                 for (x, m), (y, n) in product(Counter(own).items(), Counter(other).items()):
-                    links[x * self.second_size + y] += m * n
+                    self.pairs.append(x * self.second_size + y)
+                    self.times.append(m * n)
         self.groups.append(";".join(
-            f"{','.join(map(str, own))}|{','.join(map(str, other))}" for own, other in found))
-        self.sizes.extend((len(a), len(b), len(found), links.total()))
-        self.pairs.extend(links)
-        self.times.extend(links.values())
+            [f"{','.join(map(str, own))}|{','.join(map(str, other))}" for own, other in found]))
+        self.sizes.extend((len(a), len(b), len(found), links))
         self.bounds.append(len(self.pairs))
         return number
 
