@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tillroll.operators import changes
 from tillroll.operators.aggregates import join_month_cohorts
 from tillroll.plans import order_batches
 from tillroll.sources import tables
@@ -99,6 +100,73 @@ def test_late_batches_are_applied_and_unfinished_runs_are_not_trusted(spark, tmp
     assert late["new_orders"].count() == 0
 
 
+def test_settled_batches_of_a_long_chain_leave_the_loop(spark, monkeypatch):
+    last = 16  # batches 1 to 16 each want two products of which their neighbours want one
+    rows = {
+        "demand": ([(b, p, 3, 5) for b in range(1, last + 1) for p in (b, b + 1)],
+                   "batch_id long, product_id long, _q long, stock_qty long"),
+        "key": ([("order", 7, 1), ("order", 7, 15)], "_kind string, _key long, batch_id long"),
+        "ref": ([(13, 50), (11, 60)], "batch_id long, order_id long"),
+        "provider": ([(50, 1), (60, 2)], "order_id long, batch_id long"),
+    }
+    judged, judge = [], changes._blocked
+
+    def count_judged(parts, *args):
+        judged.append(parts.select("batch_id").distinct().count())
+        return judge(parts, *args)
+
+    monkeypatch.setattr(changes, "_blocked", count_judged)
+    tables.ensure_checkpoint_dir(spark)
+    outcomes, reasons = changes._settle_contested(changes._tagged(
+        [(name, spark.createDataFrame(*part)) for name, part in rows.items()]).checkpoint())
+    # 11 lacks an order of batch 2, so 12 gets its products, 13 doesn't, and 15 lacks its key.
+    assert sorted(r.batch_id for r in outcomes.collect()) == [1, 3, 5, 7, 9, 12, 14, 16]
+    why = {(r.batch_id, r.rule) for r in reasons.collect()}
+    assert {b for b, _ in why} == {2, 4, 6, 8, 10, 11, 13, 15}
+    assert {(11, "foreign_key"), (15, "primary_key"), (13, "stock")} <= why
+    assert judged[1] == last
+    assert judged[-1] <= last // 2 + 1  # those still open, and the one that stands for the rest
+
+
+def test_attempt_that_finishes_late_replaces_nothing(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    stalled, second, third = (write_shop(spark, str(tmp_path / str(batches)), {
+        b: (CHAIN[b][0], None) for b in batches}) for batches in ((1, 4), (5,), (2,)))
+    commit = order_batches.claim
+
+    def commit_after_two_others(*args):
+        monkeypatch.setattr(order_batches, "claim", commit)
+        assert accepted(order_batches.apply_order_batches(spark, second, out)) == {5}
+        assert accepted(order_batches.apply_order_batches(spark, third, out)) == {2, 5}
+        return commit(*args)
+
+    monkeypatch.setattr(order_batches, "claim", commit_after_two_others)
+    ledger = order_batches.apply_order_batches(spark, stalled, out)
+    assert {r.batch_id: r.accepted for r in ledger.collect()} == {1: False, 2: True, 4: False, 5: True}
+    assert stock(order_batches.current_tables(spark, stalled, out)) == {1: 2, 2: 2, 3: 2, 4: 1000}
+
+
+def test_only_the_first_claim_counts(spark, tmp_path):
+    path = str(tmp_path / "run" / "1")
+    assert tables.claimed_by(spark, path) is None
+    assert [tables.claim(spark, path, name) for name in ("one", "two", "one")] == ["one"] * 3
+    names = tables.run_concurrently([
+        lambda n=n: tables.claim(spark, path + "0", str(n)) for n in range(8)])
+    assert len(set(names)) == 1 and tables.claimed_by(spark, path + "0") == names[0]
+
+
+@pytest.mark.parametrize("status", ["Cancelled\t", "\n CANCELLED", "cancelled\u00a0"])
+def test_cancelled_orders_are_known_by_any_white_space(spark, status):
+    shop = {
+        "shop_orders": spark.createDataFrame([(1, DAY, status), (2, DAY, "Not cancelled")],
+                                             "order_id long, order_date date, status string"),
+        "shop_order_items": spark.createDataFrame([(1, 7, 3), (2, 7, 4)],
+                                                  "order_id long, product_id long, quantity long"),
+        "shop_products": spark.createDataFrame([(7, "p", 1)],
+                                               "product_id long, product_name string, stock_qty long")}
+    assert order_batches.reorder_list(shop, 50).first().units_sold_90d == 4
+
+
 def test_second_placement_starts_from_the_stock_the_first_left(spark, tmp_path):
     source, out = write_shop(spark, str(tmp_path / "in"), CHAIN), str(tmp_path / "out")
     assert order_batches.place_orders(spark, source, 4, out).first().accepted

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
+from tillroll.operators.insights import lift_over_chance
 from tillroll.plans import store_reports as sr
 
 CASES = [
@@ -72,3 +74,9 @@ def test_deciles_are_customer_totals_within_rank_tolerance(spark, small_dir, odd
         assert ranks, v
         target = r["decile"] * n / 10
         assert min(abs(rank - target) for rank in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_lift_holds_beyond_64_bits(spark):
+    row = spark.createDataFrame([(2 * 10**9, 4 * 10**9, 5 * 10**9)],
+                                "orders_together long, orders_a long, orders_b long")
+    assert row.select(lift_over_chance(F.lit(10**10))).first()[0] == 1.0

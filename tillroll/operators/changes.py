@@ -13,11 +13,10 @@ the same outcome as applying them one by one in ``batch_id`` order:
    order or item key, or a reference to another batch's order.  Batches that
    are not contested are accepted outright.
 3. Contested batches are settled by a fixed-point iteration over that small
-   set: each round re-judges every contested batch against the batches
-   accepted in the previous round that come before it.  Batch ``n`` in
-   dependency order is settled after ``n`` rounds at most, and the iteration
-   stops as soon as two rounds agree, which can only happen at the unique
-   sequential outcome.
+   set: each round judges batches against those accepted in the previous
+   round that come before them.  All batches up to the first whose verdict
+   changed are final.  Once they are half of the set they leave it, so the
+   rounds that follow judge only what is still open.
 """
 
 from __future__ import annotations
@@ -286,54 +285,89 @@ def _untag(stacked: DataFrame, tag: str, columns: list[str]) -> DataFrame:
     return stacked.where(F.col("_part") == tag).select(*columns)
 
 
-def _settle_contested(contested: DataFrame, c_demand: DataFrame, c_keys: DataFrame,
-                      c_refs: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fixed point of "accepted if nothing accepted before it blocks it".
+def _blocked(parts: DataFrame, accepted: DataFrame, cuts: list) -> DataFrame:
+    """What the ``accepted`` batches before each contested batch block it with.
 
-    Returns the accepted batches and the reasons the others were rejected.
     Units already taken from a product, and whether a key is already taken,
     are running sums over earlier batches; they are bucketed by batch so a
     product or key wanted by many batches never forms one window task.
     """
-    buckets = int(contested.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    accepted, accepted_size = contested, contested.count()
-    cuts = order_cuts(contested, "batch_id", max(buckets, 2))
+    flag = accepted.select("batch_id", F.lit(1).alias("_acc"))
+    demand = _untag(parts, "demand", ["batch_id", "product_id", "_q", "stock_qty"]).join(
+        flag, "batch_id", "left").withColumn(
+        "_took", F.col("_q") * F.coalesce(F.col("_acc"), F.lit(0)))
+    stock_fail = _violation(
+        running_sum(demand, ["product_id"], "batch_id", "_took", "_used", cuts)
+        .where(F.col("stock_qty") - F.col("_used") - F.col("_q") < 0),
+        "shop_products", "stock", "stock_qty", "product_id")
+    claims = _untag(parts, "key", ["_kind", "_key", "batch_id"]).join(
+        flag, "batch_id", "left").withColumn("_claim", F.coalesce(F.col("_acc"), F.lit(0)))
+    taken = running_sum(claims, ["_kind", "_key"], "batch_id", "_claim", "_taken", cuts) \
+        .where(F.col("_taken") > 0)
+    key_fail = taken.select(
+        "batch_id",
+        F.when(F.col("_kind") == "order", "new_orders").otherwise("new_order_items")
+        .alias("table_name"),
+        F.lit("primary_key").alias("rule"),
+        F.when(F.col("_kind") == "order", "order_id").otherwise("item_id")
+        .alias("column_name"),
+        F.col("_key").alias("row_key"),
+    )
+    refs = _untag(parts, "ref", ["batch_id", "order_id"])
+    live = _untag(parts, "provider", ["order_id", "batch_id"]).join(flag, "batch_id").select(
+        "order_id", F.col("batch_id").alias("_provider"))
+    ref_fail = _violation(
+        refs.join(live, (refs["order_id"] == live["order_id"])
+                  & (live["_provider"] < refs["batch_id"]), "left_anti"),
+        "new_order_items", "foreign_key", "order_id", "order_id")
+    return stock_fail.unionByName(key_fail).unionByName(ref_fail)
+
+
+def _merge_settled(parts: DataFrame, accepted: DataFrame, last: int) -> DataFrame:
+    """Let batch ``last`` stand for all ``accepted`` batches up to it; rejected ones leave."""
+    settled = parts.where((F.col("batch_id") <= last) & (F.col("_part") != "ref")).join(
+        accepted, "batch_id", "left_semi")
+    columns = [c for c in parts.columns if c not in ("batch_id", "_q")]
+    merged = settled.groupBy(*columns).agg(F.sum("_q").alias("_q"), F.lit(last).alias("batch_id"))
+    return parts.where(F.col("batch_id") > last).unionByName(merged)
+
+
+def _settle_contested(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fixed point of "accepted if nothing accepted before it blocks it".
+
+    Returns the accepted batches and the reasons the others were rejected.
+    """
+    spark = parts.sparkSession
+    open_batches = parts.select("batch_id").distinct()
+    accepted, size = open_batches, open_batches.count()
+    outcomes, reasons = open_batches.limit(0), _blocked(parts.limit(0), accepted, [])
+    if not size:
+        return outcomes, reasons
+    cuts = order_cuts(
+        open_batches, "batch_id", max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 2))
+    standing = open_batches.limit(0)  # the batch that stands for those that left, if any did
     while True:
-        flag = accepted.select("batch_id", F.lit(1).alias("_acc"))
-        demand = c_demand.join(flag, "batch_id", "left").withColumn(
-            "_took", F.col("_q") * F.coalesce(F.col("_acc"), F.lit(0)))
-        stock_fail = _violation(
-            running_sum(demand, ["product_id"], "batch_id", "_took", "_used", cuts)
-            .where(F.col("stock_qty") - F.col("_used") - F.col("_q") < 0),
-            "shop_products", "stock", "stock_qty", "product_id")
-        claims = c_keys.join(flag, "batch_id", "left").withColumn(
-            "_claim", F.coalesce(F.col("_acc"), F.lit(0)))
-        taken = running_sum(claims, ["_kind", "_key"], "batch_id", "_claim", "_taken", cuts) \
-            .where(F.col("_taken") > 0)
-        key_fail = taken.select(
-            "batch_id",
-            F.when(F.col("_kind") == "order", "new_orders").otherwise("new_order_items")
-            .alias("table_name"),
-            F.lit("primary_key").alias("rule"),
-            F.when(F.col("_kind") == "order", "order_id").otherwise("item_id")
-            .alias("column_name"),
-            F.col("_key").alias("row_key"),
-        )
-        live = providers.join(flag, "batch_id").select(
-            "order_id", F.col("batch_id").alias("_provider"))
-        ref_fail = _violation(
-            c_refs.join(live, (c_refs["order_id"] == live["order_id"])
-                        & (live["_provider"] < c_refs["batch_id"]), "left_anti"),
-            "new_order_items", "foreign_key", "order_id", "order_id")
-        reasons = stock_fail.unionByName(key_fail).unionByName(ref_fail)
-        failed = reasons.select("batch_id").distinct()
-        nxt = contested.join(failed, "batch_id", "left_anti").checkpoint(eager=True)
-        # A round settles at least the first batch that the round before had wrong, so the
-        # sets agree in the end; this round's reasons are then the reasons against that set.
-        size = nxt.count()
-        if size == accepted_size and nxt.join(accepted, "batch_id", "left_anti").isEmpty():
-            return nxt, reasons
-        accepted, accepted_size = nxt, size
+        blocked = _blocked(parts, accepted.union(standing), cuts)
+        verdicts = (
+            open_batches.join(accepted.withColumn("_before", F.lit(True)), "batch_id", "left")
+            .join(blocked.select("batch_id", F.lit(True).alias("_bad")).distinct(), "batch_id", "left")
+            .select("batch_id", F.col("_before").isNotNull().alias("before"),
+                    F.col("_bad").isNull().alias("now"))
+            .checkpoint(eager=True))
+        changed = verdicts.where("before != now").agg(F.min("batch_id")).first()[0]
+        accepted = verdicts.where("now").select("batch_id")
+        left = 0 if changed is None else verdicts.where(F.col("batch_id") > changed).count()
+        blocked = blocked.join(verdicts, "batch_id", "left_semi")
+        if not left:
+            return outcomes.union(accepted), reasons.unionByName(blocked)
+        if 2 * left <= size:
+            settled = F.col("batch_id") <= changed
+            reasons = reasons.unionByName(blocked.where(settled).checkpoint(eager=True))
+            outcomes = outcomes.union(accepted.where(settled))
+            parts = _merge_settled(parts, accepted.union(standing), changed).checkpoint(eager=True)
+            standing = spark.range(changed, changed + 1).toDF("batch_id")
+            open_batches = verdicts.where(~settled).select("batch_id")
+            accepted, size = accepted.where(~settled), left
 
 
 def judge_batches(
@@ -396,14 +430,8 @@ def judge_batches(
     # The four parts are re-read every round: they are stored once, as one tagged table.
     parts = _tagged([("demand", c_demand), ("key", c_keys), ("ref", c_refs),
                      ("provider", providers)]).checkpoint(eager=True)
-    c_demand, c_keys, c_refs, providers = (
-        _untag(parts, "demand", ["batch_id", "product_id", "_q", "stock_qty"]),
-        _untag(parts, "key", ["_kind", "_key", "batch_id"]),
-        _untag(parts, "ref", ["batch_id", "order_id"]),
-        _untag(parts, "provider", ["order_id", "batch_id"]),
-    )
     contested = parts.select("batch_id").distinct()
-    settled, blocked = _settle_contested(contested, c_demand, c_keys, c_refs, providers)
+    settled, blocked = _settle_contested(parts)
     violations = violations.unionByName(blocked.checkpoint(eager=True))
     accepted = passing.join(contested, "batch_id", "left_anti").unionByName(settled)
 

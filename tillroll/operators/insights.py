@@ -6,7 +6,7 @@ count once); reports over "lines" use the normalized order-lines table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -183,6 +183,11 @@ def bought_together(raw: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{side}"),
                                        F.col("orders").alias(f"orders_{side}")), f"product_{side}")
-    lift = F.col("orders_together") * orders / (F.col("orders_a") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_a", "orders_b", "orders_together",
-                        lift.alias("lift"))
+                        lift_over_chance(F.lit(orders)).alias("lift"))
+
+
+def lift_over_chance(orders: Column) -> Column:
+    """How many times more ``orders_together`` there are than ``orders_a`` and ``orders_b`` lead to expect."""
+    together, a, b = (F.col(f"orders_{name}").cast("double") for name in ("together", "a", "b"))
+    return together * orders / (a * b)

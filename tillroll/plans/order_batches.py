@@ -12,16 +12,17 @@ numbers the run and ``A`` names one attempt at it::
     added_items/run=N/attempt=A/    items added by the run
     products/run=N/attempt=A/       products table after the run
     violations/run=N/attempt=A/     why batches of the run were rejected
-    ledger/run=N/attempt=A/         one row per batch judged (written last)
+    ledger/run=N/attempt=A/         one row per batch judged
+    committed/N                     names the attempt that counts
 
-An attempt counts only once its ledger part exists.  An attempt that stopped
-half way leaves folders nobody reads; the run is redone as a new attempt, so
-nothing written is ever replaced or deleted.
+An attempt commits its run when all its parts are written, by creating the file that
+names it.  Only one can, so an attempt that finishes late changes nothing: it judges
+the batches that are still pending again, as a later run.  One that stopped half way
+leaves folders nobody reads.  Nothing written is ever replaced or deleted.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes
 from tillroll.sources.tables import (
+    claim,
+    claimed_by,
     ensure_checkpoint_dir,
     job_root,
-    latest_version,
     read_table,
     run_concurrently,
-    subfolders,
 )
 
 OUTCOME_COLUMNS = ["batch_id", "accepted", "orders_added", "items_added", "units_removed"]
@@ -50,8 +51,8 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
     """Place one batch (default: the smallest ``batch_id``); report the outcome.
 
     The batch is judged against the shop as earlier placements in the same folder
-    left it.  Its orders, items and lowered stock count together once its ledger
-    part is complete, so a placement that stops half way changes nothing.  A batch
+    left it.  Its orders, items and lowered stock count together once its
+    run is committed, so a placement that stops half way changes nothing.  A batch
     that was placed before isn't placed again; its outcome is reported.
     """
     root = out_dir or job_root(spark, "place_orders", source_dir)
@@ -64,16 +65,12 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
 
 
 def _committed_runs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(run, attempt) of every committed run, in run order.
-
-    A run counts with the first of its attempts whose ledger part is complete.
-    """
-    found = {}
-    for run in subfolders(spark, f"{root}/ledger", "run="):
-        attempt = latest_version(spark, f"{root}/ledger/run={run}", "attempt=")
-        if attempt is not None:
-            found[int(run)] = attempt.rpartition("=")[2]
-    return sorted(found.items())
+    """(run, attempt) of every committed run, in run order."""
+    found, run = [], 1
+    while attempt := claimed_by(spark, f"{root}/committed/{run}"):
+        found.append((run, attempt))
+        run += 1
+    return found
 
 
 def _read_parts(spark: SparkSession, root: str, name: str, runs: list[tuple[int, str]]
@@ -119,9 +116,7 @@ def _apply(spark: SparkSession, source_dir: str, root: str, new_orders: DataFram
     shop = _state(spark, source_dir, root, runs)
     orders, items, products = (
         shop[name] for name in ("shop_orders", "shop_order_items", "shop_products"))
-    # Names of attempts sort backwards in time, so the first complete one is the "latest" name.
-    run = runs[-1][0] + 1 if runs else 1
-    attempt = f"a{(1 << 63) - time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run, attempt = len(runs) + 1, uuid.uuid4().hex
     outcomes, violations = changes.judge_batches(
         orders, items, products, read_table(spark, source_dir, "shop_customers"),
         new_orders, new_items)
@@ -133,14 +128,15 @@ def _apply(spark: SparkSession, source_dir: str, root: str, new_orders: DataFram
         new_items.join(ok, "batch_id", "left_semi"), changes.ITEM_DEFAULTS, items.schema)
     parts = [(add_orders.select("batch_id", *changes.ORDER_COLUMNS), "added_orders"),
              (add_items.select("batch_id", *changes.ITEM_COLUMNS), "added_items"),
-             (changes.adjust_stock(products, add_items), "products"), (violations, "violations")]
+             (changes.adjust_stock(products, add_items), "products"), (violations, "violations"),
+             (outcomes, "ledger")]
     run_concurrently([
         (lambda df=df, name=name: df.write.parquet(_part(root, name, run, attempt)))
         for df, name in parts
     ])
-    # The ledger part is the commit marker of the attempt, so it is written last.
-    outcomes.write.parquet(_part(root, "ledger", run, attempt))
-    return _ledger(spark, root, _committed_runs(spark, root))
+    if claim(spark, f"{root}/committed/{run}", attempt) != attempt:
+        return _apply(spark, source_dir, root, new_orders, new_items)
+    return _ledger(spark, root, [*runs, (run, attempt)])
 
 
 def late_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None
@@ -223,7 +219,7 @@ def stock_reorder_list(spark: SparkSession, source_dir: str, level: int = 50,
 def reorder_list(shop: dict[str, DataFrame], level: int) -> DataFrame:
     """The reorder list of given orders, items and products."""
     last = shop["shop_orders"].agg(F.max("order_date")).scalar()
-    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    cancelled = F.coalesce(F.lower("status").rlike(r"(?U)^\s*cancelled\s*$"), F.lit(False))
     recent = (shop["shop_orders"].where(~cancelled & (F.col("order_date") > F.date_sub(last, 90)))
               .select("order_id").distinct())
     sold = (shop["shop_order_items"].distinct().join(recent, "order_id")

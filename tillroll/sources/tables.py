@@ -9,11 +9,13 @@ single machine may leave that unset; its warehouse folder is used then.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import time
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -203,6 +205,48 @@ def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str
     return None
 
 
+def claim(spark: SparkSession, path: str, owner: str) -> str:
+    """Write ``owner`` to a new file at ``path`` unless there is one; return the name it holds.
+
+    Of several that try, whenever they do, all get the name of the first.  The file appears
+    whole or not at all, as a link on local and network disks and by a rename elsewhere.
+    That needs a file system that never renames onto an existing file, such as HDFS.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    target, own = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = target.getFileSystem(conf)
+    if not fs.exists(target):
+        stream = fs.create(own)
+        stream.write(owner.encode("utf-8"))
+        stream.close()
+        try:
+            if fs.getUri().getScheme() == "file":
+                os.link(own.toUri().getPath(), target.toUri().getPath())
+            else:
+                options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+                hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(own, target, options)
+        except (FileExistsError, Py4JJavaError):
+            if not fs.exists(target):
+                raise
+        fs.delete(own, False)
+    return claimed_by(spark, path)
+
+
+def claimed_by(spark: SparkSession, path: str) -> str | None:
+    """The name in the file that :func:`claim` wrote, or None if there is none."""
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def run_concurrently(actions: list) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent jobs.
 
