@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import changes
 from tillroll.sources.tables import (
     claim,
-    claimed_by,
+    claimed_names,
     ensure_checkpoint_dir,
     job_root,
     read_table,
@@ -66,11 +66,7 @@ def place_orders(spark: SparkSession, source_dir: str, batch: int | None = None,
 
 def _committed_runs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """(run, attempt) of every committed run, in run order."""
-    found, run = [], 1
-    while attempt := claimed_by(spark, f"{root}/committed/{run}"):
-        found.append((run, attempt))
-        run += 1
-    return found
+    return list(enumerate(claimed_names(spark, f"{root}/committed"), 1))
 
 
 def _read_parts(spark: SparkSession, root: str, name: str, runs: list[tuple[int, str]]

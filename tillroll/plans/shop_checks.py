@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes, constraints, loading
 from tillroll.sources import partitioned
+from tillroll.sources.keyed import write_by_key
 from tillroll.sources.tables import (
     job_root,
     load_table,
@@ -170,7 +171,7 @@ def load_shop_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
                      ) -> DataFrame:
     """Fill the four shop tables with every sound row and report how many rows each took.
 
-    Each filled table is a new version under the output folder.  Rejected rows go to
+    Each filled table is a new version under the output folder, sorted by key.  Rejected rows go to
     ``<table>_rejected`` with the rules that they break.
     """
     root = out_dir or job_root(spark, "load_shop_tables", source_dir)
@@ -182,7 +183,8 @@ def load_shop_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
         load_table(judged, f"{root}/{name}_judged")
         judged = read_current(spark, f"{root}/{name}_judged")
         sound = F.size(loading.BROKEN) == 0
-        load_table(judged.where(sound).drop(loading.BROKEN), f"{root}/{name}")
+        write_by_key(judged.where(sound).drop(loading.BROKEN), new_version(f"{root}/{name}"),
+                     constraints.SHOP_RULES[name].key)
         load_table(judged.where(~sound), f"{root}/{name}_rejected")
         filled[name] = read_current(spark, f"{root}/{name}")
         counts = judged.agg(F.count_if(sound).alias("inserted"), F.count_if(~sound).alias("rejected"))
@@ -197,7 +199,7 @@ _LOAD_TEMPLATE = """
 {0}_d AS (SELECT DISTINCT * FROM shop_{0}),
 {0}_s AS (SELECT * FROM {0}_d WHERE {2} AND {1} IN (
     SELECT {1} FROM {0}_d GROUP BY {1} HAVING count(*) = 1))"""
-_LOAD_STEPS = ",".join(_LOAD_TEMPLATE.format(*step) for step in [
+LOAD_STEPS_SQL = ",".join(_LOAD_TEMPLATE.format(*step) for step in [
     ("customers", "customer_id", "first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT "
      "NULL AND city IS NOT NULL AND state IS NOT NULL AND join_date IS NOT NULL"),
     ("products", "product_id", "product_name IS NOT NULL AND category IS NOT NULL AND brand IS NOT "
@@ -209,7 +211,7 @@ _LOAD_STEPS = ",".join(_LOAD_TEMPLATE.format(*step) for step in [
      "product_id FROM products_s)"),
 ])
 LOAD_SHOP_TABLES_SQL = f"""
-WITH {_LOAD_STEPS},
+WITH {LOAD_STEPS_SQL},
 n AS (
     SELECT 'shop_customers' AS table_name, (SELECT count(*) FROM shop_customers) AS rows_read,
            (SELECT count(DISTINCT email) FROM customers_s) AS inserted,

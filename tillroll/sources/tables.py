@@ -247,6 +247,14 @@ def claimed_by(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def claimed_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names claimed in ``folder`` under the numbers 1, 2, 3 and so on, in this order."""
+    names: list[str] = []
+    while name := claimed_by(spark, f"{folder}/{len(names) + 1}"):
+        names.append(name)
+    return names
+
+
 def run_concurrently(actions: list) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent jobs.
 
