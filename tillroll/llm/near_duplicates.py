@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
+from tillroll.llm.components import TASK_LINKS, connected_components
 from tillroll.llm.text import mix, slices, window_hashes, word_hashes
 from tillroll.sources.tables import ensure_checkpoint_dir
 
@@ -305,25 +305,30 @@ def _compare_blocks(placed: DataFrame, sources: DataFrame) -> DataFrame:
     Each text is in one block: of its component, if that fills a block, or else of the largest
     bucket around it.  Two blocks are compared once, however many buckets they share.
     """
-    largest = placed.groupBy("text_id").agg(F.max(F.struct("size", "sketch")).alias("bucket"))
-    around = placed.join(largest, "text_id").groupBy("sketch").agg(F.max("bucket").alias("bucket"))
-    homes = placed.join(around, "sketch").groupBy("text_id", "component").agg(
-        F.max("bucket")["sketch"].alias("bucket"))
-    crowds = homes.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK_TEXTS)
+    tasks = placed.count() // TASK_LINKS + 1  # as many as the memberships need
+    placed = placed.coalesce(tasks)
+    largest = placed.groupBy("text_id").agg(
+        F.max(F.struct("size", "sketch")).alias("bucket")).coalesce(tasks)
+    around = placed.join(largest, "text_id").coalesce(tasks).groupBy("sketch").agg(
+        F.max("bucket").alias("bucket")).coalesce(tasks)
+    homes = placed.join(around, "sketch").coalesce(tasks).groupBy("text_id", "component").agg(
+        F.max("bucket")["sketch"].alias("bucket")).coalesce(tasks)
+    crowds = homes.groupBy("component").agg(F.count("*").alias("n")).where(
+        F.col("n") >= BLOCK_TEXTS).coalesce(tasks)
     homes = homes.join(crowds, "component", "left").select(
         "text_id", "component", F.col("n").isNotNull().alias("whole"),
         F.when(F.col("n").isNotNull(), F.col("component")).otherwise(F.col("bucket")).alias("home"))
     lengths = sources.groupBy(F.col("doc_id").alias("text_id")).agg(
         F.min(F.octet_length("text")).alias("length"))
-    homes = homes.join(lengths, "text_id").checkpoint()
+    homes = homes.join(lengths, "text_id").coalesce(tasks).checkpoint()
     parts = homes.groupBy("whole", "home").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_TEXTS, F.sum("length") / BLOCK_BYTES)).alias("parts"))
     blocks = homes.join(parts, ["whole", "home"]).select(
         "text_id", "component",
         F.struct("whole", "home", F.expr("pmod(xxhash64(text_id), parts)").alias("part")).alias("block"))
-    blocks = blocks.checkpoint()
-    seen = placed.select("sketch", "text_id").join(blocks, "text_id").select("sketch", "block").distinct()
-    seen = seen.checkpoint()
+    blocks = blocks.coalesce(tasks).checkpoint()
+    seen = placed.select("sketch", "text_id").join(blocks, "text_id").select("sketch", "block").coalesce(
+        tasks).distinct().coalesce(tasks).checkpoint()
     cells = seen.withColumnRenamed("block", "a").join(seen.withColumnRenamed("block", "b"), "sketch").where(
         "a <= b and not (a.whole and b.whole and a.home = b.home)").select("a", "b").distinct()
     sides = cells.select("a", "b", F.col("a").alias("block"), F.lit(False).alias("second")).union(
