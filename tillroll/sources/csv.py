@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.sources.csv_records import csv_records
+
 # Tokens read as missing values, as common CSV tooling does.
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "None", "nan", "n/a"]
 
@@ -55,16 +57,26 @@ def read_csv(
 
     With a schema, every field is read as text, nulled, then cast with
     ``try_cast`` so a bad value becomes NULL instead of failing the job.
-    ``multi_line`` allows newlines inside quoted fields, at the price of reading
-    each file in one task.  ``ordinal`` adds ``_ordinal``, a struct of file
+    ``multi_line`` allows newlines inside quoted fields; large files are still
+    read by many tasks, at the price of a shuffle.  ``ordinal`` adds ``_ordinal``, a struct of file
     path, split start and a row id increasing within each split, whose order
     is the order of the rows in the files; it lets "first rows" and "last
     rows" of a keyless file be taken in a stable order.
     """
     reader = spark.read.options(**_READ_OPTIONS).option("encoding", encoding)
-    reader = reader.option("multiLine", "true" if multi_line else "false")
-    raw = reader.csv(path)
+    raw = reader.option("multiLine", "true" if multi_line else "false").csv(path)
     data_columns = list(raw.columns)
+    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+             F.monotonically_increasing_id()]
+    if multi_line:
+        names = [f"c{i}" for i in range(len(data_columns))]
+        options = {k: v for k, v in _READ_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
+        fields = F.from_csv("record", ", ".join(f"{name} string" for name in names), options)
+        raw = csv_records(spark, path, encoding).select(
+            fields.alias("fields"), F.struct("file", "start", "row").alias("_place")).select(
+            *[F.col(f"fields.{name}").alias(c) for name, c in zip(names, data_columns, strict=True)],
+            "_place")
+        place = [F.col("_place.file"), F.col("_place.start"), F.col("_place.row")]
     cleaned = raw.select(
         *[
             F.when(F.col(f"`{c}`").isin(NULL_TOKENS), None)
@@ -73,9 +85,7 @@ def read_csv(
             for c in data_columns
         ],
         *([F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("row"),
+            place[0].alias("file"), place[1].alias("start"), place[2].alias("row"),
         ).alias(ORDINAL_COLUMN)] if ordinal else []),
     )
     if schema is None:
