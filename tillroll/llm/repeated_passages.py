@@ -9,8 +9,11 @@ at a border depends on no more than six words on each side.
 
 Each window of twenty words takes as its mark the border in its middle that
 outlasts the most rounds, told from others as strong by the words around it.
-Equal windows have the same mark, and neighbouring windows mostly share one.
-Only windows whose mark occurs in several documents are then compared in full.
+Equal windows have the same mark, and neighbouring windows mostly share one.  Such a
+stretch of windows becomes one symbol, named by all of them, if its mark occurs in
+several documents.  A stretch that an earlier document has too is a repeat as a whole.
+Single windows are compared only between different stretches with the same mark, as
+where a passage begins or ends, and there only in the first document with each.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import Words, mix, slices, window_hashes, word_hashes
+from tillroll.sources.tables import ensure_checkpoint_dir
 
 WINDOW_WORDS = 20
 ROUNDS = (1, 2)
@@ -107,11 +111,12 @@ def document_marks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(find, "mark long, doc_id long")
 
 
-def marked_windows(documents: DataFrame) -> DataFrame:
-    """The windows of each document whose mark is among its ``marks``, the first of equal ones.
+def marked_stretches(documents: DataFrame) -> DataFrame:
+    """The stretches of windows whose mark is among the ``marks`` of their document.
 
+    Returns ``mark``, a ``name`` that stands for all different windows of the stretch,
+    ``doc_id``, ``start``, the first window, and ``size``, the number of windows.
     Documents whose ``marks`` are null have none.
-    A window is named by a fingerprint of 128 bits.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,17 +125,41 @@ def marked_windows(documents: DataFrame) -> DataFrame:
             doc_ids, wanted = batch.column("doc_id").cast(pa.int64()), batch.column("marks")
             for words in slices(batch.column("text")):
                 names = word_hashes(words)
-                marks = window_marks(names, words.bounds)
-                one = window_hashes(names, WINDOW_WORDS)
+                marks, windows = window_marks(names, words.bounds), window_hashes(names, WINDOW_WORDS)
+                columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
+                for row, own in _windows(words):
+                    of = marks[own]
+                    heads = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
+                    shared = np.isin(of[heads], wanted[row].values.to_numpy().view(np.uint64))
+                    found = (of[heads].view(np.int64), np.add.reduceat(mix(windows[own]), heads).view(np.int64),
+                             np.full(len(heads), row), heads, np.diff(heads, append=len(of)))
+                    for column, values in zip(columns, found, strict=True):
+                        column.append(values[shared])
+                mark, name, rows, start, size = map(np.concatenate, columns)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mark), pa.array(name), doc_ids.take(pa.array(rows)),
+                     pa.array(start, pa.int32()), pa.array(size, pa.int32())],
+                    ["mark", "name", "doc_id", "start", "size"])
+
+    return documents.select("doc_id", "text", "marks").mapInArrow(
+        find, "mark long, name long, doc_id long, start int, size int")
+
+
+def stretch_windows(documents: DataFrame) -> DataFrame:
+    """The windows in the ``ranges`` of each document, each named by a fingerprint of 128 bits."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column("ranges").is_valid())
+            doc_ids, ranges = batch.column("doc_id").cast(pa.int64()), batch.column("ranges")
+            for words in slices(batch.column("text")):
+                one = window_hashes(word_hashes(words), WINDOW_WORDS)
                 two = window_hashes(word_hashes(words, seed=1), WINDOW_WORDS)
-                rows, places, starts = ([np.zeros(0, np.int64)] for _ in range(3))
+                rows, starts, places = ([np.zeros(0, np.int64)] for _ in range(3))
                 for row, own in _windows(words):
-                    repeated = wanted[row].values.to_numpy().view(np.uint64)
-                    at = np.flatnonzero(np.isin(marks[own], repeated))
-                    at = at[_first_places(one[own][at])]
-                    rows.append(np.full(len(at), row))
-                    places.append(at + own.start)
-                    starts.append(at)
+                    starts.append(np.flatnonzero(_covered(ranges[row], own.stop - own.start)))
+                    places.append(starts[-1] + own.start)
+                    rows.append(np.full(len(starts[-1]), row))
                 place = np.concatenate(places)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(one[place].view(np.int64)), pa.array(two[place].view(np.int64)),
@@ -138,29 +167,49 @@ def marked_windows(documents: DataFrame) -> DataFrame:
                      pa.array(np.concatenate(starts), pa.int32())],
                     ["one", "two", "doc_id", "start"])
 
-    return documents.select("doc_id", "text", "marks").mapInArrow(
+    return documents.select("doc_id", "text", "ranges").mapInArrow(
         find, "one long, two long, doc_id long, start int")
 
 
+def _covered(ranges: pa.ListScalar, count: int) -> np.ndarray:
+    """Which of ``count`` places lie in ranges of ``start`` and ``size``."""
+    start, size = (ranges.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+    change = np.zeros(count + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + size, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def find_repeats(documents: DataFrame) -> DataFrame:
-    """For each ``doc_id``, the ``starts`` of windows that a document with a smaller id has."""
+    """For each ``doc_id``, the ``ranges`` of windows that a document with a smaller id has."""
+    texts = documents.select("doc_id", "text")
     marks = document_marks(documents)
     common = marks.groupBy("mark").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     wanted = marks.join(common.select("mark"), "mark").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks"))
-    # A left join deals the texts out just as the callers' own joins do, so Spark does it once.
-    windows = marked_windows(documents.select("doc_id", "text").join(wanted, "doc_id", "left"))
+    ensure_checkpoint_dir(documents.sparkSession)
+    # Left joins deal the texts out just as the callers' own joins do, so Spark does it once.
+    stretches = marked_stretches(texts.join(wanted, "doc_id", "left")).checkpoint()
+    firsts = stretches.groupBy("mark", "name").agg(F.min("doc_id").alias("first"))
+    differing = firsts.groupBy("mark").agg((F.count("*") > 1).alias("differing"))
+    placed = stretches.join(firsts, ["mark", "name"]).where("doc_id > first").select(
+        "doc_id", "start", "size")
+    edges = stretches.join(firsts.join(differing.where("differing"), "mark"), ["mark", "name"]).where(
+        "doc_id = first").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    windows = stretch_windows(texts.join(edges, "doc_id", "left"))
     owners = windows.groupBy("one", "two").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    return (windows.join(owners, ["one", "two"]).where("doc_id > owner")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    single = windows.join(owners, ["one", "two"]).where("doc_id > owner").select(
+        "doc_id", "start", F.lit(1).alias("size"))
+    return placed.union(single).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "size")).alias("ranges"))
 
 
-def kept_words(texts: pa.Array, starts: pa.Array) -> Iterator[tuple[Words, int, np.ndarray | None]]:
+def kept_words(texts: pa.Array, ranges: pa.Array) -> Iterator[tuple[Words, int, np.ndarray | None]]:
     """For each text, its slice, its place there and which words stay (None: all).
 
-    ``starts`` has the windows that repeat another document; those that repeat the
+    ``ranges`` has the windows that repeat another document; those that repeat the
     text itself are found here.
     """
     for words in slices(texts):
@@ -171,8 +220,8 @@ def kept_words(texts: pa.Array, starts: pa.Array) -> Iterator[tuple[Words, int,
             if own := rows.get(words.first + i):
                 repeated = np.ones(own.stop - own.start, bool)
                 repeated[_first_places(windows[own])] = False
-                if starts[words.first + i].is_valid:
-                    repeated[starts[words.first + i].values.to_numpy()] = True
+                if ranges[words.first + i].is_valid:
+                    repeated |= _covered(ranges[words.first + i], len(repeated))
                 if repeated.any():
                     change = np.zeros(words.bounds[i + 1] - words.bounds[i] + 1, np.int64)
                     change[:len(repeated)] += repeated
@@ -197,7 +246,7 @@ def digest_kept_words(documents: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, digests = [], [], []
-            for words, i, stays in kept_words(batch.column("text"), batch.column("starts")):
+            for words, i, stays in kept_words(batch.column("text"), batch.column("ranges")):
                 own = words.raw[words.offsets[i]:words.offsets[i + 1]].tobytes().split()
                 kept = own if stays is None else list(compress(own, stays))
                 counts.append(len(own))
@@ -209,7 +258,7 @@ def digest_kept_words(documents: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     return documents.select("doc_id", "text").join(
-        find_repeats(documents), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+        find_repeats(documents), "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
         digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
@@ -223,7 +272,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for words, i, stays in kept_words(batch.column("text"), batch.column("_starts")):
+            for words, i, stays in kept_words(batch.column("text"), batch.column(ranges)):
                 if stays is not None:
                     edges = np.flatnonzero(np.diff(stays, prepend=False, append=False))
                     edges += words.bounds[i]
@@ -235,6 +284,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = documents.columns
-    repeats = find_repeats(documents).withColumnRenamed("starts", "_starts")
-    return documents.join(repeats, "doc_id", "left").select(*names, "_starts").mapInArrow(
+    ranges = "_".join(["ranges", *names])  # a name that no column has
+    repeats = find_repeats(documents).withColumnRenamed("ranges", ranges)
+    return documents.join(repeats, "doc_id", "left").select(*names, ranges).mapInArrow(
         cut, documents.schema)
