@@ -16,6 +16,7 @@ import sys
 from tillroll.plans import (
     listings_jobs,
     order_batches,
+    order_inserts,
     shop_checks,
     shop_reports,
     store_reports,
@@ -24,7 +25,7 @@ from tillroll.plans import (
 from tillroll.streaming import daily_sales_stream, listings_stream
 
 MODULES = [store_reports, store_tables, shop_reports, shop_checks, order_batches,
-           listings_jobs, listings_stream, daily_sales_stream]
+           order_inserts, listings_jobs, listings_stream, daily_sales_stream]
 
 
 def available_jobs() -> dict:
