@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import Words, mix, slices, window_hashes, word_hashes
-from tillroll.sources.tables import ensure_checkpoint_dir
 
 WINDOW_WORDS = 20
 ROUNDS = (1, 2)
@@ -188,9 +187,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     wanted = marks.join(common.select("mark"), "mark").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks"))
-    ensure_checkpoint_dir(documents.sparkSession)
     # Left joins deal the texts out just as the callers' own joins do, so Spark does it once.
-    stretches = marked_stretches(texts.join(wanted, "doc_id", "left")).checkpoint()
+    stretches = marked_stretches(texts.join(wanted, "doc_id", "left"))
     firsts = stretches.groupBy("mark", "name").agg(F.min("doc_id").alias("first"))
     differing = firsts.groupBy("mark").agg((F.count("*") > 1).alias("differing"))
     placed = stretches.join(firsts, ["mark", "name"]).where("doc_id > first").select(
