@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import Words, mix, slices, window_hashes, word_hashes
+from tillroll.sources.tables import new_version, shared_root
 
 WINDOW_WORDS = 20
 ROUNDS = (1, 2)
@@ -188,7 +189,11 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     wanted = marks.join(common.select("mark"), "mark").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks"))
     # Left joins deal the texts out just as the callers' own joins do, so Spark does it once.
-    stretches = marked_stretches(texts.join(wanted, "doc_id", "left"))
+    # Stored, as a table takes less room than a checkpoint, and earlier shuffles can go.
+    spark = documents.sparkSession
+    folder = new_version(shared_root(spark, "repeated_passages"))
+    marked_stretches(texts.join(wanted, "doc_id", "left")).write.parquet(folder)
+    stretches = spark.read.parquet(folder)
     firsts = stretches.groupBy("mark", "name").agg(F.min("doc_id").alias("first"))
     differing = firsts.groupBy("mark").agg((F.count("*") > 1).alias("differing"))
     placed = stretches.join(firsts, ["mark", "name"]).where("doc_id > first").select(
