@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -335,8 +337,58 @@ def test_language_of_texts_never_learned_from(spark, nothing):
     assert {r.doc_id for r in language_id.keep_known(as_documents(spark, asked), model).collect()} \
         == {0, 1, 2}
     assert language_id.predict(nothing, model, ["doc_id"]).count() == 0
-    chances = np.exp2(-model.costs.reshape(-1, 64, 3).astype(float) / 2048).sum(1)
-    assert np.allclose(chances, 1, atol=0.02)  # each context's codes are complete
+    chances = np.exp2(-model.costs.reshape(-1, model.symbols.max() + 1, 3).astype(float) / 2048)
+    assert np.allclose(chances.sum(1), 1, atol=0.02)  # each context's codes are complete
+
+
+def plain_chances(counts: dict, context: tuple, symbols: list) -> dict:
+    """The chance of every symbol after a context, by prediction by partial matching."""
+    shorter = plain_chances(counts, context[1:], symbols) if context else dict.fromkeys(
+        symbols, 1 / len(symbols))
+    seen = counts.get(context)
+    if not seen:
+        return shorter
+    left = sum(shorter[s] for s in symbols if s not in seen)
+    total = sum(seen.values()) + (len(seen) if left else 0)
+    return {s: seen[s] / total if s in seen else len(seen) / total * shorter[s] / left
+            for s in symbols}
+
+
+def test_code_lengths_equal_a_plain_coder(spark, monkeypatch):
+    learned = {"xa": ["Der Fluß", "der fluss, 1", "αβγ αβδ"], "xb": ["là-bas", "la base", "вода"]}
+    rows = [(text, lang) for lang, texts in learned.items() for text in texts for _ in range(3)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    known = sorted({*"".join(t for texts in learned.values() for t in texts).lower().encode()})
+    monkeypatch.setattr(language_id, "_BLOCK_BYTES", 5)  # as a very long text is read
+    for text in ("der fluß là", "αγβ вода", "zzz 漢字", "a"):
+        raw = text.encode()
+        got = language_id.code_lengths(np.frombuffer(raw, np.uint8), model)
+        for at, lang in enumerate(model.languages):
+            counts: dict = {}
+            for own in learned[lang]:  # copies of a text count once
+                padded = ["start"] * 3 + [*own.lower().encode()]
+                for i in range(3, len(padded)):
+                    for order in range(4):
+                        context = tuple(padded[i - order:i])
+                        counts.setdefault(context, Counter())[padded[i]] += 1
+            padded = ["start"] * 3 + [byte if byte in known else "other" for byte in raw]
+            bits = sum(-math.log2(plain_chances(
+                counts, tuple(padded[i - 3:i]), ["start", "other", *known])[padded[i]])
+                for i in range(3, len(padded)))
+            assert got[at] == pytest.approx(bits, abs=len(raw) / 2048)
+
+
+def test_language_ties_copies_and_clashing_columns(spark):
+    rows = [("one two three", "xb"), ("one two three", "xa")] + [("vier fünf sechs", "xc")] * 2000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame(
+        [("two", "kept", 1), ("FÜNF", "kept", 2), ("7", "gone", 3), (None, "gone", 4)],
+        "text string, _letter string, _text int")
+    got = language_id.predict(asked, model, ["_letter", "_text"]).orderBy("_text").collect()
+    assert [r.lang_pred for r in got] == ["xa", "xc", "und", "und"]  # a tie: first by name
+    kept = language_id.keep_known(asked, model)
+    assert kept.columns == asked.columns
+    assert sorted(kept.collect()) == [("FÜNF", "kept", 2), ("two", "kept", 1)]
 
 
 def test_quality_of_texts_never_learned_from(spark, nothing):

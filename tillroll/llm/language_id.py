@@ -8,9 +8,8 @@ byte depends on the three bytes before it alone.  It is computed once for each
 context and read from a table for every byte of a text.  The language under
 which a whole text has the shortest code wins.
 
-Bytes are coded as one of 64 classes: ASCII letters without case, digits, marks,
-white space, and the bytes of longer characters with the case bit of accented
-Latin letters dropped.  What that leaves out costs the same in every language.
+Texts are put in lower case first.  Their bytes are then coded as they are, so that
+languages also differ in the bytes that make up their accented or other letters.
 """
 
 from __future__ import annotations
@@ -26,11 +25,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import column_bytes
 
 ORDER = 3
-CLASSES = 64
-TRAINING_ROWS = 400
-"""About so many rows of each language are learned from, chosen by a hash of the text."""
+TRAINING_TEXTS = 400
+"""About so many different texts of each language are learned from, chosen by a hash."""
 
-NOISE_BITS = 6.0
+NOISE_BITS = 8.0
 """Bits for each byte that a text takes if no language says anything about it."""
 
 UNDETERMINED = "und"
@@ -46,63 +44,42 @@ class LanguageModel(NamedTuple):
     """Code lengths of all languages."""
 
     languages: list[str]
+    symbols: np.ndarray
+    """The symbol of each byte: 0 stands before a text, 1 for all bytes never learned."""
     rows: np.ndarray
-    """The row of ``costs`` for each context of three classes."""
+    """The row of ``costs`` for each context of three symbols: that of the longest known end."""
     costs: np.ndarray
-    """For each row and next class, the code length in every language, in 1/2048 bits."""
+    """For each row and next symbol, the code length in every language, in 1/2048 bits."""
 
 
-def byte_classes() -> np.ndarray:
-    """The class of every byte; class 0 stands before a text's first byte."""
-    table = np.full(256, 3, np.int32)  # marks and control characters
-    table[[*b" \t\n\r\x0b\x0c"]] = 1
-    table[[*b"0123456789"]] = 2
-    for letter in range(26):
-        table[[65 + letter, 97 + letter]] = 4 + letter
-    table[128:192] = 30 + (np.arange(128, 192) & 31)
-    table[192:224] = 62
-    table[224:] = 63
-    return table
-
-
-_CLASS_OF = byte_classes()
-
-
-def _contexts(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of a text, its context and its class."""
-    classes = np.zeros(len(raw) + ORDER, np.int32)
-    classes[ORDER:] = _CLASS_OF[raw]
-    context = (classes[:-3] * CLASSES + classes[1:-2]) * CLASSES + classes[2:-1]
-    return context, classes[ORDER:]
-
-
-def train(documents: DataFrame, rows_per_language: int = TRAINING_ROWS) -> LanguageModel:
+def train(documents: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are ignored.
 
-    About ``rows_per_language`` whole texts of each language are read, so the
-    counts that reach the driver are bounded by their length.  Raises
-    ``ValueError`` if there is nothing to learn from.
+    About ``texts_per_language`` whole texts of each language are read, and copies of a
+    text count once, so the counts that reach the driver are bounded by the length of
+    these texts.  Raises ``ValueError`` if there is nothing to learn from.
     """
-    known = documents.select("text", "lang").where("text is not null and lang is not null")
-    sizes = documents.select("lang").where("lang is not null").groupBy("lang").count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    known = documents.select("text", "lang", F.xxhash64("text").alias("hash")).where(
+        "text is not null and lang is not null")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    share = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
     sample = known.join(F.broadcast(sizes), "lang").where(
-        share * F.col("count") <= rows_per_language)
+        share * F.col("texts") <= texts_per_language).select(
+        F.lower("text").alias("text"), "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, where = column_bytes(batch.column("text"))
             languages = np.array(batch.column("lang").to_pylist(), object)
             for language in sorted(set(languages)):
-                grams = [context * CLASSES + byte for context, byte in (
-                    _contexts(raw[where[i]:where[i + 1]])
-                    for i in np.flatnonzero(languages == language))]
+                grams = [_grams(raw[where[i]:where[i + 1]])
+                         for i in np.flatnonzero(languages == language)]
                 gram, n = np.unique(np.concatenate(grams), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(gram)), pa.array(gram, pa.int32()),
-                     pa.array(n, pa.int64())], ["lang", "gram", "n"])
+                    [pa.array([language] * len(gram)), pa.array(gram), pa.array(n, pa.int64())],
+                    ["lang", "gram", "n"])
 
-    counts = (sample.select("text", "lang").mapInArrow(count, "lang string, gram int, n long")
+    counts = (sample.mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if not len(counts):
         raise ValueError("no text with a language to learn from")
@@ -111,33 +88,56 @@ def train(documents: DataFrame, rows_per_language: int = TRAINING_ROWS) -> Langu
         for language, group in counts.groupby("lang")})
 
 
+def _grams(raw: np.ndarray) -> np.ndarray:
+    """Each byte of a text with the three before it, nine bits each; 0 stands before the text."""
+    padded = np.zeros(len(raw) + ORDER, np.int64)
+    padded[ORDER:] = raw.astype(np.int64) + 1
+    return ((padded[:-3] << 9 | padded[1:-2]) << 9 | padded[2:-1]) << 9 | padded[3:]
+
+
 def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
-    """Turn counts of four classes in a row into a table of code lengths."""
-    contexts = np.unique(np.concatenate([gram // CLASSES for gram, _ in counts.values()]))
-    shorter = CLASSES ** (ORDER - 1)
-    rows = np.arange(CLASSES ** ORDER, dtype=np.int32) % shorter  # unknown: drop the first byte
-    rows[contexts] = shorter + np.arange(len(contexts), dtype=np.int32)
-    costs = np.empty(((shorter + len(contexts)) * CLASSES, len(counts)), np.uint16)
-    languages = sorted(counts)
+    """Turn each language's counts of four bytes in a row into a table of code lengths."""
+    learned = np.unique(np.concatenate([gram & 511 for gram, _ in counts.values()]))
+    learned = learned[learned > 0]
+    size = len(learned) + 2
+    symbol = np.zeros(512, np.int64)
+    symbol[1:] = 1
+    symbol[learned] = np.arange(2, size)
+    grams = {}
+    for language, (gram, n) in counts.items():
+        one, two, three, four = (symbol[gram >> shift & 511] for shift in (27, 18, 9, 0))
+        grams[language] = ((one * size + two) * size + three) * size + four, n
+
+    # The contexts of no to three symbols that any language has, and their rows.
+    longest = np.unique(np.concatenate([gram // size for gram, _ in grams.values()]))
+    contexts = [np.unique(longest % size ** order) for order in range(ORDER + 1)]
+    rows = np.zeros(size ** ORDER, np.int32)
+    first = 0
+    for order, known in enumerate(contexts):
+        rows.reshape(-1, size ** order)[:, known] = np.arange(first, first + len(known))
+        first += len(known)
+
+    costs = np.empty((first * size, len(grams)), np.uint16)
+    languages = sorted(grams)
     for at, language in enumerate(languages):
-        gram, n = counts[language]
-        chance = np.full((1, CLASSES), 1 / CLASSES)
-        for order in range(ORDER):
-            seen = np.bincount(gram % CLASSES ** (order + 1), n, CLASSES ** (order + 1))
-            chance = _next_order(seen.reshape(-1, CLASSES), np.tile(chance, (
-                CLASSES ** order // len(chance), 1)))
-        seen = np.bincount(np.searchsorted(contexts, gram // CLASSES) * CLASSES + gram % CLASSES,
-                           n, len(contexts) * CLASSES).reshape(-1, CLASSES)
-        longest = _next_order(seen, chance[contexts % shorter])
-        bits = -np.log2(np.concatenate([chance, longest]))
+        gram, n = grams[language]
+        chance, chances = np.full((1, size), 1 / size), []
+        for order, known in enumerate(contexts):
+            place = np.searchsorted(known, gram // size % size ** order)
+            seen = np.bincount(place * size + gram % size, n, len(known) * size)
+            if order:
+                chance = chance[np.searchsorted(contexts[order - 1], known % size ** (order - 1))]
+            chance = _next_order(seen.reshape(-1, size), chance)
+            chances.append(chance)
+        bits = -np.log2(np.concatenate(chances))
         costs[:, at] = np.minimum(bits * _COST_SCALE, 65535).reshape(-1)
-    return LanguageModel(languages, rows, costs)
+    return LanguageModel(languages, symbol[1:257].astype(np.int32), rows, costs)
 
 
 def _next_order(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chances of the next class by counts in a context and the chances one byte shorter.
+    """Chances of the next symbol by counts in a context and the chances one byte shorter.
 
-    The escape takes as many counts as there are different classes in the context.
+    The escape takes as many counts as there are different symbols in the context.
     """
     total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
     left = np.where(seen > 0, 0, shorter)
@@ -157,15 +157,17 @@ def predict(documents: DataFrame, model: LanguageModel, keep: list[str | Column]
       tie; ``und`` for a null text or one without a letter
     - ``score``: the chance of that language if all are as frequent, 0 for ``und``
     - ``bits_per_byte``: the length of its code, null for ``und``
+
+    Long texts are read in blocks, so they need little more memory than their own size.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, where = column_bytes(batch.column("_text"))
+            raw, where = column_bytes(batch.column(0))
             predicted: list[str] = []
             scores: list[float] = []
             lengths: list[float | None] = []
-            for i, has_letter in enumerate(batch.column("_letter").to_pylist()):
+            for i, has_letter in enumerate(batch.column(1).to_pylist()):
                 if not has_letter:
                     predicted.append(UNDETERMINED)
                     scores.append(0.0)
@@ -185,7 +187,7 @@ def predict(documents: DataFrame, model: LanguageModel, keep: list[str | Column]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     names = [*kept.columns, "lang_pred", "score", "bits_per_byte"]
     return documents.select(
-        F.col("text").alias("_text"), letter.alias("_letter"), *keep
+        F.lower("text"), letter, *keep
     ).mapInArrow(score, f"{fields}, {PREDICTION_SCHEMA}")
 
 
@@ -194,23 +196,27 @@ def keep_known(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, where = column_bytes(batch.column("text"))
+            raw, where = column_bytes(batch.column(0))
             known = [bool(letter) and code_lengths(raw[a:b], model).min() < NOISE_BITS * (b - a)
-                     for letter, a, b in zip(batch.column("_letter").to_pylist(), where, where[1:],
+                     for letter, a, b in zip(batch.column(1).to_pylist(), where, where[1:],
                                              strict=False)]
-            yield batch.select(names).filter(pa.array(known, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(batch.columns[2:], names).filter(
+                pa.array(known, pa.bool_()))
 
     names = documents.columns
-    letter = F.col("text").rlike(r"\p{L}")
-    return documents.withColumn("_letter", letter).mapInArrow(select, documents.schema)
+    return documents.select(F.lower("text"), F.col("text").rlike(r"\p{L}"), "*").mapInArrow(
+        select, documents.schema)
 
 
 def code_lengths(raw: np.ndarray, model: LanguageModel) -> np.ndarray:
-    """The bits that a text takes in each language."""
+    """The bits that the bytes of a text in lower case take in each language."""
     total = np.zeros(len(model.languages))
+    size = int(model.symbols.max()) + 1
     for start in range(0, len(raw), _BLOCK_BYTES):
+        block = np.zeros(min(_BLOCK_BYTES, len(raw) - start) + ORDER, np.int32)
         before = min(start, ORDER)
-        context, byte = _contexts(raw[start - before:start + _BLOCK_BYTES])
-        entry = model.rows[context[before:]].astype(np.int64) * CLASSES + byte[before:]
+        block[ORDER - before:] = model.symbols[raw[start - before:start + _BLOCK_BYTES]]
+        context = (block[:-3] * size + block[1:-2]) * size + block[2:-1]
+        entry = model.rows[context].astype(np.int64) * size + block[ORDER:]
         total += model.costs[entry].sum(0, dtype=np.int64)
     return total / _COST_SCALE
