@@ -94,3 +94,17 @@ def test_global_ranking_has_no_window_over_all_rows(spark, small_dir):
         if len(groups) == 2:
             # An unpartitioned window may only run over the per-bucket rows.
             assert groups[1].startswith("_b#"), line
+
+
+@pytest.mark.parametrize("name, scans", [
+    ("above_average_lines", 1), ("above_average_by_category", 1),
+    ("above_average_customers", 1),  # the names; the totals are stored
+    ("customer_scorecard", 0),
+])
+def test_mean_and_result_share_their_input(spark, small_dir, name, scans):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then lists each step once
+    try:
+        plan = _plan(getattr(store_reports, name)(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == scans, plan

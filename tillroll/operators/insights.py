@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.operators.aggregates import customer_totals, sales_totals
 from tillroll.operators.ranking import global_rank
+from tillroll.sources.tables import ensure_checkpoint_dir
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -46,16 +47,16 @@ def regional_performance(rows: DataFrame) -> DataFrame:
 
 
 def above_average_by_category(rows: DataFrame) -> DataFrame:
-    """Per category: count and value of rows whose sales beat the overall mean."""
-    mean = rows.agg(F.avg("sales")).scalar()
-    return (
-        rows.where(F.col("sales") > mean)
-        .groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("above_avg_lines"),
-            F.sum("sales").alias("above_avg_sales"),
-        )
-    )
+    """Per category: count and value of rows whose sales beat the overall mean.
+
+    Rows are compared with the mean while they are added up, not filtered before, so
+    Spark prepares them once for the mean and the result.
+    """
+    above = F.col("sales") > rows.agg(F.avg("sales")).scalar()
+    return rows.groupBy("category").agg(
+        F.count_if(above).alias("above_avg_lines"),
+        F.sum(F.when(above, F.col("sales"))).alias("above_avg_sales"),
+    ).where("above_avg_lines > 0")
 
 
 def region_category_sales(rows: DataFrame) -> DataFrame:
@@ -99,17 +100,21 @@ def customer_sales_deciles(lines: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def customer_scorecard(lines: DataFrame) -> DataFrame:
-    """One row per customer: totals, order and line counts, rank and flags."""
+    """One row per customer: totals, order and line counts, rank and flags.
+
+    The totals are stored once; the ranks and the mean both come from there.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
     totals = customer_totals(lines).select(
         "customer_id",
         money("sales_sum").alias("total_sales"),
         money("profit_sum").alias("total_profit"),
         F.col("orders").cast("bigint").alias("orders"),
         F.col("lines").cast("bigint").alias("lines"),
-    )
+    ).checkpoint()
     ranked = global_rank(totals, "total_sales", descending=True, nulls_last=True,
-                         rank_col="sales_rank")
-    mean = ranked.agg(F.avg("total_sales")).scalar()
+                         rank_col="sales_rank", materialize=False)
+    mean = totals.agg(F.avg("total_sales")).scalar()
     return ranked.select(
         "customer_id", "total_sales", "total_profit", "orders", "lines", "sales_rank",
         (F.col("orders") == 1).alias("single_order"),

@@ -14,13 +14,19 @@ from tillroll.operators.aggregates import sales_totals
 from tillroll.operators.joins import with_customer_names
 from tillroll.operators.normalize import customers_as_joined
 from tillroll.operators.ranking import sort_rows, top_k
+from tillroll.sources.tables import ensure_checkpoint_dir
 
 
 def above_average_lines(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest lines among those above the unrounded mean line value."""
+    """The ``k`` largest lines among those above the unrounded mean line value.
+
+    The largest lines are cut first and compared with the mean afterwards.  The
+    comparison then stays out of the work that finds the lines, so Spark does that
+    work once for both.
+    """
     mean = lines.agg(F.avg("sales")).scalar()
-    kept = lines.where(F.col("sales") > mean)
-    return top_k(kept, [F.col("sales").desc(), "row_id", "order_id", "product_id"], k).select(
+    top = top_k(lines, [F.col("sales").desc(), "row_id", "order_id", "product_id"], k)
+    return top.where(F.col("sales") > mean).select(
         "order_id", "customer_id", "product_id", money("sales").alias("sales"))
 
 
@@ -74,9 +80,11 @@ def above_average_customers(lines: DataFrame, names: DataFrame) -> DataFrame:
     """All customers, per name spelling, whose rounded total beats the mean rounded total.
 
     The mean is taken over customer ids before names are attached, so a name
-    spelled two ways does not weigh twice.
+    spelled two ways does not weigh twice.  The totals, one row per customer, are
+    stored for the mean and the comparison.
     """
-    totals = sales_totals(lines, rounded=True)
+    ensure_checkpoint_dir(lines.sparkSession)
+    totals = sales_totals(lines, rounded=True).checkpoint()
     mean = totals.agg(F.avg("total_sales")).scalar()
     kept = totals.where(F.col("total_sales") > mean)
     return sort_rows(
