@@ -28,6 +28,8 @@ ORDER = 3
 TRAINING_TEXTS = 400
 """About so many different texts of each language are learned from, chosen by a hash."""
 
+COUNTING_TASKS = 8
+
 NOISE_BITS = 8.0
 """Bits for each byte that a text takes if no language says anything about it."""
 
@@ -79,7 +81,8 @@ def train(documents: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lan
                     [pa.array([language] * len(gram)), pa.array(gram), pa.array(n, pa.int64())],
                     ["lang", "gram", "n"])
 
-    counts = (sample.mapInArrow(count, "lang string, gram long, n long")
+    # The sample is small whatever the input; few tasks add up most of its counts before the shuffle.
+    counts = (sample.coalesce(COUNTING_TASKS).mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if not len(counts):
         raise ValueError("no text with a language to learn from")
