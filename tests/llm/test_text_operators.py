@@ -277,6 +277,21 @@ def test_embeddings_link_like_all_pairs(spark):
     assert embedding_links.group_embeddings(vectors.limit(0)).count() == 0
 
 
+def test_linked_embeddings_store_few_rows_each(spark, monkeypatch):
+    make, stored = np.random.default_rng(3), []
+    rows = [(i, [1.0] * 8 + (make.standard_normal(8) / 100).tolist()) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+
+    def count(links):
+        stored.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(embedding_links, "connected_components", count)
+    found = embedding_links.group_embeddings(vectors, tile=5).collect()
+    assert {tuple(r)[1:3] for r in found} == {(399, 0)}
+    assert stored[0] <= 400 * 16  # not one for each of the 80 tiles
+
+
 def test_nearest_codes_are_exact(spark, monkeypatch):
     make = np.random.default_rng(6)
     codes = make.integers(-2**63, 2**63 - 1, 400)
