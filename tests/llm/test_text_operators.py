@@ -404,6 +404,9 @@ def test_language_ties_copies_and_clashing_columns(spark):
     kept = language_id.keep_known(asked, model)
     assert kept.columns == asked.columns
     assert sorted(kept.collect()) == [("FÜNF", "kept", 2), ("two", "kept", 1)]
+    # Other columns stay out of Python, which can't even hold this one.
+    spans = asked.selectExpr("text", "make_interval(_text) AS span")
+    assert language_id.keep_known(spans, model).selectExpr("text", "string(span)").count() == 2
 
 
 def test_quality_of_texts_never_learned_from(spark, nothing):

@@ -195,20 +195,18 @@ def predict(documents: DataFrame, model: LanguageModel, keep: list[str | Column]
 
 
 def keep_known(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a letter and is shorter in some language's code than as noise."""
+    """The documents whose text has a letter and is shorter in some language's code than as noise.
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw, where = column_bytes(batch.column(0))
-            known = [bool(letter) and code_lengths(raw[a:b], model).min() < NOISE_BITS * (b - a)
-                     for letter, a, b in zip(batch.column(1).to_pylist(), where, where[1:],
-                                             strict=False)]
-            yield pa.RecordBatch.from_arrays(batch.columns[2:], names).filter(
-                pa.array(known, pa.bool_()))
-
-    names = documents.columns
-    return documents.select(F.lower("text"), F.col("text").rlike(r"\p{L}"), "*").mapInArrow(
-        select, documents.schema)
+    Only texts go to Python and only answers come back, so a batch takes little memory.
+    """
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        raw, where = column_bytes(texts)
+        return pa.array([bool(code_lengths(raw[a:b], model).min() < NOISE_BITS * (b - a))
+                         for a, b in zip(where, where[1:], strict=False)], pa.bool_())
+
+    return documents.where(F.col("text").rlike(r"\p{L}")).where(known(F.lower("text")))
 
 
 def code_lengths(raw: np.ndarray, model: LanguageModel) -> np.ndarray:
