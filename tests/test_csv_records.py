@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import normalized
 from tillroll.sources import csv as csv_io
+from tillroll.sources.csv_records import csv_records
 
 
 def made_up_fields(seed: int, count: int) -> list[tuple]:
@@ -45,3 +47,21 @@ def test_many_splits_give_the_same_rows(spark, tmp_path, line_end, encoding):
         places = [(r._ordinal.file, r._ordinal.start, r._ordinal.row, int(r.id)) for r in found]
         assert [p[3] for p in sorted(places)] == [*range(400), *range(400)]
         assert size != "300b" or len(splits) > 20
+
+
+def test_an_open_quote_ends_with_its_file(spark, tmp_path):
+    for n in range(12):  # several files to a task
+        (tmp_path / f"{n}.csv").write_text(f'name\n{n}a\n"{n}b\n\n{n}c\r\n' if n % 3 else f"name\r\n{n}a\r\n")
+    expected = [f"{n}a" for n in range(12)] + [f'"{n}b\n\n{n}c' for n in range(12) if n % 3]
+    assert sorted(r.record for r in csv_records(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+def test_lines_of_one_split_are_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "0.csv").write_text("name\n" + "".join(f"{n}\n" for n in range(1000)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = csv_records(spark, str(tmp_path)).where("start = 0").withColumn("task", F.spark_partition_id())
+        counts = sorted(r["count"] for r in found.groupBy("task").count().collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(counts) == 4 and sum(counts) > 200 and counts[-1] < 2 * counts[0]

@@ -7,7 +7,7 @@ so a write followed by a read gives back the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,6 +126,12 @@ def infer_types(df: DataFrame) -> DataFrame:
         for c in df.columns])
 
 
+def _unless_ascii(column: str, changed: Column) -> Column:
+    """``changed`` for text with characters beyond ASCII; other text stays, which is much faster."""
+    text = F.col(f"`{column}`")
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(changed)
+
+
 def fix_cp1252(df: DataFrame) -> DataFrame:
     """Map C1 control characters to the Windows-1252 characters of the same bytes.
 
@@ -135,7 +141,7 @@ def fix_cp1252(df: DataFrame) -> DataFrame:
     table = str.maketrans(_C1_CHARS, _CP1252_CHARS)
     return df.select(
         *[
-            (F.translate(F.col(f"`{c}`"), _C1_CHARS, _CP1252_CHARS)
+            (_unless_ascii(c, F.translate(F.col(f"`{c}`"), _C1_CHARS, _CP1252_CHARS))
              if t == "string" else F.col(f"`{c}`")).alias(c.translate(table))
             for c, t in df.dtypes
         ]
@@ -153,9 +159,11 @@ def read_csv_encoded(
 
 def write_cp1252_csv(df: DataFrame, path: str) -> None:
     """Write a new CSV folder in Windows-1252; characters it lacks become one ``?`` each."""
-    lacking = f"[^\\x00-\\x7F\\xA0-\\xFF{_CP1252_CHARS}]"
+    # The writer puts ``?`` for what ISO-8859-1 lacks, but would keep C1 control characters.
+    control = "".join(map(chr, range(0x80, 0xA0)))
     encoded = df.select(*[
-        (F.translate(F.regexp_replace(f"`{c}`", lacking, "?"), _CP1252_CHARS, _C1_CHARS)
+        (_unless_ascii(c, F.translate(
+            F.col(f"`{c}`"), _CP1252_CHARS + control, _C1_CHARS + "?" * len(control)))
          if t == "string" else F.col(f"`{c}`")).alias(c) for c, t in df.dtypes])
     encoded.write.options(**CSV_WRITE_OPTIONS).option("encoding", "ISO-8859-1").csv(path)
 

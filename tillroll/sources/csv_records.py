@@ -2,14 +2,19 @@
 
 Spark splits a file at line breaks, and a line doesn't tell whether it begins inside a
 quoted field.  The number of quotes before it does: the field is open if that is odd.
-Each split adds up its own quotes, and a sum over the splits before it, one row each,
-settles where its first line stands.  Most records are single lines and stay as they
-are; only the lines of longer ones are brought together.
+So only lines with an odd number of quotes matter.  Each task numbers them as it reads, and a
+sum over the splits before, one row each, settles where a split's first line stands.  Most
+records are single lines, spread evenly over the tasks that parse them; only the lines of
+longer ones are brought together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,36 +25,53 @@ def csv_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Data
     file's path, the start of its split, and a number that grows within the split.
     A quote that nothing closes opens a field that runs on to the next quote.
     """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("task"),
+        (quotes % 2).alias("odd"), "value")
+
+    # A task may read several splits, so what it has counted before a split is taken off.
+    in_file = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_task = Window.partitionBy("task").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "start", "task").agg(
+        F.sum("odd").alias("n"), F.min("row").alias("first")).select(
+        "file", "start", "first", (F.coalesce(F.sum("n").over(in_file), F.lit(0))
+                                   - F.coalesce(F.sum("n").over(in_task), F.lit(0))).alias("more"))
+
+    # Both reads must cut the files alike, so the lines are read at once, not after the sums.
+    counted = lines.withColumn("before", _sum_before("odd")).repartition("row")
+
+    # Of the lines with an odd number of quotes, every other one opens a field and the next closes it.
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row"), text.alias("line"))
-    split = Window.partitionBy("file", "start").orderBy("row")
-    lines = lines.withColumn("own", F.length("line") - F.length(F.replace("line", F.lit('"')))).select(
-        "*", (F.sum("own").over(split) - F.col("own")).alias("before"),
-        ((F.col("start") == 0) & (F.row_number().over(split) == 1)).alias("header"))
-
-    # The last line of a split that begins a record, if the split begins outside or inside a field.
-    last = [F.max(F.when(F.col("before") % 2 == parity, F.col("row"))) for parity in (0, 1)]
-    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("file", "start").agg(
-        F.sum("own").alias("quotes"), last[0].alias("last_0"), last[1].alias("last_1")).withColumn(
-        "carried", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).withColumn(
-        "last", F.when(F.col("carried") == 0, F.col("last_0")).otherwise(F.col("last_1"))).select(
-        "file", "start", "carried", F.last("last", ignorenulls=True).over(earlier).alias("open_row"))
-
-    placed = lines.join(splits, ["file", "start"]).withColumn(
-        "begins", (F.col("carried") + F.col("before")) % 2 == 0).withColumn(
-        "single", F.col("begins") & (F.col("own") % 2 == 0)).withColumn(
-        "first_row", F.coalesce(
-            F.last(F.when(F.col("begins"), F.col("row")), ignorenulls=True).over(split), "open_row"))
-    whole = placed.where("single").select("file", "start", "row", "header", F.col("line").alias("record"))
+    placed = counted.join(F.broadcast(splits), ["file", "start"]).select(
+        "file", "start", "row",
+        ((F.col("before") + F.col("more")) * 2 + F.col("odd")).alias("state"),
+        ((F.col("start") == 0) & (F.col("row") == F.col("first"))).alias("header"), text.alias("line"))
+    single = F.col("state") % 4 == 0  # outside a field, and opening none
+    whole = placed.where(single).select("file", "start", "row", "header", F.col("line").alias("record"))
     parts = F.array_sort(F.collect_list(F.struct("start", "row", "line")))
-    joined = placed.where("not single").groupBy("file", "first_row").agg(
+    joined = placed.where(~single).groupBy("file", F.shiftright("state", 2).alias("field")).agg(
         parts.alias("parts"), F.bool_or("header").alias("header")).select(
-        "file", F.col("parts")[0]["start"].alias("start"), F.col("first_row").alias("row"), "header",
-        F.array_join(F.col("parts.line"), "\n").alias("record"))
-    return whole.union(joined).where(~F.col("header")).select(
-        F.regexp_replace("record", "\r$", "").alias("record"), "file", "start", "row").where("record != ''")
+        "file", F.col("parts")[0]["start"].alias("start"), F.col("parts")[0]["row"].alias("row"),
+        "header", F.array_join(F.col("parts.line"), "\n").alias("record"))
+    record = F.when(F.col("header"), "").when(
+        F.contains("record", F.lit("\r")), F.regexp_replace("record", "\r$", "")).otherwise(F.col("record"))
+    return whole.union(joined).select(record.alias("record"), "file", "start", "row").where("record != ''")
+
+
+def _sum_before(column: str) -> Column:
+    """The sum of ``column`` over all earlier rows of the same task, in the order they are read."""
+
+    @F.arrow_udf("bigint")
+    def sum_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            values = batch.to_numpy(zero_copy_only=False).astype(np.int64)
+            sums = total + np.cumsum(values)
+            yield pa.array(sums - values)
+            total = int(sums[-1]) if len(sums) else total
+
+    return sum_before.asNondeterministic()(column)
